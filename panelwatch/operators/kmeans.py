@@ -1,16 +1,18 @@
-"""Seeded multi-start k-means (Lloyd's algorithm) as DataFrame passes.
+"""Seeded multi-start k-means (Lloyd's algorithm) over a distributed point set.
 
 A *run* is one (k, start) pair. Every run starts from k distinct points
 chosen by k-means++ weighting, with the randomness taken from a hash of
 (seed, k, start, step, point id), so the starts depend on neither the
 partitioning nor the engine. Each iteration then makes **one** pass over the
-points for all unfinished runs at once: the current centres travel inside
-the query as a literal (at most runs x k x features numbers, independent of
-the data size), every point picks its nearest centre in each run (lowest
-index on ties), and the per-(run, cluster) sums are aggregated map-side.
-Only those sums come back to the driver. An empty cluster keeps its centre.
-A run stops when no centre moves by more than ``tol`` (squared), or after
-``maxIter`` passes; a final pass measures every run's cost and sizes.
+points for all unfinished runs at once: the current centres (at most
+runs x k x features numbers, independent of the data size) travel with the
+task, every point picks its nearest centre in each run (lowest index on
+ties), and each partition emits only its per-(run, cluster) count, sums and
+squared distances, which Spark adds up by (run, cluster). Only those sums
+come back to the driver. The arithmetic inside a partition is vectorized
+NumPy over Arrow batches. An empty cluster keeps its centre. A run stops
+when no centre moves by more than ``tol`` (squared), or after ``maxIter``
+passes; a final pass measures every run's cost and sizes.
 
 The best run of each k has the lowest within-cluster sum of squares among
 runs whose k clusters are all non-empty; ties go to the lower start.
@@ -19,9 +21,12 @@ runs whose k clusters are all non-empty; ties go to the lower start.
 from __future__ import annotations
 
 import json
+import sys
 from dataclasses import dataclass
 
-from pyspark import StorageLevel, keyword_only
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, cloudpickle, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasMaxIter, HasPredictionCol, HasSeed, HasTol
@@ -29,8 +34,6 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HASH_RANGE = float(1 << 52)
-
 
 def _num(v: float) -> str:
     return f"{v:.17E}D"
@@ -47,7 +50,7 @@ def centres_sql(runs: list[list[list[float]]]) -> str:
     )
 
 
-# Squared distances from point x to each centre of a run, and the nearest one.
+# Squared distances from point _kx to each centre of a run.
 _DIST = "transform({C}, c -> aggregate(zip_with(_kx, c, (a, b) -> (a - b) * (a - b)), 0D, (s, v) -> s + v))"
 
 
@@ -71,59 +74,125 @@ class Run:
     sizes: list[int] | None = None
 
 
-def _points(df: DataFrame, id_col: str, features: list[str]) -> DataFrame:
-    return df.select(F.col(id_col).alias("id"), F.array(*[F.col(c).cast("double") for c in features]).alias("_kx"))
+def _points(df: DataFrame, id_col: str, features: list[str], seed: int) -> DataFrame:
+    return df.select(
+        F.col(id_col).cast("string").alias("id"),
+        F.xxhash64(F.lit(seed), F.col(id_col).cast("string")).alias("h"),
+        *[F.col(c).cast("double").alias(f"_f{i}") for i, c in enumerate(features)],
+    )
+
+
+_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _mix(h: np.ndarray, salt: int) -> np.ndarray:
+    """splitmix64 finalizer of (point hash + salt): uniform 64-bit values."""
+    with np.errstate(over="ignore"):
+        z = h.astype(np.uint64) + np.uint64(salt & 0xFFFFFFFFFFFFFFFF) * np.uint64(0x9E3779B97F4A7C15)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+def _uniform(h: np.ndarray, k: int, start: int, step: int) -> np.ndarray:
+    salt = ((k * 1_000_003 + start) * 1_000_003 + step) * 1_000_003 + 1
+    return ((_mix(h, salt) >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+def _matrix(pdf: pd.DataFrame, dims: int) -> np.ndarray:
+    return pdf[[f"_f{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
+
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    j = d2.argmin(axis=1)
+    return j, d2[np.arange(len(x)), j]
 
-def _uniform(seed: int, k: int, start: int, step: int) -> Column:
-    h = F.xxhash64(F.lit(seed), F.lit(k), F.lit(start), F.lit(step), F.col("id"))
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(_HASH_RANGE)
 
+def _initial_centres(points: DataFrame, runs: list[Run], dims: int) -> None:
+    """k-means++ starts for all runs at once: one pass per centre position.
+
+    A point's key in a run is -ln(u) / D^2 (u uniform from the hash, D its
+    distance to the run's chosen centres): the smallest key is a draw with
+    probability proportional to D^2. Each partition proposes its smallest
+    key per run; Spark keeps the smallest proposal.
+    """
+    schema = "run int, key double, id string, x array<double>"
+    for step in range(max(r.k for r in runs)):
+        active = [(i, r.k, r.start, np.array(r.centres)) for i, r in enumerate(runs) if r.k > step]
+
+        def propose(batches, active=active, step=step):
+            best: dict[int, tuple] = {}
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                x = _matrix(pdf, dims)
+                h = pdf["h"].to_numpy().astype(np.int64).view(np.uint64)
+                ids = pdf["id"].astype(str).to_numpy()
+                for i, k, start, centres in active:
+                    u = _uniform(h, k, start, step)
+                    if step == 0:
+                        key = u
+                    else:
+                        _, d2 = _nearest(x, centres)
+                        with np.errstate(divide="ignore"):
+                            key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
+                    order = np.lexsort((ids, key))
+                    p = order[0]
+                    if np.isfinite(key[p]):
+                        cand = (float(key[p]), ids[p], x[p].tolist())
+                        if i not in best or cand[:2] < best[i][:2]:
+                            best[i] = cand
+            yield pd.DataFrame(
+                [(i, c[0], c[1], c[2]) for i, c in best.items()], columns=["run", "key", "id", "x"]
+            )
 
-def _initial_centres(points: DataFrame, runs: list[Run], seed: int) -> None:
-    """k-means++ starts for all runs at once; one pass per centre position."""
-    max_k = max(r.k for r in runs)
-    for step in range(max_k):
-        active = [i for i, r in enumerate(runs) if r.k > step]
-        keys = []
-        for i in active:
-            run = runs[i]
-            u = _uniform(seed, run.k, run.start, step)
-            if step == 0:
-                key = u
-            else:
-                d2 = F.expr(f"array_min({_DIST.format(C=centres_sql([run.centres]) + '[0]')})")
-                # Exponential race: argmin of -ln(u) / d2 samples a point with probability ~ d2.
-                key = F.when(d2 > 0, -F.ln(u) / d2)
-            keys.append(F.struct(F.lit(i).alias("run"), key.alias("key")))
         picked = (
-            points.select("id", "_kx", F.explode(F.array(*keys)).alias("_k"))
-            .where(F.col("_k.key").isNotNull())
-            .groupBy(F.col("_k.run").alias("run"))
-            .agg(F.min_by(F.struct("_kx", "id"), F.struct(F.col("_k.key"), F.col("id"))).alias("p"))
+            points.mapInPandas(propose, schema)
+            .groupBy("run")
+            .agg(F.min_by("x", F.struct("key", "id")).alias("x"))
             .collect()
         )
-        chosen = {row["run"]: row["p"]["_kx"] for row in picked}
-        for i in active:
+        chosen = {row["run"]: row["x"] for row in picked}
+        for i, k, _, _ in active:
             if i not in chosen:
-                raise ValueError(f"fewer than k={runs[i].k} distinct points")
+                raise ValueError(f"fewer than k={k} distinct points")
             runs[i].centres.append([float(v) for v in chosen[i]])
 
 
 def _assignment_sums(points: DataFrame, runs: list[Run], dims: int) -> dict[tuple[int, int], tuple[int, list[float], float]]:
     """One pass: per (run, cluster) the count, coordinate sums and squared distances."""
-    lit = centres_sql([r.centres for r in runs])
-    assigned = points.select("_kx", F.explode(F.expr(_nearest_sql(lit))).alias("a"))
+    centres = [np.array(r.centres) for r in runs]
+    schema = "run int, j int, n bigint, d2 double, " + ", ".join(f"s{d} double" for d in range(dims))
+
+    def partials(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = _matrix(pdf, dims)
+            out = []
+            for r, c in enumerate(centres):
+                j, d2 = _nearest(x, c)
+                k = len(c)
+                n = np.bincount(j, minlength=k)
+                cost = np.bincount(j, weights=d2, minlength=k)
+                sums = np.zeros((k, dims))
+                np.add.at(sums, j, x)
+                for q in np.nonzero(n)[0]:
+                    out.append((r, int(q), int(n[q]), float(cost[q]), *sums[q].tolist()))
+            yield pd.DataFrame(out, columns=["run", "j", "n", "d2", *[f"s{d}" for d in range(dims)]])
+
     rows = (
-        assigned.groupBy(F.col("a.run").alias("run"), F.col("a.j").alias("j"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.array(*[F.sum(F.col("_kx")[d]) for d in range(dims)]).alias("s"),
-            F.sum("a.d2").alias("d2"),
-        )
+        points.mapInPandas(partials, schema)
+        .groupBy("run", "j")
+        .agg(F.sum("n").alias("n"), F.sum("d2").alias("d2"), *[F.sum(f"s{d}").alias(f"s{d}") for d in range(dims)])
         .collect()
     )
-    return {(r["run"], r["j"]): (r["n"], list(r["s"]), r["d2"]) for r in rows}
+    return {(r["run"], r["j"]): (r["n"], [r[f"s{d}"] for d in range(dims)], r["d2"]) for r in rows}
+
+
+def count_distinct_points(df: DataFrame, features: list[str]) -> int:
+    return df.select(*features).distinct().count()
 
 
 def fit_runs(
@@ -137,18 +206,19 @@ def fit_runs(
     tol: float = 1e-12,
 ) -> list[Run]:
     """Fit every (k, start) run; returns them with final centres, cost and sizes."""
-    points = _points(df, id_col, features)
+    points = _points(df, id_col, features, seed)
     if df.sparkSession.sparkContext.getCheckpointDir():
+        # Reliable copy in the shared folder: lineage is cut for the passes.
         points = points.checkpoint(eager=True)
     else:
         points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        distinct = points.select("_kx").distinct().count()
+        dims = len(features)
+        distinct = count_distinct_points(points, [f"_f{i}" for i in range(dims)])
         if distinct < max(ks):
             raise ValueError(f"{distinct} distinct points, fewer than k={max(ks)}")
-        dims = len(features)
         runs = [Run(k, s, []) for k in ks for s in range(1, starts + 1)]
-        _initial_centres(points, runs, seed)
+        _initial_centres(points, runs, dims)
         for iteration in range(1, max_iter + 1):
             live = [r for r in runs if not r.converged]
             if not live:
@@ -312,3 +382,8 @@ class MultiStartKMeansModel(Model, _KMeansParams, DefaultParamsReadable, Default
             .withColumn(out, F.concat(F.lit(prefix), (self._nearest() + 1).cast("string")))
             .select(*cols, out)
         )
+
+
+# The partition kernels of this module run in executors' Python workers.
+# Shipping them by value means executors need NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

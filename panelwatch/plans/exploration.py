@@ -9,6 +9,8 @@ from panelwatch.functions.measures import MIN_CONFIRMED, MIN_POPULATION, per_cap
 from panelwatch.operators.quantiles import approx_fence, attach, flag_above_fence, iqr_fence
 from panelwatch.operators.ranking import peak_per_group, top_groups_by_peak, top_k
 from panelwatch.plans.inputs import (
+    GLOBAL_PANEL_SQL,
+    REGIONAL_PANEL_SQL,
     global_latest,
     global_panel_of,
     regional_inputs,
@@ -358,3 +360,129 @@ def county_peak_rates(spark: SparkSession, data_dir: str, k: int = TOP_ROWS) ->
     )
     distinct = candidates.dropDuplicates(["uid", "date"])
     return top_k(distinct, "daily_deaths_per_100k", k, ties=["uid", "date"])
+
+
+# Reference SQL (DuckDB, with the wide tables registered as views under their
+# names) for the queries above whose results are fixed by the data.
+
+_G = f"({GLOBAL_PANEL_SQL})"
+_R = f"({REGIONAL_PANEL_SQL})"
+_G_ELIGIBLE = f"""(SELECT *, deaths / confirmed AS death_case_ratio, deaths / confirmed * 100 AS death_case_percent
+    FROM {_G} WHERE date = (SELECT max(date) FROM {_G})
+      AND confirmed IS NOT NULL AND deaths IS NOT NULL AND confirmed >= 100000)"""
+_R_ELIGIBLE = f"""(SELECT *, deaths / confirmed * 100 AS death_case_percent
+    FROM {_R} WHERE date = (SELECT max(date) FROM {_R})
+      AND confirmed IS NOT NULL AND deaths IS NOT NULL AND confirmed >= 100000)"""
+_RATES = f"(SELECT *, daily_cases / population * 100000 AS daily_cases_per_100k FROM {_R} WHERE population >= 500000)"
+
+LARGEST_INCREASES_SQL = f"""SELECT country, date, daily_cases FROM {_G}
+WHERE daily_cases IS NOT NULL ORDER BY daily_cases DESC, country, date LIMIT 10"""
+
+LARGEST_DEATH_INCREASES_SQL = f"""SELECT country, date, daily_deaths FROM {_G}
+WHERE daily_deaths IS NOT NULL ORDER BY daily_deaths DESC, country, date LIMIT 10"""
+
+LARGEST_CORRECTIONS_SQL = f"""SELECT country, date, daily_cases FROM {_G}
+WHERE daily_cases < 0 ORDER BY daily_cases, country, date LIMIT 10"""
+
+STATE_LARGEST_CORRECTIONS_SQL = f"""SELECT state, country, date, daily_cases FROM {_R}
+WHERE daily_cases < 0 ORDER BY daily_cases, state, country, date LIMIT 10"""
+
+TAGGED_DAILY_UNION_SQL = f"""SELECT 'Global' AS dataset, country, NULL::VARCHAR AS state, date, daily_cases, daily_deaths FROM {_G}
+UNION ALL SELECT 'United States', country, state, date, daily_cases, daily_deaths FROM {_R}"""
+
+TOP_PEAK_COUNTRIES_SQL = f"""SELECT country, max(daily_cases) AS max_daily_cases FROM {_G}
+GROUP BY country ORDER BY max_daily_cases DESC NULLS LAST, country LIMIT 4"""
+
+TOP_COUNTRY_SERIES_SQL = f"""SELECT * FROM {_G} WHERE country IN (SELECT country FROM ({TOP_PEAK_COUNTRIES_SQL}))"""
+
+COUNTRY_PEAK_DATES_SQL = f"""SELECT country, arg_min(date, (-daily_cases, date)) AS date, max(daily_cases) AS daily_cases,
+       arg_min(confirmed, (-daily_cases, date)) AS confirmed
+FROM {_G} WHERE daily_cases IS NOT NULL GROUP BY country"""
+
+COUNTRY_NEGATIVE_COUNTS_SQL = f"""SELECT country,
+       count(*) FILTER (WHERE daily_cases < 0) AS negative_case_corrections,
+       count(*) FILTER (WHERE daily_deaths < 0) AS negative_death_corrections
+FROM {_G} GROUP BY country"""
+
+STATE_NEGATIVE_COUNTS_SQL = f"""SELECT state, country,
+       count(*) FILTER (WHERE daily_cases < 0) AS negative_daily_cases,
+       count(*) FILTER (WHERE daily_deaths < 0) AS negative_daily_deaths
+FROM {_R} GROUP BY state, country"""
+
+LATEST_COUNTRY_ROWS_SQL = f"""SELECT * FROM {_G} WHERE date = (SELECT max(date) FROM {_G})"""
+
+LATEST_COUNTRY_TOTALS_SQL = f"""SELECT country, confirmed, deaths FROM ({LATEST_COUNTRY_ROWS_SQL})"""
+
+LATEST_RATIOS_SQL = f"SELECT * FROM {_G_ELIGIBLE}"
+
+TOP_RATIOS_SQL = f"""SELECT country, confirmed, deaths, death_case_percent FROM {_G_ELIGIBLE}
+ORDER BY death_case_percent DESC, country LIMIT 10"""
+
+_G_FENCE = f"""(SELECT count(*) AS eligible,
+        quantile_cont(death_case_percent, 0.25) AS q1, quantile_cont(death_case_percent, 0.75) AS q3
+    FROM {_G_ELIGIBLE})"""
+
+RATIO_FLAGS_SQL = f"""SELECT country, confirmed, deaths, death_case_percent,
+       q3 + 1.5 * (q3 - q1) AS upper_ratio_limit, death_case_percent > q3 + 1.5 * (q3 - q1) AS is_anomaly
+FROM {_G_ELIGIBLE}, {_G_FENCE}"""
+
+RATIO_ANOMALIES_SQL = f"""SELECT country, confirmed, deaths, death_case_percent FROM ({RATIO_FLAGS_SQL}) WHERE is_anomaly"""
+
+RATIO_FENCE_SQL = f"""SELECT eligible, q1, q3, q3 - q1 AS iqr, q3 + 1.5 * (q3 - q1) AS upper_limit,
+       (SELECT count(*) FROM ({RATIO_FLAGS_SQL}) WHERE is_anomaly) AS flagged
+FROM {_G_FENCE}"""
+
+REGIONAL_LATEST_TOTALS_SQL = f"""SELECT state, country, confirmed, deaths, population,
+       CASE WHEN confirmed <> 0 THEN deaths / confirmed * 100 END AS death_case_percent
+FROM {_R} WHERE date = (SELECT max(date) FROM {_R})"""
+
+STATE_RATIO_FLAGS_SQL = f"""SELECT state, country, confirmed, deaths, death_case_percent,
+       q3 + 1.5 * (q3 - q1) AS upper_ratio_limit, death_case_percent > q3 + 1.5 * (q3 - q1) AS is_anomaly
+FROM {_R_ELIGIBLE}, (SELECT quantile_cont(death_case_percent, 0.25) AS q1,
+                            quantile_cont(death_case_percent, 0.75) AS q3 FROM {_R_ELIGIBLE})"""
+
+STATE_POPULATIONS_SQL = f"SELECT DISTINCT state, population FROM {_R}"
+
+STATE_DAILY_RATES_SQL = f"SELECT * FROM {_RATES}"
+
+TOP_PEAK_STATES_SQL = f"""SELECT state, max(daily_cases_per_100k) AS max_daily_cases_per_100k FROM {_RATES}
+GROUP BY state ORDER BY max_daily_cases_per_100k DESC NULLS LAST, state LIMIT 4"""
+
+TOP_STATE_SERIES_SQL = f"""SELECT * FROM {_RATES} WHERE state IN (SELECT state FROM ({TOP_PEAK_STATES_SQL}))"""
+
+STATE_PEAK_RATES_SQL = f"""SELECT state, country,
+       arg_min(date, (-daily_cases_per_100k, date)) AS date, any_value(population) AS population,
+       arg_min(daily_cases, (-daily_cases_per_100k, date)) AS daily_cases,
+       max(daily_cases_per_100k) AS daily_cases_per_100k
+FROM {_RATES} WHERE daily_cases_per_100k IS NOT NULL GROUP BY state, country"""
+
+STATE_SPIKE_DATES_SQL = f"""SELECT state,
+       arg_min(date, (-daily_cases_per_100k, date, country)) AS date,
+       arg_min(daily_cases, (-daily_cases_per_100k, date, country)) AS daily_cases,
+       max(daily_cases_per_100k) AS daily_cases_per_100k
+FROM ({TOP_STATE_SERIES_SQL}) WHERE daily_cases_per_100k IS NOT NULL GROUP BY state"""
+
+_COUNTY_CELLS = """(SELECT uid, province_state AS state, country_region AS country,
+        strptime(substr(h, 2), '%Y%m%d')::DATE AS date, v AS confirmed
+    FROM (SELECT DISTINCT ON (uid) * FROM regional_confirmed)
+    UNPIVOT INCLUDE NULLS (v FOR h IN (COLUMNS(* EXCLUDE (uid, iso2, iso3, code3, fips, admin2,
+        province_state, country_region, lat, lon, combined_key)))))"""
+
+COUNTY_DAILY_CASES_SQL = f"""SELECT uid, state, country, date, confirmed,
+       confirmed - lag(confirmed) OVER (PARTITION BY uid ORDER BY date) AS daily_cases
+FROM {_COUNTY_CELLS}"""
+
+COUNTY_NEGATIVE_COUNTS_SQL = f"""SELECT uid, any_value(state) AS state, any_value(country) AS country,
+       count(*) FILTER (WHERE daily_cases < 0) AS negative_days,
+       -min(daily_cases) FILTER (WHERE daily_cases < 0) AS largest_drop
+FROM ({COUNTY_DAILY_CASES_SQL}) GROUP BY uid"""
+
+COUNTY_PEAK_RATES_SQL = """WITH d AS (
+    SELECT uid, combined_key, population, strptime(substr(h, 2), '%Y%m%d')::DATE AS date, v
+    FROM (SELECT DISTINCT ON (uid) * FROM regional_deaths WHERE population >= 500000)
+    UNPIVOT INCLUDE NULLS (v FOR h IN (COLUMNS(* EXCLUDE (uid, iso2, iso3, code3, fips, admin2,
+        province_state, country_region, lat, lon, combined_key, population))))),
+r AS (SELECT uid, combined_key, date, population,
+             v - lag(v) OVER (PARTITION BY uid ORDER BY date) AS daily_deaths FROM d)
+SELECT uid, combined_key, date, population, daily_deaths, daily_deaths / population * 100000 AS daily_deaths_per_100k
+FROM r WHERE daily_deaths IS NOT NULL ORDER BY daily_deaths_per_100k DESC, uid, date LIMIT 10"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.functions.dates import header_date_col
 from panelwatch.operators.panel import rollup_series
-from panelwatch.plans.inputs import tables
+from panelwatch.plans.inputs import series_sql, tables
 from panelwatch.sources.layouts import GLOBAL_KEYS, REGIONAL_KEYS
 from panelwatch.sources.wide import WideTable, load_tables
 
@@ -217,3 +217,77 @@ __all__ = [
     "country_missing_counts",
     "dataset_summary",
 ]
+
+
+# Reference SQL (DuckDB, wide tables registered as views under their names).
+COUNTRY_CONFIRMED_SERIES_SQL = series_sql("global_confirmed", "country_region AS country", "confirmed")
+COUNTRY_DEATHS_SERIES_SQL = series_sql("global_deaths", "country_region AS country", "deaths")
+STATE_CONFIRMED_SERIES_SQL = series_sql(
+    "regional_confirmed", "province_state AS state, country_region AS country", "confirmed"
+)
+STATE_DEATHS_SERIES_SQL = series_sql(
+    "regional_deaths", "province_state AS state, country_region AS country", "deaths", "population"
+)
+
+PROVINCE_LONG_CELLS_SQL = """SELECT province_state AS province, country_region AS country, lat, lon AS long,
+       strptime(substr(h, 2), '%Y%m%d')::DATE AS date, v AS confirmed
+FROM global_confirmed UNPIVOT INCLUDE NULLS (v FOR h IN (COLUMNS(* EXCLUDE (province_state, country_region, lat, lon))))"""
+
+COUNTY_LONG_CELLS_SQL = """SELECT uid, admin2, province_state AS state, country_region AS country, population,
+       strptime(substr(h, 2), '%Y%m%d')::DATE AS date, v AS deaths
+FROM regional_deaths UNPIVOT INCLUDE NULLS (v FOR h IN (COLUMNS(* EXCLUDE (uid, iso2, iso3, code3, fips, admin2,
+    province_state, country_region, lat, lon, combined_key, population))))"""
+
+_GLOBAL_IDS_SQL = "province_state, country_region, lat, lon"
+_REGIONAL_IDS_SQL = "uid, iso2, iso3, code3, fips, admin2, province_state, country_region, lat, lon, combined_key"
+
+
+def _missing_sql(table: str, ids: str) -> str:
+    return f"""SELECT '{table}' AS table_name, strptime(substr(h, 2), '%Y%m%d')::DATE AS date,
+       count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS missing
+FROM {table} UNPIVOT INCLUDE NULLS (v FOR h IN (COLUMNS(* EXCLUDE ({ids})))) GROUP BY ALL"""
+
+
+MISSING_CELLS_BY_DATE_SQL = " UNION ALL ".join(
+    [
+        _missing_sql("global_confirmed", _GLOBAL_IDS_SQL),
+        _missing_sql("global_deaths", _GLOBAL_IDS_SQL),
+        _missing_sql("regional_confirmed", _REGIONAL_IDS_SQL),
+        _missing_sql("regional_deaths", _REGIONAL_IDS_SQL + ", population"),
+    ]
+)
+
+ONE_INPUT_ENTITIES_SQL = """
+SELECT 'Global' AS dataset, country_region AS country, NULL::VARCHAR AS state, 'confirmed' AS found_in
+FROM (SELECT DISTINCT country_region FROM global_confirmed EXCEPT SELECT DISTINCT country_region FROM global_deaths)
+UNION ALL
+SELECT 'Global', country_region, NULL, 'deaths'
+FROM (SELECT DISTINCT country_region FROM global_deaths EXCEPT SELECT DISTINCT country_region FROM global_confirmed)
+UNION ALL
+SELECT 'United States', country_region, province_state, 'confirmed'
+FROM (SELECT DISTINCT province_state, country_region FROM regional_confirmed
+      EXCEPT SELECT DISTINCT province_state, country_region FROM regional_deaths)
+UNION ALL
+SELECT 'United States', country_region, province_state, 'deaths'
+FROM (SELECT DISTINCT province_state, country_region FROM regional_deaths
+      EXCEPT SELECT DISTINCT province_state, country_region FROM regional_confirmed)
+"""
+
+
+def _country_missing_sql(table: str) -> str:
+    return f"""SELECT '{table}' AS table_name, country, max(n) AS source_rows, sum(n - present)::BIGINT AS missing_cells,
+       count(*) FILTER (WHERE present = 0) AS all_missing_dates
+FROM (SELECT country_region AS country, h, count(*) AS n, count(v) AS present
+      FROM {table} UNPIVOT INCLUDE NULLS (v FOR h IN (COLUMNS(* EXCLUDE ({_GLOBAL_IDS_SQL})))) GROUP BY ALL)
+GROUP BY country"""
+
+
+COUNTRY_MISSING_COUNTS_SQL = _country_missing_sql("global_confirmed") + " UNION ALL " + _country_missing_sql("global_deaths")
+
+DATASET_SUMMARY_SQL = f"""
+SELECT 'US confirmed cases' AS dataset, count(*) AS rows, 4 AS columns, count(DISTINCT state) AS geographic_units,
+       min(date) AS first_date, max(date) AS last_date FROM ({STATE_CONFIRMED_SERIES_SQL})
+UNION ALL SELECT 'Global confirmed cases', count(*), 3, count(DISTINCT country), min(date), max(date) FROM ({COUNTRY_CONFIRMED_SERIES_SQL})
+UNION ALL SELECT 'US deaths', count(*), 5, count(DISTINCT state), min(date), max(date) FROM ({STATE_DEATHS_SERIES_SQL})
+UNION ALL SELECT 'Global deaths', count(*), 3, count(DISTINCT country), min(date), max(date) FROM ({COUNTRY_DEATHS_SERIES_SQL})
+"""

@@ -7,7 +7,6 @@ and the scoring all read them again.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,8 @@ from panelwatch.operators.kmeans import MultiStartKMeans, best_runs, fit_runs
 from panelwatch.operators.preprocessing import LogOffset, ZScore
 from panelwatch.operators.quantiles import exact_quantiles, flag_above_fence, iqr_fence
 from panelwatch.plans.exploration import ratio_flags
-from panelwatch.plans.inputs import global_panel_of
+from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, global_panel_of
+from panelwatch.session import shared_dir
 
 K = 4
 STARTS = 25
@@ -29,12 +29,12 @@ RAW_WITHOUT_RATIO = [f for f in FEATURES if f != "death_case_ratio"]
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a DataFrame that later steps read several times."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    """Cut the lineage of a DataFrame that later steps read several times.
+
+    A reliable checkpoint in the shared folder survives lost executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def country_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,3 +215,15 @@ def dual_method_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(
         "country", "death_case_percent", "ratio_anomaly", F.coalesce(F.col("_d"), F.lit(False)).alias("distance_anomaly")
     )
+
+
+# Reference SQL (DuckDB) for the raw features, which are fixed by the data.
+COUNTRY_DAILY_FEATURES_SQL = f"""SELECT country, max(daily_cases) AS max_daily_cases, stddev_samp(daily_cases) AS sd_daily_cases,
+       count(*) FILTER (WHERE daily_cases < 0) AS negative_case_corrections
+FROM ({GLOBAL_PANEL_SQL}) GROUP BY country"""
+
+COUNTRY_FEATURES_SQL = f"""SELECT l.country, l.confirmed, l.deaths, f.max_daily_cases, f.sd_daily_cases, f.negative_case_corrections,
+       l.deaths / l.confirmed AS death_case_ratio, l.deaths / l.confirmed * 100 AS death_case_percent
+FROM (SELECT * FROM ({GLOBAL_PANEL_SQL}) WHERE date = (SELECT max(date) FROM ({GLOBAL_PANEL_SQL}))) l
+JOIN ({COUNTRY_DAILY_FEATURES_SQL}) f ON l.country = f.country
+WHERE l.confirmed IS NOT NULL AND l.deaths IS NOT NULL AND l.confirmed >= 100000"""

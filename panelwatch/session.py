@@ -7,6 +7,8 @@ time, so ``spark.sql.shuffle.partitions`` can be sized for the largest input.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -32,9 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and model under it, so lost executors never take
-    written results with them.
+    written results with them. Only a local-mode session without the setting
+    gets a fresh temporary folder; a cluster session without it is an error.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an output folder explicitly")
-    return path.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; pass an output folder explicitly")
+        path = tempfile.mkdtemp(prefix="panelwatch-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
