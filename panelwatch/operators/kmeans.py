@@ -261,6 +261,9 @@ class _KMeansParams(HasPredictionCol, HasSeed, HasMaxIter, HasTol):
     featuresCols = Param(Params._dummy(), "featuresCols", "feature columns", TypeConverters.toListString)
     idCol = Param(Params._dummy(), "idCol", "point id column, used to seed the starts", TypeConverters.toString)
     labelPrefix = Param(Params._dummy(), "labelPrefix", "prefix of cluster labels", TypeConverters.toString)
+    candidateKs = Param(
+        Params._dummy(), "candidateKs", "further k values fitted in the same passes (elbow sweep)", TypeConverters.toListInt
+    )
 
 
 class MultiStartKMeans(Estimator, _KMeansParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -283,21 +286,31 @@ class MultiStartKMeans(Estimator, _KMeansParams, DefaultParamsReadable, DefaultP
         tol=1e-12,
         predictionCol="cluster",
         labelPrefix="Cluster_",
+        candidateKs=None,
     ):
         super().__init__()
         self._setDefault(
-            idCol="id", k=4, starts=25, seed=100, maxIter=100, tol=1e-12, predictionCol="cluster", labelPrefix="Cluster_"
+            idCol="id",
+            k=4,
+            starts=25,
+            seed=100,
+            maxIter=100,
+            tol=1e-12,
+            predictionCol="cluster",
+            labelPrefix="Cluster_",
+            candidateKs=[],
         )
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "MultiStartKMeansModel":
         features = self.getOrDefault(self.featuresCols)
         k = self.getOrDefault(self.k)
+        ks = sorted({k, *self.getOrDefault(self.candidateKs)})
         runs = fit_runs(
             dataset,
             features,
             self.getOrDefault(self.idCol),
-            [k],
+            ks,
             self.getOrDefault(self.starts),
             self.getOrDefault(self.seed),
             self.getOrDefault(self.maxIter),
@@ -310,7 +323,7 @@ class MultiStartKMeans(Estimator, _KMeansParams, DefaultParamsReadable, DefaultP
             labelPrefix=self.getOrDefault(self.labelPrefix),
             centres=json.dumps(best.centres),
             cost=best.cost,
-            runCosts=json.dumps([[r.start, r.cost, r.iterations, r.converged] for r in runs]),
+            runCosts=json.dumps([[r.k, r.start, r.cost, r.iterations, r.converged, min(r.sizes)] for r in runs]),
         )
         model = self._copyValues(model)
         return model.ordered_by_smallest_id(dataset, self.getOrDefault(self.idCol))
@@ -321,7 +334,12 @@ class MultiStartKMeansModel(Model, _KMeansParams, DefaultParamsReadable, Default
 
     centres = Param(Params._dummy(), "centres", "centres as JSON", TypeConverters.toString)
     cost = Param(Params._dummy(), "cost", "within-cluster sum of squares on the fitted rows", TypeConverters.toFloat)
-    runCosts = Param(Params._dummy(), "runCosts", "start, cost, iterations, converged of each run, JSON", TypeConverters.toString)
+    runCosts = Param(
+        Params._dummy(),
+        "runCosts",
+        "k, start, cost, iterations, converged and smallest cluster size of each run, as JSON",
+        TypeConverters.toString,
+    )
 
     @keyword_only
     def __init__(
@@ -339,6 +357,7 @@ class MultiStartKMeansModel(Model, _KMeansParams, DefaultParamsReadable, Default
         seed=100,
         maxIter=100,
         tol=1e-12,
+        candidateKs=None,
     ):
         super().__init__()
         self._setDefault(predictionCol="cluster", labelPrefix="Cluster_")
@@ -347,9 +366,17 @@ class MultiStartKMeansModel(Model, _KMeansParams, DefaultParamsReadable, Default
     def clusterCentres(self) -> list[list[float]]:
         return json.loads(self.getOrDefault(self.centres))
 
-    def runCostTable(self) -> list[tuple[int, float, int, bool]]:
+    def runCostTable(self) -> list[tuple[int, int, float, int, bool, int]]:
+        """(k, start, cost, iterations, converged, smallest cluster) of every run fitted."""
         return [tuple(r) for r in json.loads(self.getOrDefault(self.runCosts))]
 
+    def elbow(self) -> list[tuple[int, float]]:
+        """Per k fitted: the best cost among runs without an empty cluster (lowest start on ties)."""
+        best: dict[int, float] = {}
+        for k, _, cost, _, _, smallest in sorted(self.runCostTable(), key=lambda r: (r[0], r[5] == 0, round(r[2], 9), r[1])):
+            best.setdefault(k, cost)
+        return sorted(best.items())
+
     def _point(self) -> Column:
         return F.array(*[F.col(c).cast("double") for c in self.getOrDefault(self.featuresCols)])
 

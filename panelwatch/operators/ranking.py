@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,3 +47,30 @@ def top_groups_by_peak(df: DataFrame, key: str, value: str, k: int, peak: str) -
     """The k groups with the highest maximum ``value``; a group without values ranks last."""
     peaks = df.groupBy(key).agg(F.max(value).alias(peak))
     return peaks.orderBy(F.col(peak).desc_nulls_last(), F.col(key).asc_nulls_last()).limit(k)
+
+
+def rank_within_groups(df: DataFrame, group: str, order: Sequence, rank: str = "rank") -> DataFrame:
+    """Row number of each row within its group, in the given total order, without a per-group task.
+
+    A window partitioned by the group would sort each group in one task; a
+    group holding a third of the rows would then sit on one executor. Here the
+    rows are range-partitioned by (group, order) and sorted within
+    partitions, each row takes its position inside its partition, and the
+    count of same-group rows in earlier partitions is added. The ordered
+    frame is checkpointed so positions stay fixed if a task is recomputed.
+    ``order`` must make the order total (end it with a unique key).
+    """
+    keys = [F.col(group), *order]
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    positioned = ordered.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+    positioned = positioned.checkpoint(eager=True)
+    starts = positioned.groupBy("_part", group).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    # One row per (partition, group) present: a small frame whatever the data size.
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = starts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).select(
+        "_part", group, "_first", "_before"
+    )
+    ranked = positioned.join(offsets, ["_part", group]).withColumn(
+        rank, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    )
+    return ranked.drop("_part", "_mid", "_first", "_before")

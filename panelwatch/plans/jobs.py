@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwatch.operators.kmeans import best_runs, fit_runs
-from panelwatch.operators.features import FEATURES
 from panelwatch.operators.panel import global_panel, regional_panel
 from panelwatch.operators.ranking import top_k
 from panelwatch.plans import exploration, modeling
@@ -94,14 +92,8 @@ def cluster_outlier_job(spark: SparkSession, data_dir: str, out_dir: str | None
     ``centre_distances``; returns Cluster_1's members with their flags.
     """
     out = _out(spark, out_dir)
-    clustering = modeling.Clustering(spark, data_dir)
-    std = clustering.labelled.select("country", *[F.col(modeling.Z[f]).alias(f) for f in FEATURES])
-    distinct = std.select(*FEATURES).distinct().count()
-    ks = [k for k in modeling.SWEEP if k <= distinct]
-    runs = fit_runs(std, list(FEATURES), "country", ks, modeling.STARTS, modeling.SEED)
-    best = best_runs(runs)
-    elbow = spark.createDataFrame([(k, float(best[k].cost)) for k in sorted(best)], "clusters int, total_withinss double")
-    write_table(elbow, f"{out}/elbow")
+    clustering = modeling.Clustering(spark, data_dir, sweep=modeling.SWEEP)
+    write_table(clustering.elbow(spark), f"{out}/elbow")
     clustering.model.write().overwrite().save(f"{out}/cluster_model")
     write_table(clustering.profiles(), f"{out}/cluster_profiles")
     write_table(clustering.centres(), f"{out}/cluster_centres")

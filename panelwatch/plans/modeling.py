@@ -8,13 +8,14 @@ and the scoring all read them again.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.operators.features import FEATURES, LOGGED, entity_features
 from panelwatch.operators.kmeans import MultiStartKMeans, best_runs, fit_runs
 from panelwatch.operators.preprocessing import LogOffset, ZScore
 from panelwatch.operators.quantiles import exact_quantiles, flag_above_fence, iqr_fence
+from panelwatch.operators.ranking import rank_within_groups
 from panelwatch.plans.exploration import ratio_flags
 from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, global_panel_of
 from panelwatch.session import shared_dir
@@ -58,10 +59,20 @@ def preprocessing_stages() -> list:
     ]
 
 
-def cluster_pipeline(k: int = K, starts: int = STARTS, seed: int = SEED) -> Pipeline:
-    """ln(x + 1), z-scoring and multi-start k-means, fitted together on raw features."""
+def cluster_pipeline(k: int = K, starts: int = STARTS, seed: int = SEED, sweep=()) -> Pipeline:
+    """ln(x + 1), z-scoring and multi-start k-means, fitted together on raw features.
+
+    ``sweep`` lists further k values fitted in the same passes; their best
+    costs are kept in the model (its elbow table).
+    """
     kmeans = MultiStartKMeans(
-        featuresCols=[Z[f] for f in FEATURES], idCol="country", k=k, starts=starts, seed=seed, predictionCol="cluster"
+        featuresCols=[Z[f] for f in FEATURES],
+        idCol="country",
+        k=k,
+        starts=starts,
+        seed=seed,
+        predictionCol="cluster",
+        candidateKs=list(sweep),
     )
     return Pipeline(stages=[*preprocessing_stages(), kmeans])
 
@@ -104,12 +115,22 @@ def kmeans_restart_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 class Clustering:
     """A fitted clustering of the eligible countries and the frames derived from it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, k: int = K, starts: int = STARTS, seed: int = SEED):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, k: int = K, starts: int = STARTS, seed: int = SEED, sweep=()
+    ):
         self.features = materialize(country_features(spark, data_dir))
-        self.model: PipelineModel = cluster_pipeline(k, starts, seed).fit(self.features)
+        if sweep:
+            # Only k values that the distinct points can fill; log and z-score keep rows distinct.
+            distinct = self.features.select(*FEATURES).distinct().count()
+            sweep = [s for s in sweep if s <= distinct]
+        self.model: PipelineModel = cluster_pipeline(k, starts, seed, sweep).fit(self.features)
         labelled = self.model.transform(self.features)
         self.labelled = materialize(labelled.select("country", *FEATURES, *[Z[f] for f in FEATURES], "cluster"))
 
+    def elbow(self, spark: SparkSession) -> DataFrame:
+        rows = [(k, float(c)) for k, c in self.model.stages[-1].elbow()]
+        return spark.createDataFrame(rows, "clusters int, total_withinss double")
+
     def assignments(self) -> DataFrame:
         return self.labelled.select("country", *FEATURES, "cluster")
 
@@ -185,11 +206,10 @@ def centre_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries with cluster, percentage and distance, ranked farthest first within each cluster."""
-    dist = Clustering(spark, data_dir).distances()
-    order = Window.partitionBy("cluster").orderBy(F.desc("distance_from_centre"), F.asc("country"))
-    return dist.select(
-        "country", "cluster", "death_case_percent", "distance_from_centre", F.row_number().over(order).alias("rank_in_cluster")
-    )
+    dist = Clustering(spark, data_dir).distances().select("country", "cluster", "death_case_percent", "distance_from_centre")
+    return rank_within_groups(
+        dist, "cluster", [F.desc("distance_from_centre"), F.asc("country")], rank="rank_in_cluster"
+    ).select("country", "cluster", "death_case_percent", "distance_from_centre", "rank_in_cluster")
 
 
 def cluster_distance_fences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,19 @@ def test_pipeline_labels_by_smallest_id_and_round_trips(spark, workdir):
     model.write().overwrite().save(path)
     again = PipelineModel.load(path)
     assert {r.id: r.cluster for r in again.transform(df).collect()} == labels
+
+
+def test_rank_within_groups_matches_sorting(spark):
+    from pyspark.sql import functions as F
+
+    from panelwatch.operators.ranking import rank_within_groups
+
+    rng = random.Random(11)
+    rows = [(rng.choice("abc"), float(rng.randint(0, 50)), f"id{i:04d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, d double, id string").repartition(7)
+    got = {r.id: r.rank for r in rank_within_groups(df, "g", [F.desc("d"), F.asc("id")]).collect()}
+    expected = {}
+    for g in "abc":
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        expected.update({r[2]: i + 1 for i, r in enumerate(members)})
+    assert got == expected
