@@ -13,6 +13,7 @@ from panelwatch.plans.inputs import (
     REGIONAL_PANEL_SQL,
     global_latest,
     global_panel_of,
+    materialize,
     regional_inputs,
     regional_latest,
     regional_panel_of,
@@ -148,7 +149,7 @@ def top_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible country with the upper 1.5 IQR fence of percentages and its flag."""
-    eligible = eligible_ratios(global_latest(spark, data_dir))
+    eligible = materialize(eligible_ratios(global_latest(spark, data_dir)))
     flagged = flag_above_fence(eligible, "death_case_percent", limit="upper_ratio_limit")
     return flagged.select("country", "confirmed", "deaths", "death_case_percent", "upper_ratio_limit", "is_anomaly")
 
@@ -164,7 +165,7 @@ def ratio_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_fence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, IQR, upper fence and number flagged, over eligible countries, as one row."""
-    eligible = eligible_ratios(global_latest(spark, data_dir))
+    eligible = materialize(eligible_ratios(global_latest(spark, data_dir)))
     fence = iqr_fence(eligible, "death_case_percent")
     flagged = attach(eligible, fence.select("upper_limit")).agg(
         F.count_if(F.col("death_case_percent") > F.col("upper_limit")).alias("flagged")
@@ -176,7 +177,7 @@ def ratio_fence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ratio_fence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based ratio fence for very large entity sets, with its flags."""
-    eligible = eligible_ratios(global_latest(spark, data_dir))
+    eligible = materialize(eligible_ratios(global_latest(spark, data_dir)))
     fence = approx_fence(eligible, "death_case_percent")
     return attach(eligible, fence).select(
         "country",
@@ -198,7 +199,7 @@ def regional_latest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_ratio_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratio fence applied to states on the regional panel's last date."""
-    eligible = eligible_ratios(regional_latest(spark, data_dir))
+    eligible = materialize(eligible_ratios(regional_latest(spark, data_dir)))
     flagged = flag_above_fence(eligible, "death_case_percent", limit="upper_ratio_limit")
     return flagged.select(
         "state", "country", "confirmed", "deaths", "death_case_percent", "upper_ratio_limit", "is_anomaly"

@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwatch.operators.panel import global_panel, latest_bound, latest_rows, regional_panel
+from panelwatch.session import shared_dir
 from panelwatch.sources.wide import WideTable, load_tables
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a frame that later steps read several times.
+
+    A reliable checkpoint in the shared folder: the frame is computed once,
+    and a lost executor costs a re-read, not a rebuild from the wide inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[WideTable]:
     loaded = load_tables(spark, data_dir, names)
     return [loaded[n] for n in names]

@@ -17,8 +17,7 @@ from panelwatch.operators.preprocessing import LogOffset, ZScore
 from panelwatch.operators.quantiles import exact_quantiles, flag_above_fence, iqr_fence
 from panelwatch.operators.ranking import rank_within_groups
 from panelwatch.plans.exploration import ratio_flags
-from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, global_panel_of
-from panelwatch.session import shared_dir
+from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, global_panel_of, materialize
 
 K = 4
 STARTS = 25
@@ -29,15 +28,6 @@ Z = {f: f"z_{f}" for f in FEATURES}
 RAW_WITHOUT_RATIO = [f for f in FEATURES if f != "death_case_ratio"]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a DataFrame that later steps read several times.
-
-    A reliable checkpoint in the shared folder survives lost executors.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def country_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven raw clustering features of each eligible country."""
     return entity_features(global_panel_of(spark, data_dir))

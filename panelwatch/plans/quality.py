@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.operators.quantiles import exact_quantiles
-from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, REGIONAL_PANEL_SQL, global_panel_of, regional_panel_of
+from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, REGIONAL_PANEL_SQL, global_panel_of, materialize, regional_panel_of
 
 SUMMARY_COLUMNS = ("confirmed", "deaths", "daily_cases", "daily_deaths", "date")
 
@@ -69,8 +69,8 @@ def column_summary(panel: DataFrame, columns=SUMMARY_COLUMNS, text_columns=("cou
 
 
 def panel_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary of each column of the global panel."""
-    return column_summary(global_panel_of(spark, data_dir))
+    """Summary of each column of the global panel (built once, then read by each pass)."""
+    return column_summary(materialize(global_panel_of(spark, data_dir)))
 
 
 # Reference SQL (DuckDB) for the validation rows.

@@ -126,10 +126,13 @@ def test_jobs_write_tables(spark, data_root, workdir):
 
 
 def test_latest_queries_read_two_date_columns(spark, data_root):
+    import re
+
     plan = exploration.latest_ratios(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
-    schemas = [line for line in plan.split("\n") if "ReadSchema" in line or "FileScan" in line]
-    for line in schemas:
-        assert line.count(":bigint") <= 2 or "d2020" not in line
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert schemas
+    for schema in schemas:
+        assert len(re.findall(r"\bd\d{8}:bigint", schema)) == 2
 
 
 def test_panel_plan_has_no_python_and_partitioned_window(spark, data_root):
