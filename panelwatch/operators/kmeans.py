@@ -225,6 +225,9 @@ def fit_runs(
                 break
             sums = _assignment_sums(points, live, dims)
             for i, run in enumerate(live):
+                # Cost and sizes of the assignment to the centres this pass started from.
+                run.sizes = [sums.get((i, j), (0, None, 0.0))[0] for j in range(run.k)]
+                run.cost = float(sum(sums.get((i, j), (0, None, 0.0))[2] or 0.0 for j in range(run.k)))
                 moved = 0.0
                 new = []
                 for j, old in enumerate(run.centres):
@@ -238,8 +241,11 @@ def fit_runs(
                 run.centres = new
                 run.iterations = iteration
                 run.converged = moved <= tol
-        final = _assignment_sums(points, runs, dims)
-        for i, run in enumerate(runs):
+        # A converged run's last pass already used its final centres (they
+        # did not move); only runs stopped by maxIter need one more pass.
+        unfinished = [r for r in runs if r.sizes is None or not r.converged]
+        final = _assignment_sums(points, unfinished, dims) if unfinished else {}
+        for i, run in enumerate(unfinished):
             run.sizes = [final.get((i, j), (0, None, 0.0))[0] for j in range(run.k)]
             run.cost = float(sum(final.get((i, j), (0, None, 0.0))[2] or 0.0 for j in range(run.k)))
         return runs

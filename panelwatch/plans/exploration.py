@@ -160,6 +160,7 @@ def ratio_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         ratio_flags(spark, data_dir)
         .where("is_anomaly")
         .select("country", "confirmed", "deaths", "death_case_percent")
+        .orderBy(F.desc("death_case_percent"), "country")
     )
 
 
@@ -223,7 +224,8 @@ def state_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     only_confirmed = conf.df.select(*keys).distinct().join(from_deaths, ["state", "country"], "left_anti")
     pairs = from_deaths.unionByName(only_confirmed.withColumn("population", F.lit(None).cast("bigint")))
-    return pairs.select("state", "population").distinct()
+    # One row per state: a small result, listed largest first.
+    return pairs.select("state", "population").distinct().orderBy(F.desc_nulls_last("population"), "state")
 
 
 def daily_rates(panel: DataFrame, min_population: int = MIN_POPULATION) -> DataFrame:

@@ -149,7 +149,9 @@ class Clustering:
     def target_flags(self, target: str = TARGET) -> DataFrame:
         members = self.distances().where(F.col("cluster") == target)
         flagged = flag_above_fence(members, "distance_from_centre", flag="potential_anomaly")
-        return flagged.select("country", *RAW_WITHOUT_RATIO, "distance_from_centre", "potential_anomaly")
+        return flagged.select("country", *RAW_WITHOUT_RATIO, "distance_from_centre", "potential_anomaly").orderBy(
+            F.desc("potential_anomaly"), F.desc("distance_from_centre"), "country"
+        )
 
     def profiles(self) -> DataFrame:
         a = self.assignments()
@@ -199,7 +201,9 @@ def distance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     dist = Clustering(spark, data_dir).distances().select("country", "cluster", "death_case_percent", "distance_from_centre")
     return rank_within_groups(
         dist, "cluster", [F.desc("distance_from_centre"), F.asc("country")], rank="rank_in_cluster"
-    ).select("country", "cluster", "death_case_percent", "distance_from_centre", "rank_in_cluster")
+    ).select("country", "cluster", "death_case_percent", "distance_from_centre", "rank_in_cluster").orderBy(
+        "cluster", "rank_in_cluster"
+    )
 
 
 def cluster_distance_fences(spark: SparkSession, data_dir: str) -> DataFrame:
