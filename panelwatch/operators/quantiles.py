@@ -69,9 +69,10 @@ def exact_quantiles(
         bounds.append(F.when(small, F.col("_min")).otherwise(F.col("_sk")[i]).alias(f"_lo{i}"))
         bounds.append(F.when(small, F.col("_max")).otherwise(F.col("_sk")[len(probs) + i]).alias(f"_hi{i}"))
     stats = stats.select(*by, "_n", *bounds)
-    # One stats row per group. Groups are few where this is used (a global
-    # fence, or one per cluster), so the stats side is broadcast.
-    joined = values.join(F.broadcast(stats), by, "inner") if by else attach(values, stats)
+    # One stats row per group. A single group is attached by broadcast; with
+    # grouping keys the join strategy is left to Spark's size checks, since
+    # the number of groups is the caller's.
+    joined = values.join(stats, by, "inner") if by else attach(values, stats)
     aggs = [F.first("_n").alias("_n")]
     for i in range(len(probs)):
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
@@ -128,7 +129,7 @@ def flag_above_fence(
 ) -> DataFrame:
     """Attach the group's upper fence and flag values strictly above it."""
     fence = iqr_fence(df, value, by, **kwargs).select(*by, F.col("upper_limit").alias(limit))
-    joined = df.join(F.broadcast(fence), list(by), "left") if by else attach(df, fence)
+    joined = df.join(fence, list(by), "left") if by else attach(df, fence)
     return joined.withColumn(flag, F.col(value) > F.col(limit))
 
 

@@ -250,12 +250,14 @@ def top_state_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole daily history, with rates, of the four states with the highest per-capita spike."""
     rates = daily_rates(regional_panel_of(spark, data_dir))
     chosen = top_groups_by_peak(rates, "state", "daily_cases_per_100k", TOP_ENTITIES, "_peak").select("state")
+    # At most four keys: a broadcast semi join.
     return rates.join(F.broadcast(chosen), "state", "left_semi")
 
 
 def state_spikes(rates: DataFrame, k: int = TOP_ENTITIES) -> DataFrame:
     """For each of the k state names with the highest peak rate, the day it peaked."""
     chosen = top_groups_by_peak(rates, "state", "daily_cases_per_100k", k, "_peak").select("state")
+    # At most k keys: a broadcast semi join.
     series = rates.join(F.broadcast(chosen), "state", "left_semi")
     peaks = peak_per_group(series, ["state"], "daily_cases_per_100k", ["daily_cases"], then=["country"])
     return peaks.select("state", "date", "daily_cases", "daily_cases_per_100k")
