@@ -72,7 +72,9 @@ def header_date_col(header: Column) -> Column:
         F.regexp_extract(header, _COMPACT.pattern, 2),
         F.regexp_extract(header, _COMPACT.pattern, 3),
     )
+    compact_year = F.regexp_extract(header, _COMPACT.pattern, 1).cast("int")
+    # Year 0 is not a calendar year (the year before 1 is 1 BC).
     return (
-        F.when(compact, F.try_to_date(compact_iso, "yyyy-MM-dd"))
-        .when(mdy, F.try_to_date(mdy_iso, "yyyy-MM-dd"))
+        F.when(compact & (compact_year >= 1), F.try_to_date(compact_iso, "yyyy-MM-dd"))
+        .when(mdy & (mdy_year >= 1), F.try_to_date(mdy_iso, "yyyy-MM-dd"))
     )
