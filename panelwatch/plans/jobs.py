@@ -84,6 +84,19 @@ def state_spike_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return exploration.state_spikes(series)
 
 
+def cluster_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the k = 4 clustering and label every eligible country with its cluster.
+
+    Saves the fitted pipeline (ln(x + 1), z-scoring and k-means) under
+    ``cluster_model``, so that new rows of raw features can be labelled with
+    ``PipelineModel.load(...).transform(...)`` without refitting; returns the
+    countries' raw features and cluster labels.
+    """
+    clustering = modeling.Clustering(spark, data_dir)
+    clustering.model.write().overwrite().save(f"{_out(spark, out_dir)}/cluster_model")
+    return clustering.assignments()
+
+
 def cluster_outlier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cluster eligible countries with k = 4 and flag Cluster_1 members far from its centre.
 

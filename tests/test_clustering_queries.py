@@ -151,3 +151,16 @@ def test_approx_fence_keeps_rank_error_bound(spark, data_dir):
         assert ranks and min(abs(i - (n - 1) * p) for i in ranks) <= math.ceil(0.01 * n)
     for r in rows:
         assert r.is_anomaly == (r.death_case_percent > r.upper_limit)
+
+
+def test_saved_model_labels_new_rows_like_the_fit(spark, data_root, workdir):
+    from pyspark.ml import PipelineModel
+
+    from panelwatch.plans import jobs
+
+    data_dir = f"{data_root}/sf0.01"
+    out = f"{workdir}/assignments"
+    labels = {r.country: r.cluster for r in jobs.cluster_assignments(spark, data_dir, out).collect()}
+    model = PipelineModel.load(f"{out}/cluster_model")
+    again = model.transform(modeling.country_features(spark, data_dir)).select("country", "cluster").collect()
+    assert {r.country: r.cluster for r in again} == labels
