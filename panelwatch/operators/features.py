@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,10 @@ def daily_features(panel: DataFrame, key: str = "country") -> DataFrame:
     return panel.groupBy(key).agg(*_history_aggs())
 
 
-def entity_features(panel: DataFrame, key: str = "country", min_confirmed: int = MIN_CONFIRMED) -> DataFrame:
-    """The seven raw features of each eligible entity.
+def entity_features(
+    panel: DataFrame, key: str | Sequence[str] = "country", min_confirmed: int = MIN_CONFIRMED
+) -> DataFrame:
+    """The seven raw features of each eligible entity (``key``: one column or several).
 
     Latest totals are the entity's values on the panel's last date, history
     features are taken over all dates; entities with both measures and at
@@ -52,7 +56,8 @@ def entity_features(panel: DataFrame, key: str = "country", min_confirmed: int =
     date, the largest per-entity last date, is read from it instead of
     rebuilding the panel from the wide inputs.
     """
-    per = panel.groupBy(key).agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    per = panel.groupBy(*keys).agg(
         F.max("date").alias("_last"),
         F.max_by("confirmed", "date").alias("confirmed"),
         F.max_by("deaths", "date").alias("deaths"),
@@ -70,4 +75,4 @@ def entity_features(panel: DataFrame, key: str = "country", min_confirmed: int =
     with_ratio = kept.withColumn("death_case_ratio", ratio("deaths", "confirmed")).withColumn(
         "death_case_percent", F.col("death_case_ratio") * F.lit(100.0)
     )
-    return with_ratio.select(key, *FEATURES)
+    return with_ratio.select(*keys, *FEATURES)

@@ -17,7 +17,7 @@ from panelwatch.operators.preprocessing import LogOffset, ZScore
 from panelwatch.operators.quantiles import exact_quantiles, flag_above_fence, iqr_fence
 from panelwatch.operators.ranking import rank_within_groups
 from panelwatch.plans.exploration import ratio_flags
-from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, global_panel_of, materialize
+from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, global_panel_of, materialize, regional_panel_of
 
 K = 4
 STARTS = 25
@@ -49,7 +49,7 @@ def preprocessing_stages() -> list:
     ]
 
 
-def cluster_pipeline(k: int = K, starts: int = STARTS, seed: int = SEED, sweep=()) -> Pipeline:
+def cluster_pipeline(k: int = K, starts: int = STARTS, seed: int = SEED, sweep=(), id_col: str = "country") -> Pipeline:
     """ln(x + 1), z-scoring and multi-start k-means, fitted together on raw features.
 
     ``sweep`` lists further k values fitted in the same passes; their best
@@ -57,7 +57,7 @@ def cluster_pipeline(k: int = K, starts: int = STARTS, seed: int = SEED, sweep=(
     """
     kmeans = MultiStartKMeans(
         featuresCols=[Z[f] for f in FEATURES],
-        idCol="country",
+        idCol=id_col,
         k=k,
         starts=starts,
         seed=seed,
@@ -106,23 +106,36 @@ class Clustering:
     """A fitted clustering of the eligible countries and the frames derived from it."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, k: int = K, starts: int = STARTS, seed: int = SEED, sweep=()
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        k: int = K,
+        starts: int = STARTS,
+        seed: int = SEED,
+        sweep=(),
+        features: DataFrame | None = None,
+        key: str = "country",
     ):
-        self.features = materialize(country_features(spark, data_dir))
+        """Fit on ``features`` (one row per entity: ``key`` and the seven raw
+        features), by default the eligible countries of ``data_dir``."""
+        self.key = key
+        if features is None:
+            features = country_features(spark, data_dir)
+        self.features = materialize(features)
         if sweep:
             # Only k values that the distinct points can fill; log and z-score keep rows distinct.
             distinct = self.features.select(*FEATURES).distinct().count()
             sweep = [s for s in sweep if s <= distinct]
-        self.model: PipelineModel = cluster_pipeline(k, starts, seed, sweep).fit(self.features)
+        self.model: PipelineModel = cluster_pipeline(k, starts, seed, sweep, id_col=key).fit(self.features)
         labelled = self.model.transform(self.features)
-        self.labelled = materialize(labelled.select("country", *FEATURES, *[Z[f] for f in FEATURES], "cluster"))
+        self.labelled = materialize(labelled.select(key, *FEATURES, *[Z[f] for f in FEATURES], "cluster"))
 
     def elbow(self, spark: SparkSession) -> DataFrame:
         rows = [(k, float(c)) for k, c in self.model.stages[-1].elbow()]
         return spark.createDataFrame(rows, "clusters int, total_withinss double")
 
     def assignments(self) -> DataFrame:
-        return self.labelled.select("country", *FEATURES, "cluster")
+        return self.labelled.select(self.key, *FEATURES, "cluster")
 
     def centres(self) -> DataFrame:
         return self.labelled.groupBy("cluster").agg(*[F.avg(Z[f]).alias(f"{f}_centre") for f in FEATURES])
@@ -134,7 +147,7 @@ class Clustering:
         for f in FEATURES:
             d = F.col(Z[f]) - F.col(f"{f}_centre")
             total = d * d if total is None else total + d * d
-        return joined.select("country", *FEATURES, "cluster", F.sqrt(total).alias("distance_from_centre"))
+        return joined.select(self.key, *FEATURES, "cluster", F.sqrt(total).alias("distance_from_centre"))
 
     def fences(self) -> DataFrame:
         dist = self.distances()
@@ -149,8 +162,8 @@ class Clustering:
     def target_flags(self, target: str = TARGET) -> DataFrame:
         members = self.distances().where(F.col("cluster") == target)
         flagged = flag_above_fence(members, "distance_from_centre", flag="potential_anomaly")
-        return flagged.select("country", *RAW_WITHOUT_RATIO, "distance_from_centre", "potential_anomaly").orderBy(
-            F.desc("potential_anomaly"), F.desc("distance_from_centre"), "country"
+        return flagged.select(self.key, *RAW_WITHOUT_RATIO, "distance_from_centre", "potential_anomaly").orderBy(
+            F.desc("potential_anomaly"), F.desc("distance_from_centre"), self.key
         )
 
     def profiles(self) -> DataFrame:
@@ -171,6 +184,30 @@ class Clustering:
         )
 
 
+def state_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven raw clustering features of each eligible state, keyed by state and country.
+
+    As for countries: latest totals on the regional panel's last date (both
+    measures present, at least 100,000 cases) with the history features of
+    the state's daily cases.
+    """
+    return entity_features(regional_panel_of(spark, data_dir), key=["state", "country"])
+
+
+def state_cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster eligible states with k = 4 and flag Cluster_1 members far from its centre.
+
+    The country method applied to states: ln(x + 1) and z-scoring of the
+    seven features, best of 25 seeded k-means starts, clusters labelled by
+    their smallest (state, country) member, and the upper 1.5 x IQR fence of
+    Cluster_1's distances from its centre. A state name used in two
+    countries is two entities.
+    """
+    features = state_features(spark, data_dir).select(F.struct("state", "country").alias("place"), *FEATURES)
+    flags = Clustering(spark, data_dir, features=features, key="place").target_flags()
+    return flags.select("place.state", "place.country", *RAW_WITHOUT_RATIO, "distance_from_centre", "potential_anomaly")
+
+
 def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible country's raw features and its cluster label of the k = 4 fit."""
     return Clustering(spark, data_dir).assignments()

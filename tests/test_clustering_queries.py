@@ -164,3 +164,26 @@ def test_saved_model_labels_new_rows_like_the_fit(spark, data_root, workdir):
     model = PipelineModel.load(f"{out}/cluster_model")
     again = model.transform(modeling.country_features(spark, data_dir)).select("country", "cluster").collect()
     assert {r.country: r.cluster for r in again} == labels
+
+
+def test_state_cluster_outliers_by_brute_force(spark, data_dir):
+    raw = {(r.state, r.country): r for r in modeling.state_features(spark, data_dir).collect()}
+    keys = sorted(raw)
+    x = np.array([[float(raw[k][f]) for f in FEATURES] for k in keys])
+    for i, f in enumerate(FEATURES):
+        if f in modeling.LOGGED:
+            x[:, i] = np.log(x[:, i] + 1.0)
+    sd = x.std(axis=0, ddof=1)
+    z = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1.0), 0.0)
+    rows = modeling.state_cluster_outliers(spark, data_dir).collect()
+    members = [(r.state, r.country) for r in rows]
+    # Cluster_1 is the cluster of the smallest (state, country).
+    assert keys[0] in members and len(set(members)) == len(members)
+    points = np.array([z[keys.index(m)] for m in members])
+    centre = points.mean(axis=0)
+    dist = np.sqrt(((points - centre) ** 2).sum(axis=1))
+    _, _, upper = _fence(list(dist))
+    for r, d in zip(rows, dist):
+        assert r.distance_from_centre == pytest.approx(float(d), abs=1e-9)
+        assert r.potential_anomaly == (float(d) > upper)
+        assert r.confirmed == raw[(r.state, r.country)].confirmed
