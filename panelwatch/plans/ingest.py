@@ -291,3 +291,48 @@ UNION ALL SELECT 'Global confirmed cases', count(*), 3, count(DISTINCT country),
 UNION ALL SELECT 'US deaths', count(*), 5, count(DISTINCT state), min(date), max(date) FROM ({STATE_DEATHS_SERIES_SQL})
 UNION ALL SELECT 'Global deaths', count(*), 3, count(DISTINCT country), min(date), max(date) FROM ({COUNTRY_DEATHS_SERIES_SQL})
 """
+
+
+def _rollup_totals_sql(table: str, keys: str, ids: str) -> str:
+    return f"""SELECT '{table}' AS table_name, coalesce(c.date, s.date) AS date, c.cell_total, s.series_total,
+       c.cell_total IS NOT DISTINCT FROM s.series_total AS matches
+FROM (SELECT strptime(substr(h, 2), '%Y%m%d')::DATE AS date, coalesce(sum(v), 0)::BIGINT AS cell_total
+      FROM {table} UNPIVOT INCLUDE NULLS (v FOR h IN (COLUMNS(* EXCLUDE ({ids})))) GROUP BY h) c
+FULL JOIN (SELECT date, sum(v)::BIGINT AS series_total FROM ({series_sql(table, keys, "v")}) GROUP BY date) s
+ON c.date = s.date"""
+
+
+ROLLUP_TOTALS_SQL = " UNION ALL ".join(
+    [
+        _rollup_totals_sql("global_confirmed", "country_region", _GLOBAL_IDS_SQL),
+        _rollup_totals_sql("global_deaths", "country_region", _GLOBAL_IDS_SQL),
+        _rollup_totals_sql("regional_confirmed", "province_state, country_region", _REGIONAL_IDS_SQL),
+        _rollup_totals_sql("regional_deaths", "province_state, country_region", _REGIONAL_IDS_SQL + ", population"),
+    ]
+)
+
+# Headers from the catalog; a date is dYYYYMMDD or month/day/year, where a
+# two-digit year from 69 to 99 is 19yy and any other is 20yy.
+DATE_HEADER_MAP_SQL = f"""
+WITH h AS (
+  SELECT table_name, column_name AS header, ordinal_position::INT AS position
+  FROM information_schema.columns
+  WHERE (table_name IN ('global_confirmed', 'global_deaths')
+         AND column_name NOT IN ({", ".join(f"'{c}'" for c in _GLOBAL_IDS_SQL.split(", "))}))
+     OR (table_name IN ('regional_confirmed', 'regional_deaths')
+         AND column_name NOT IN ({", ".join(f"'{c}'" for c in _REGIONAL_IDS_SQL.split(", "))})
+         AND NOT (table_name = 'regional_deaths' AND column_name = 'population'))
+), d AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(header, 'd[0-9]{{8}}') THEN try_strptime(substr(header, 2), '%Y%m%d')::DATE
+    WHEN regexp_full_match(header, '[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{2}}|[0-9]{{4}})') THEN try_strptime(printf(
+      '%04d-%02d-%02d',
+      CASE WHEN length(split_part(header, '/', 3)) = 4 THEN split_part(header, '/', 3)::INT
+           WHEN split_part(header, '/', 3)::INT >= 69 THEN 1900 + split_part(header, '/', 3)::INT
+           ELSE 2000 + split_part(header, '/', 3)::INT END,
+      split_part(header, '/', 1)::INT, split_part(header, '/', 2)::INT), '%Y-%m-%d')::DATE
+  END AS date FROM h
+)
+SELECT table_name, header, position, date,
+       date IS NOT NULL AND count(*) OVER (PARTITION BY table_name, date) > 1 AS is_duplicate
+FROM d"""

@@ -87,3 +87,18 @@ SELECT 'United States', count(DISTINCT state) + max(CASE WHEN state IS NULL THEN
        count(*) FILTER (WHERE daily_cases < 0), count(*) FILTER (WHERE daily_deaths < 0)
 FROM ({REGIONAL_PANEL_SQL})
 """
+
+
+# Reference SQL (DuckDB) for the column summary of the global panel; dates count as days since 1970-01-01.
+PANEL_COLUMN_SUMMARY_SQL = f"""
+WITH p AS ({GLOBAL_PANEL_SQL}),
+s AS (SELECT 'confirmed' AS column_name, confirmed::DOUBLE AS v FROM p
+      UNION ALL SELECT 'deaths', deaths::DOUBLE FROM p
+      UNION ALL SELECT 'daily_cases', daily_cases::DOUBLE FROM p
+      UNION ALL SELECT 'daily_deaths', daily_deaths::DOUBLE FROM p
+      UNION ALL SELECT 'date', (date - DATE '1970-01-01')::DOUBLE FROM p)
+SELECT column_name, min(v) AS min_value, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+       avg(v) AS mean, quantile_cont(v, 0.75) AS q3, max(v) AS max_value, count(*) - count(v) AS nulls
+FROM s GROUP BY column_name
+UNION ALL
+SELECT 'country', NULL, NULL, NULL, NULL, NULL, NULL, count(*) - count(country) FROM p"""

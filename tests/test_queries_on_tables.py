@@ -17,6 +17,9 @@ CHECKED = [
     (global_panel_of, GLOBAL_PANEL_SQL),
     (regional_panel_of, REGIONAL_PANEL_SQL),
     (ingest.dataset_summary, ingest.DATASET_SUMMARY_SQL),
+    (ingest.rollup_totals, ingest.ROLLUP_TOTALS_SQL),
+    (ingest.date_header_map, ingest.DATE_HEADER_MAP_SQL),
+    (quality.panel_column_summary, quality.PANEL_COLUMN_SUMMARY_SQL),
     (ingest.missing_cells_by_date, ingest.MISSING_CELLS_BY_DATE_SQL),
     (ingest.one_input_entities, ingest.ONE_INPUT_ENTITIES_SQL),
     (ingest.country_missing_counts, ingest.COUNTRY_MISSING_COUNTS_SQL),
