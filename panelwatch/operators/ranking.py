@@ -74,3 +74,17 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence, rank: str = "
         rank, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int")
     )
     return ranked.drop("_part", "_mid", "_first", "_before")
+
+
+def keep_chosen(df: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is one of the keys of ``chosen``, a top-k frame of at most k rows.
+
+    The few keys are fetched first and applied as a literal ``IN`` filter
+    instead of a semi join. Catalyst pushes a filter on an entity key through
+    the panel's window, aggregate, union and unpivot down to the Parquet
+    scan, so the rows of the chosen entities are the only ones read, exploded
+    and shuffled a second time; a semi join would rebuild the whole panel.
+    Null keys match nothing, as in a join.
+    """
+    keys = [r[0] for r in chosen.select(key).collect() if r[0] is not None]
+    return df.where(F.col(key).isin(keys))

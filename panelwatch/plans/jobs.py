@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.operators.panel import global_panel, regional_panel
-from panelwatch.operators.ranking import top_k
+from panelwatch.operators.ranking import keep_chosen, top_k
 from panelwatch.plans import exploration, modeling
 from panelwatch.plans.inputs import global_inputs, regional_inputs
 from panelwatch.session import shared_dir
@@ -76,11 +76,8 @@ def state_spike_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = _out(spark, out_dir)
     c, d = regional_inputs(spark, data_dir)
     rates = write_table(exploration.daily_rates(regional_panel(c, d)), f"{out}/state_daily_rates")
-    chosen = exploration.top_groups_by_peak(
-        rates, "state", "daily_cases_per_100k", exploration.TOP_ENTITIES, "_peak"
-    ).select("state")
-    # At most four keys: a broadcast semi join.
-    series = write_table(rates.join(F.broadcast(chosen), "state", "left_semi"), f"{out}/top_state_series")
+    chosen = exploration.top_groups_by_peak(rates, "state", "daily_cases_per_100k", exploration.TOP_ENTITIES, "_peak")
+    series = write_table(keep_chosen(rates, chosen, "state"), f"{out}/top_state_series")
     return exploration.state_spikes(series)
 
 

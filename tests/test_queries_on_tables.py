@@ -142,3 +142,13 @@ def test_panel_plan_has_no_python_and_partitioned_window(spark, data_root):
     plan = global_panel_of(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_chosen_series_read_only_chosen_rows(spark, data_root):
+    plan = exploration.top_country_series(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    # Both wide inputs are filtered to the four chosen countries at the scan.
+    assert plan.count("FileScan parquet") == 2 and "LeftSemi" not in plan
+    formatted = exploration.top_country_series(spark, f"{data_root}/sf0.01")._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert formatted.count("PushedFilters: [In(country_region") == 2
