@@ -154,3 +154,14 @@ def test_rank_within_groups_matches_sorting(spark):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         expected.update({r[2]: i + 1 for i, r in enumerate(members)})
     assert got == expected
+
+
+def test_keep_chosen_matches_a_semi_join_with_null_keys(spark):
+    from panelwatch.operators.ranking import keep_chosen
+
+    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 4), ("a", 5)], "k string, v int")
+    chosen = spark.createDataFrame([("a",), (None,), ("c",)], "k string")
+    got = sorted(r.v for r in keep_chosen(df, chosen, "k").collect())
+    expected = sorted(r.v for r in df.join(chosen, "k", "left_semi").collect())
+    assert got == expected == [1, 4, 5]
+    assert keep_chosen(df, chosen.where("false"), "k").count() == 0
