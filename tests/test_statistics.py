@@ -165,3 +165,35 @@ def test_keep_chosen_matches_a_semi_join_with_null_keys(spark):
     expected = sorted(r.v for r in df.join(chosen, "k", "left_semi").collect())
     assert got == expected == [1, 4, 5]
     assert keep_chosen(df, chosen.where("false"), "k").count() == 0
+
+
+def test_entity_features_equal_latest_rows_joined_with_history(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from panelwatch.operators.features import FEATURES, daily_features, entity_features
+
+    day = [dt.date(2021, 1, d) for d in (1, 2, 3)]
+    rows = [
+        # A regular entity, one with a downward correction, one missing its last value,
+        # one that ends a day early, and one below the size threshold.
+        ("a", day[0], 100_000, 10, None), ("a", day[1], 150_000, 20, 50_000), ("a", day[2], 170_000, 25, 20_000),
+        ("b", day[0], 300_000, 10, None), ("b", day[1], 290_000, 30, -10_000), ("b", day[2], 400_000, 35, 110_000),
+        ("c", day[0], 200_000, 1, None), ("c", day[1], 210_000, 2, 10_000), ("c", day[2], None, 3, None),
+        ("d", day[0], 500_000, 5, None), ("d", day[1], 600_000, 6, 100_000),
+        ("e", day[0], 10, 0, None), ("e", day[1], 20, 0, 10), ("e", day[2], 30, 1, 10),
+    ]
+    panel = spark.createDataFrame(rows, "country string, date date, confirmed bigint, deaths bigint, daily_cases bigint")
+    last = panel.agg(F.max("date")).first()[0]
+    latest = panel.where(F.col("date") == last).select("country", "confirmed", "deaths")
+    expected = (
+        latest.join(daily_features(panel), "country")
+        .where("confirmed IS NOT NULL AND deaths IS NOT NULL AND confirmed >= 100000")
+        .withColumn("death_case_ratio", F.col("deaths") / F.col("confirmed"))
+        .withColumn("death_case_percent", F.col("death_case_ratio") * 100.0)
+        .select("country", *FEATURES)
+    )
+    got = entity_features(panel)
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert sorted(r.country for r in got.collect()) == ["a", "b"]
