@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwatch.session import shared_dir
 from panelwatch.sources.layouts import GLOBAL_KEYS, REGIONAL_KEYS
 from panelwatch.sources.wide import WideTable, quote
 
@@ -117,10 +118,24 @@ def latest_bound(*tables: WideTable) -> dt.date:
     return min(bounds)
 
 
-def latest_rows(panel: DataFrame) -> DataFrame:
-    """Rows on the panel's last date; an entity that stopped earlier has none."""
-    last = panel.agg(F.max("date")).scalar()
-    return panel.where(F.col("date") == last)
+def latest_rows(panel: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Rows on the panel's last date; an entity that stopped earlier has none.
+
+    ``keys`` name the entity (by default ``state, country`` when the panel
+    has states, else ``country``). Each entity's last row is taken by
+    ``max_by`` over the date in one aggregate on the entity, which adds no
+    shuffle since the panel is partitioned by it. That frame, one row per
+    entity, is checkpointed to the shared folder, and the panel's last date
+    (the largest of the entities' last dates) is read from it, so the panel
+    is built once rather than a second time for the date.
+    """
+    keys = list(keys or (["state", "country"] if "state" in panel.columns else ["country"]))
+    rest = [c for c in panel.columns if c not in keys]
+    per = panel.groupBy(*keys).agg(F.max_by(F.struct(*rest), "date").alias("_row"))
+    shared_dir(panel.sparkSession)
+    per = per.checkpoint(eager=True)
+    last = per.agg(F.max("_row.date")).scalar()
+    return per.where(F.col("_row.date") == last).select(*keys, "_row.*").select(*panel.columns)
 
 
 def global_panel(confirmed: WideTable, deaths: WideTable, since: dt.date | None = None) -> DataFrame:

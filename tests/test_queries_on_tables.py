@@ -131,11 +131,20 @@ def test_jobs_write_tables(spark, data_root, workdir):
 def test_latest_queries_read_two_date_columns(spark, data_root):
     import re
 
-    plan = exploration.latest_ratios(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
-    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    assert schemas
+    from panelwatch.operators.panel import global_panel, latest_bound
+    from panelwatch.plans.inputs import global_inputs
+
+    data_dir = f"{data_root}/sf0.01"
+    # The panel the last-date rows are taken from reads two date columns per table.
+    c, d = global_inputs(spark, data_dir)
+    pruned = global_panel(c, d, since=latest_bound(c, d))._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", pruned)
+    assert len(schemas) == 2
     for schema in schemas:
         assert len(re.findall(r"\bd\d{8}:bigint", schema)) == 2
+    # The query itself then reads only the checkpointed last rows, no wide table.
+    plan = exploration.latest_ratios(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "global_confirmed" not in plan and "global_deaths" not in plan
 
 
 def test_panel_plan_has_no_python_and_partitioned_window(spark, data_root):
