@@ -100,20 +100,24 @@ def _fit(bag: np.ndarray, sentence: np.ndarray, word: np.ndarray, toxic: np.ndar
     return theta
 
 
-def fit_sentence_model(labelled: DataFrame, per_class: int = TRAINING_DOCUMENTS, vocabulary: int = VOCABULARY) -> SentenceModel:
-    """Fit the model on documents with a ``text`` and a label ``toxic`` (0 or 1); other rows teach nothing.
+def fit_sentence_model(
+    docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCUMENTS, vocabulary: int = VOCABULARY
+) -> SentenceModel:
+    """Fit the model on the documents whose label ``toxic`` is 0 or 1; other labels teach nothing.
 
     About ``per_class`` documents of each class are used, chosen by a hash of
-    ``doc_id`` and weighted so that the classes keep their shares. With one
-    class only, every sentence gets that class's side of even odds.
+    ``doc_id`` and weighted so that the classes keep their shares. Only their
+    ids are sent to the tasks that read the texts. With one class only, every
+    sentence gets that class's side of even odds.
     """
-    usable = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int"))
+    usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return SentenceModel(5.0 if 1 in sizes else -30.0, {})
     shares = {label: min(1.0, per_class / size) for label, size in sizes.items()}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    sample = usable.where(draw < F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]))
+    chosen = usable.where(draw < F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]))
+    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     drawn = {label: max(1.0, sizes[label] * shares[label]) for label in (0, 1)}
     counts = sample.select("text", "toxic").mapInArrow(_word_counts, "word string, clean long, toxic long")
@@ -125,15 +129,15 @@ def fit_sentence_model(labelled: DataFrame, per_class: int = TRAINING_DOCUMENTS,
 
     def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = []
-            for text in batch["text"].to_pylist():
-                parts = [[number[f] for f in features(s) if f in number] for s in SENTENCE_END.split(text) if s]
-                bags.append(parts)
-            yield pa.RecordBatch.from_arrays(
-                [batch["toxic"], pa.array(bags, pa.list_(pa.list_(pa.int32())))], ["toxic", "sentences"]
-            )
-
-    bags = sample.orderBy("doc_id").select("text", "toxic").mapInArrow(sentences, "toxic int, sentences array<array<int>>").collect()
+            bags = [
+                [[number[f] for f in features(s) if f in number] for s in SENTENCE_END.split(text) if s]
+                for text in batch["text"].to_pylist()
+            ]
+            columns = [batch["doc_id"], batch["toxic"], pa.array(bags, pa.list_(pa.list_(pa.int32())))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "sentences"])
+
+    bags = sample.select("doc_id", "text", "toxic").mapInArrow(sentences, "doc_id long, toxic int, sentences array<array<int>>").collect()
+    bags.sort(key=lambda b: b["doc_id"])
     toxic = np.array([b["toxic"] == 1 for b in bags])
     per_bag = [len(b["sentences"]) for b in bags]
     parts = [s for b in bags for s in b["sentences"]]
@@ -178,6 +182,5 @@ def held_out() -> F.Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learning from the labels of four fifths of them."""
     docs = table(spark, data_dir, "documents")
-    labels = table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = fit_sentence_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_sentence_model(docs, table(spark, data_dir, "labels").where(~held_out()))
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted", "offending")
