@@ -10,12 +10,16 @@ task, every point picks its nearest centre in each run (lowest index on
 ties), and each partition emits only its per-(run, cluster) count, sums and
 squared distances, which Spark adds up by (run, cluster). Only those sums
 come back to the driver. The arithmetic inside a partition is vectorized
-NumPy over Arrow batches. An empty cluster keeps its centre. A run stops
-when no centre moves by more than ``tol`` (squared), or after ``maxIter``
-passes; a final pass measures every run's cost and sizes.
+NumPy over Arrow batches. An empty cluster keeps its centre. A run settles
+when no centre moves by more than ``tol`` (squared).
+
+A settled run can still be improved by moving a single point to another
+cluster, because that moves both means. One more pass finds the move that
+lowers each run's cost most; it is made, and the run settles again, until no
+move helps.
 
 The best run of each k has the lowest within-cluster sum of squares among
-runs whose k clusters are all non-empty; ties go to the lower start.
+settled runs whose k clusters are all non-empty; ties go to the lower start.
 """
 
 from __future__ import annotations
@@ -63,6 +67,10 @@ def _nearest_sql(centres: str) -> str:
     )
 
 
+#: A single-point move must lower the cost by more than this share of it.
+MIN_GAIN = 1e-9
+
+
 @dataclass
 class Run:
     k: int
@@ -137,8 +145,8 @@ def _initial_centres(points: DataFrame, runs: list[Run], dims: int) -> None:
                         _, d2 = _nearest(x, centres)
                         with np.errstate(divide="ignore"):
                             key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
-                    order = np.lexsort((ids, key))
-                    p = order[0]
+                    ties = np.flatnonzero(key == key.min())
+                    p = ties[ids[ties].argmin()]
                     if np.isfinite(key[p]):
                         cand = (float(key[p]), ids[p], x[p].tolist())
                         if i not in best or cand[:2] < best[i][:2]:
@@ -195,6 +203,72 @@ def count_distinct_points(df: DataFrame, features: list[str]) -> int:
     return df.select(*features).distinct().count()
 
 
+def _settle(points: DataFrame, runs: list[Run], dims: int, max_iter: int, tol: float) -> None:
+    """Lloyd's passes over the unsettled runs, until their centres rest or ``max_iter`` passes are made."""
+    for _ in range(max_iter):
+        live = [r for r in runs if not r.converged]
+        if not live:
+            return
+        sums = _assignment_sums(points, live, dims)
+        for i, run in enumerate(live):
+            # Cost and sizes of the assignment to the centres this pass started from.
+            run.sizes = [sums.get((i, j), (0, None, 0.0))[0] for j in range(run.k)]
+            run.cost = float(sum(sums.get((i, j), (0, None, 0.0))[2] or 0.0 for j in range(run.k)))
+            means = [[v / sums[i, j][0] for v in sums[i, j][1]] if (i, j) in sums else old for j, old in enumerate(run.centres)]
+            moved = max(sum((a - b) ** 2 for a, b in zip(c, old)) for c, old in zip(means, run.centres))
+            run.centres = means
+            run.iterations += 1
+            run.converged = moved <= tol
+
+
+def _best_moves(points: DataFrame, runs: list[Run], dims: int) -> dict[int, tuple[list[float], int, int]]:
+    """Per run, the point whose move to another cluster lowers the cost most, with both clusters; ties by id.
+
+    Taking a point out of a cluster of n saves n / (n - 1) times its squared
+    distance to the mean; adding it to one of m costs m / (m + 1) times.
+    """
+    state = [(np.array(r.centres), np.array(r.sizes, dtype=float), MIN_GAIN * max(r.cost, 1.0)) for r in runs]
+
+    def propose(batches):
+        best: dict[int, tuple] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x, ids = _matrix(pdf, dims), pdf["id"].astype(str).to_numpy()
+            rows = np.arange(len(x))
+            for r, (centres, sizes, least) in enumerate(state):
+                d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+                own = d2.argmin(axis=1)
+                saved = d2[rows, own] * np.where(sizes[own] > 1, sizes[own] / np.maximum(sizes[own] - 1, 1), 0.0)
+                added = d2 * sizes / (sizes + 1)
+                added[rows, own] = np.inf
+                to = added.argmin(axis=1)
+                gain = saved - added[rows, to]
+                ties = np.flatnonzero(gain == gain.max())
+                p = ties[ids[ties].argmin()]
+                found = (-float(gain[p]), ids[p], x[p].tolist(), int(own[p]), int(to[p]))
+                if gain[p] > least and (r not in best or found[:2] < best[r][:2]):
+                    best[r] = found
+        yield pd.DataFrame([(r, *b) for r, b in best.items()], columns=["run", "loss", "id", "x", "from", "to"])
+
+    moves = (
+        points.mapInPandas(propose, "run int, loss double, id string, x array<double>, from int, to int")
+        .groupBy("run")
+        .agg(F.min_by(F.struct("x", "from", "to"), F.struct("loss", "id")).alias("move"))
+        .collect()
+    )
+    return {m["run"]: tuple(m["move"]) for m in moves}
+
+
+def _move(run: Run, x: list[float], source: int, target: int) -> None:
+    """Move a point between two clusters of a settled run: their means follow, and the run has to settle again."""
+    for cluster, change in ((source, -1), (target, 1)):
+        n = run.sizes[cluster]
+        run.centres[cluster] = [(n * c + change * v) / (n + change) for c, v in zip(run.centres[cluster], x)]
+        run.sizes[cluster] = n + change
+    run.converged = False
+
+
 def fit_runs(
     df: DataFrame,
     features: list[str],
@@ -205,7 +279,11 @@ def fit_runs(
     max_iter: int = 100,
     tol: float = 1e-12,
 ) -> list[Run]:
-    """Fit every (k, start) run; returns them with final centres, cost and sizes."""
+    """Fit every (k, start) run; returns them with final centres, cost and sizes.
+
+    ``max_iter`` bounds the passes a run may take to settle, anew after each
+    single-point move; a run that needs more stays unconverged.
+    """
     points = _points(df, id_col, features, seed)
     if df.sparkSession.sparkContext.getCheckpointDir():
         # Reliable copy in the shared folder: lineage is cut for the passes.
@@ -219,45 +297,28 @@ def fit_runs(
             raise ValueError(f"{distinct} distinct points, fewer than k={max(ks)}")
         runs = [Run(k, s, []) for k in ks for s in range(1, starts + 1)]
         _initial_centres(points, runs, dims)
-        for iteration in range(1, max_iter + 1):
-            live = [r for r in runs if not r.converged]
-            if not live:
-                break
-            sums = _assignment_sums(points, live, dims)
-            for i, run in enumerate(live):
-                # Cost and sizes of the assignment to the centres this pass started from.
-                run.sizes = [sums.get((i, j), (0, None, 0.0))[0] for j in range(run.k)]
-                run.cost = float(sum(sums.get((i, j), (0, None, 0.0))[2] or 0.0 for j in range(run.k)))
-                moved = 0.0
-                new = []
-                for j, old in enumerate(run.centres):
-                    if (i, j) in sums and sums[(i, j)][0] > 0:
-                        n, s, _ = sums[(i, j)]
-                        c = [v / n for v in s]
-                    else:
-                        c = old
-                    moved = max(moved, sum((a - b) ** 2 for a, b in zip(c, old)))
-                    new.append(c)
-                run.centres = new
-                run.iterations = iteration
-                run.converged = moved <= tol
-        # A converged run's last pass already used its final centres (they
-        # did not move); only runs stopped by maxIter need one more pass.
-        unfinished = [r for r in runs if r.sizes is None or not r.converged]
-        final = _assignment_sums(points, unfinished, dims) if unfinished else {}
-        for i, run in enumerate(unfinished):
-            run.sizes = [final.get((i, j), (0, None, 0.0))[0] for j in range(run.k)]
-            run.cost = float(sum(final.get((i, j), (0, None, 0.0))[2] or 0.0 for j in range(run.k)))
+        open_runs = runs
+        while open_runs:
+            _settle(points, open_runs, dims, max_iter, tol)
+            open_runs = [r for r in open_runs if r.converged]
+            moves = _best_moves(points, open_runs, dims) if open_runs else {}
+            for i, move in moves.items():
+                _move(open_runs[i], *move)
+            open_runs = [open_runs[i] for i in moves]
         return runs
     finally:
         points.unpersist()
 
 
 def best_runs(runs: list[Run]) -> dict[int, Run]:
-    """Per k, the lowest-cost run with no empty cluster (lowest start on ties)."""
+    """Per k, the settled run of lowest cost with no empty cluster (lowest start on ties)."""
     best: dict[int, Run] = {}
-    for run in sorted(runs, key=lambda r: (r.k, not all(r.sizes), round(r.cost, 9), r.start)):
-        best.setdefault(run.k, run)
+    for run in sorted(runs, key=lambda r: (r.k, round(r.cost, 9), r.start)):
+        if run.converged and all(run.sizes):
+            best.setdefault(run.k, run)
+    missing = sorted({r.k for r in runs} - set(best))
+    if missing:
+        raise ValueError(f"no start for k={missing} settled with all clusters filled; raise maxIter or starts")
     return best
 
 
@@ -322,7 +383,7 @@ class MultiStartKMeans(Estimator, _KMeansParams, DefaultParamsReadable, DefaultP
             self.getOrDefault(self.maxIter),
             self.getOrDefault(self.tol),
         )
-        best = best_runs(runs)[k]
+        best = best_runs([r for r in runs if r.k == k])[k]
         model = MultiStartKMeansModel(
             featuresCols=features,
             predictionCol=self.getOrDefault(self.predictionCol),
@@ -377,10 +438,11 @@ class MultiStartKMeansModel(Model, _KMeansParams, DefaultParamsReadable, Default
         return [tuple(r) for r in json.loads(self.getOrDefault(self.runCosts))]
 
     def elbow(self) -> list[tuple[int, float]]:
-        """Per k fitted: the best cost among runs without an empty cluster (lowest start on ties)."""
+        """Per k fitted: the lowest cost of a settled run without an empty cluster."""
         best: dict[int, float] = {}
-        for k, _, cost, _, _, smallest in sorted(self.runCostTable(), key=lambda r: (r[0], r[5] == 0, round(r[2], 9), r[1])):
-            best.setdefault(k, cost)
+        for k, _, cost, _, converged, smallest in self.runCostTable():
+            if converged and smallest > 0:
+                best[k] = min(cost, best.get(k, cost))
         return sorted(best.items())
 
     def _point(self) -> Column:

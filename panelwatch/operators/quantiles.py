@@ -3,39 +3,56 @@
 Quantiles interpolate linearly at position (n - 1) * p of the sorted values
 (the usual "type 7" definition). Spark's exact ``percentile`` aggregate keeps
 every distinct value of a group in one task, which does not survive a group of
-a billion values. :func:`exact_quantiles` instead works in two passes:
-
-1. An approximate quantile sketch (``percentile_approx``, whose rank error is
-   bounded by n / accuracy) gives a narrow value bracket around each target
-   rank. Groups of at most ``small_group`` values take their whole range.
-2. A second pass counts the values below the bracket and collects only the
-   values inside it, whose sorted positions then give the exact answer.
-
-The bracket holds about 2 * margin * n values (0.1% of the group by
-default), so memory per group stays bounded by a small fraction of the data.
-A bracket that misses its rank fails the query instead of returning a wrong
-value.
+a billion values. :func:`exact_quantiles` instead
+
+1. counts the rows of each (group, value), so ties collapse before the shuffle;
+2. sorts the counts by range partitioning, so a large group spreads over tasks;
+3. adds up the counts within each partition, and then over the partitions, which
+   gives every value its ranks, and keeps the values at the two ranks next to
+   each position.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwatch.session import shared_dir
+
 DEFAULT_ACCURACY = 10_000
-DEFAULT_MARGIN = 5e-4
-SMALL_GROUP = 10_000
 
 
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
 
-    A broadcast equi-join on a constant key: the broadcast side is one row,
-    and the aggregate is computed once however many columns are used.
+    The single row is broadcast, and computed once however many columns are used.
     """
-    return df.withColumn("_one", F.lit(0)).join(F.broadcast(one_row.withColumn("_one", F.lit(0))), "_one").drop("_one")
+    return df.crossJoin(F.broadcast(one_row))
+
+
+def _ranked_values(values: DataFrame, by: list[str]) -> DataFrame:
+    """Each distinct ``_x`` of a group with its first and last rank (from 0) and the group's size ``_n``."""
+    shared_dir(values.sparkSession)
+    counts = values.groupBy(*by, "_x").agg(F.count("*").alias("_c"))
+    ordered = counts.repartitionByRange(*by, "_x").withColumn("_part", F.spark_partition_id())
+    # Stored, so that the values stay in their partitions if a task is repeated.
+    ordered = ordered.checkpoint(eager=True)
+    upto = Window.partitionBy("_part", *by).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per partition and group present: few, whatever the number of rows.
+    parts = ordered.groupBy("_part", *by).agg(F.sum("_c").alias("_rows"))
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        F.struct("_part", *by).alias("_key"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_rows").over(group).alias("_n"),
+    )
+    summed = ordered.withColumn("_upto", F.sum("_c").over(upto)).withColumn("_key", F.struct("_part", *by))
+    last = F.col("_before") + F.col("_upto") - 1
+    return summed.join(parts, "_key").select(*by, "_x", "_n", (last - F.col("_c") + 1).alias("_first"), last.alias("_last"))
 
 
 def exact_quantiles(
@@ -44,9 +61,6 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
-    margin: float = DEFAULT_MARGIN,
-    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """One row per group: ``n`` (non-null values) and one column per probability.
 
@@ -57,50 +71,19 @@ def exact_quantiles(
     names = list(names or [f"q{i}" for i in range(len(probs))])
     by = list(by)
     values = df.select(*by, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    sketch = F.percentile_approx("_x", F.array(*[F.lit(v) for v in lows + highs]), accuracy)
-    stats = values.groupBy(*by).agg(
-        F.count("_x").alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max"), sketch.alias("_sk")
-    )
-    small = F.col("_n") <= small_group
-    bounds = []
-    for i in range(len(probs)):
-        bounds.append(F.when(small, F.col("_min")).otherwise(F.col("_sk")[i]).alias(f"_lo{i}"))
-        bounds.append(F.when(small, F.col("_max")).otherwise(F.col("_sk")[len(probs) + i]).alias(f"_hi{i}"))
-    stats = stats.select(*by, "_n", *bounds)
-    # One stats row per group. A single group is attached by broadcast; with
-    # grouping keys the join strategy is left to Spark's size checks, since
-    # the number of groups is the caller's.
-    joined = values.join(stats, by, "inner") if by else attach(values, stats)
-    aggs = [F.first("_n").alias("_n")]
-    for i in range(len(probs)):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        aggs.append(F.count_if(F.col("_x") < lo).alias(f"_below{i}"))
-        inside = F.when((F.col("_x") >= lo) & (F.col("_x") <= hi), F.col("_x"))
-        aggs.append(F.sort_array(F.collect_list(inside)).alias(f"_in{i}"))
-    # Without keys this is a global aggregate: exactly one row, also when empty.
-    brackets = joined.groupBy(*by).agg(*aggs)
-    n = F.coalesce(F.col("_n"), F.lit(0).cast("bigint"))
-    out = [n.alias("n")]
+    picked = []
+    for i, p in enumerate(probs):
+        position = (F.col("_n") - 1) * F.lit(float(p))
+        for side, rank in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            picked.append(F.max(F.when(rank.between(F.col("_first"), F.col("_last")), F.col("_x"))).alias(f"_{side}{i}"))
+    found = _ranked_values(values, by).groupBy(*by).agg(F.coalesce(F.max("_n"), F.lit(0).cast("bigint")).alias("n"), *picked)
+    out = []
     for i, (p, name) in enumerate(zip(probs, names)):
-        out.append(_interpolate(n, p, F.col(f"_below{i}"), F.col(f"_in{i}")).alias(name))
-    return brackets.select(*by, *out)
-
-
-def _interpolate(n: Column, p: float, below: Column, inside: Column) -> Column:
-    position = (n - 1) * F.lit(p)
-    k0 = F.floor(position)
-    k1 = F.ceil(position)
-    i0 = (k0 - below + 1).cast("int")
-    i1 = (k1 - below + 1).cast("int")
-    ok = (i0 >= 1) & (i1 <= F.size(inside))
-    v0 = F.element_at(inside, F.greatest(i0, F.lit(1)))
-    v1 = F.element_at(inside, F.greatest(F.least(i1, F.size(inside)), F.lit(1)))
-    h = position - k0
-    value = F.when(k0 == k1, v0).otherwise((F.lit(1.0) - h) * v0 + h * v1)
-    checked = F.when(ok, value).otherwise(F.raise_error(F.lit("quantile bracket missed its rank")))
-    return F.when(n > 0, checked)
+        position = (F.col("n") - 1) * F.lit(float(p))
+        share = position - F.floor(position)
+        low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        out.append(F.when(low == high, low).otherwise((F.lit(1.0) - share) * low + share * high).alias(name))
+    return found.select(*by, "n", *out)
 
 
 def iqr_fence(
@@ -110,10 +93,9 @@ def iqr_fence(
     multiplier: float = 1.5,
     lower: float = 0.25,
     upper: float = 0.75,
-    **kwargs,
 ) -> DataFrame:
     """Per group: n, q1, q3, iqr and the upper fence q3 + multiplier * iqr."""
-    q = exact_quantiles(df, value, [lower, upper], by, names=["q1", "q3"], **kwargs)
+    q = exact_quantiles(df, value, [lower, upper], by, names=["q1", "q3"])
     return q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumn(
         "upper_limit", F.col("q3") + F.lit(multiplier) * F.col("iqr")
     )
@@ -125,31 +107,30 @@ def flag_above_fence(
     by: Sequence[str] = (),
     flag: str = "is_anomaly",
     limit: str = "upper_limit",
-    **kwargs,
 ) -> DataFrame:
     """Attach the group's upper fence and flag values strictly above it."""
-    fence = iqr_fence(df, value, by, **kwargs).select(*by, F.col("upper_limit").alias(limit))
+    fence = iqr_fence(df, value, by).select(*by, F.col("upper_limit").alias(limit))
     joined = df.join(fence, list(by), "left") if by else attach(df, fence)
     return joined.withColumn(flag, F.col(value) > F.col(limit))
 
 
-def approx_fence(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    multiplier: float = 1.5,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """Sketch-based quartiles and fence in one pass: the rank error is at most n / accuracy.
+def approx_fence(df: DataFrame, value: str, multiplier: float = 1.5, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Quartiles and fence from a quantile sketch, whose rank error is at most n / accuracy.
 
-    The quartiles are values of the data (no interpolation).
+    ``df`` is read twice and should be stored: once for its number of values,
+    once for the sketch. The sketch is asked for the two ranks next to each
+    quartile's position, between which the quartile is interpolated.
     """
-    q = df.groupBy(*by).agg(
-        F.percentile_approx(F.col(value).cast("double"), F.array(F.lit(0.25), F.lit(0.75)), accuracy).alias("_q")
+    present = df.select(F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    n = present.count()
+    positions = [(n - 1) * p for p in (0.25, 0.75)] if n else [0.0, 0.0]
+    ranks = [r for position in positions for r in (math.floor(position), math.ceil(position))]
+    shares = [F.lit((r + 0.5) / max(n, 1)) for r in ranks]
+    sketch = present.agg(F.percentile_approx("_x", F.array(*shares), accuracy).alias("_q"))
+    q1, q3 = (
+        F.col("_q")[2 * i] + F.lit(position - math.floor(position)) * (F.col("_q")[2 * i + 1] - F.col("_q")[2 * i])
+        for i, position in enumerate(positions)
     )
-    return q.select(
-        *by,
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("q3"),
-        (F.col("_q")[1] + F.lit(multiplier) * (F.col("_q")[1] - F.col("_q")[0])).alias("upper_limit"),
+    return sketch.select(q1.alias("q1"), q3.alias("q3")).withColumn(
+        "upper_limit", F.col("q3") + F.lit(multiplier) * (F.col("q3") - F.col("q1"))
     )

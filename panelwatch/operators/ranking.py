@@ -76,15 +76,13 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence, rank: str = "
     return ranked.drop("_part", "_mid", "_first", "_before")
 
 
-def keep_chosen(df: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is one of the keys of ``chosen``, a top-k frame of at most k rows.
-
-    The few keys are fetched first and applied as a literal ``IN`` filter
-    instead of a semi join. Catalyst pushes a filter on an entity key through
-    the panel's window, aggregate, union and unpivot down to the Parquet
-    scan, so the rows of the chosen entities are the only ones read, exploded
-    and shuffled a second time; a semi join would rebuild the whole panel.
-    Null keys match nothing, as in a join.
+def rows_of_top_groups(df: DataFrame, key: str, value: str, k: int) -> DataFrame:
+    """All rows of the k groups with the highest maximum ``value``, from one read of ``df``.
+
+    Each group is packed into its peak and an array of its rows, which the
+    calendar bounds (one row per entity and day); the k best are unpacked. A
+    null key is no group.
     """
-    keys = [r[0] for r in chosen.select(key).collect() if r[0] is not None]
-    return df.where(F.col(key).isin(keys))
+    packed = df.groupBy(key).agg(F.max(value).alias("_peak"), F.collect_list(F.struct(*df.columns)).alias("_rows"))
+    best = packed.orderBy(F.col("_peak").desc_nulls_last(), F.col(key).asc_nulls_last()).limit(k)
+    return best.where(F.col(key).isNotNull()).select(F.explode("_rows").alias("_row")).select("_row.*")

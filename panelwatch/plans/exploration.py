@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.functions.measures import MIN_CONFIRMED, MIN_POPULATION, per_capita, percent, ratio
 from panelwatch.operators.quantiles import approx_fence, attach, flag_above_fence, iqr_fence
-from panelwatch.operators.ranking import keep_chosen, peak_per_group, top_groups_by_peak, top_k
+from panelwatch.operators.ranking import peak_per_group, rows_of_top_groups, top_groups_by_peak, top_k
 from panelwatch.plans.inputs import (
     GLOBAL_PANEL_SQL,
     REGIONAL_PANEL_SQL,
@@ -79,9 +79,7 @@ def top_peak_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_country_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole daily history of the four countries with the highest single-day increase."""
-    panel = global_panel_of(spark, data_dir)
-    chosen = top_groups_by_peak(panel, "country", "daily_cases", TOP_ENTITIES, "_peak")
-    return keep_chosen(panel, chosen, "country")
+    return rows_of_top_groups(global_panel_of(spark, data_dir), "country", "daily_cases", TOP_ENTITIES)
 
 
 def country_peak_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,16 +246,13 @@ def top_peak_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_state_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole daily history, with rates, of the four states with the highest per-capita spike."""
     rates = daily_rates(regional_panel_of(spark, data_dir))
-    chosen = top_groups_by_peak(rates, "state", "daily_cases_per_100k", TOP_ENTITIES, "_peak")
-    return keep_chosen(rates, chosen, "state")
+    return rows_of_top_groups(rates, "state", "daily_cases_per_100k", TOP_ENTITIES)
 
 
 def state_spikes(rates: DataFrame, k: int = TOP_ENTITIES) -> DataFrame:
     """For each of the k state names with the highest peak rate, the day it peaked."""
-    chosen = top_groups_by_peak(rates, "state", "daily_cases_per_100k", k, "_peak")
-    series = keep_chosen(rates, chosen, "state")
-    peaks = peak_per_group(series, ["state"], "daily_cases_per_100k", ["daily_cases"], then=["country"])
-    return peaks.select("state", "date", "daily_cases", "daily_cases_per_100k")
+    peaks = peak_per_group(rates, ["state"], "daily_cases_per_100k", ["daily_cases"], then=["country"])
+    return top_k(peaks, "daily_cases_per_100k", k, ties=["state"]).select("state", "date", "daily_cases", "daily_cases_per_100k")
 
 
 def state_spike_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ under ``out_dir``, replacing an earlier run, and returns its headline table
 read back from storage. Intermediate results that later steps reuse are
 written first and read back, which cuts the lineage: a lost executor then
 costs a re-read, not a rebuild from the wide inputs. ``out_dir`` defaults to
-a folder under the session's ``spark.checkpoint.dir``.
+the folder ``panelwatch`` in ``spark.checkpoint.dir``, the same for every session.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.operators.panel import global_panel, regional_panel
-from panelwatch.operators.ranking import keep_chosen, top_k
+from panelwatch.operators.ranking import rows_of_top_groups, top_k
 from panelwatch.plans import exploration, modeling
 from panelwatch.plans.inputs import global_inputs, regional_inputs
-from panelwatch.session import shared_dir
+from panelwatch.session import output_dir
 
 
 def _out(spark: SparkSession, out_dir: str | None) -> str:
-    return (out_dir or f"{shared_dir(spark)}/panelwatch").rstrip("/")
+    return (out_dir or output_dir(spark)).rstrip("/")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -76,36 +76,34 @@ def state_spike_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = _out(spark, out_dir)
     c, d = regional_inputs(spark, data_dir)
     rates = write_table(exploration.daily_rates(regional_panel(c, d)), f"{out}/state_daily_rates")
-    chosen = exploration.top_groups_by_peak(rates, "state", "daily_cases_per_100k", exploration.TOP_ENTITIES, "_peak")
-    series = write_table(keep_chosen(rates, chosen, "state"), f"{out}/top_state_series")
-    return exploration.state_spikes(series)
+    top = rows_of_top_groups(rates, "state", "daily_cases_per_100k", exploration.TOP_ENTITIES)
+    return exploration.state_spikes(write_table(top, f"{out}/top_state_series"))
 
 
 def cluster_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the k = 4 clustering and label every eligible country with its cluster.
 
     Saves the fitted pipeline (ln(x + 1), z-scoring and k-means) under
-    ``cluster_model``, so that new rows of raw features can be labelled with
+    ``assignment_model``, so that new rows of raw features can be labelled with
     ``PipelineModel.load(...).transform(...)`` without refitting; returns the
     countries' raw features and cluster labels.
     """
     clustering = modeling.Clustering(spark, data_dir)
-    clustering.model.write().overwrite().save(f"{_out(spark, out_dir)}/cluster_model")
+    clustering.model.write().overwrite().save(f"{_out(spark, out_dir)}/assignment_model")
     return clustering.assignments()
 
 
 def cluster_outlier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cluster eligible countries with k = 4 and flag Cluster_1 members far from its centre.
 
-    Stores ``elbow`` (best cost for each feasible k from 2 to 8: k cannot
-    exceed the number of distinct points), the fitted pipeline under
-    ``cluster_model``, and ``cluster_profiles``, ``cluster_centres`` and
+    Stores ``elbow`` (best cost for each k from 2 to 8, null where there are
+    fewer distinct points than k), the fitted pipeline under ``outlier_model``, and ``cluster_profiles``, ``cluster_centres`` and
     ``centre_distances``; returns Cluster_1's members with their flags.
     """
     out = _out(spark, out_dir)
     clustering = modeling.Clustering(spark, data_dir, sweep=modeling.SWEEP)
     write_table(clustering.elbow(spark), f"{out}/elbow")
-    clustering.model.write().overwrite().save(f"{out}/cluster_model")
+    clustering.model.write().overwrite().save(f"{out}/outlier_model")
     write_table(clustering.profiles(), f"{out}/cluster_profiles")
     write_table(clustering.centres(), f"{out}/cluster_centres")
     write_table(clustering.distances().select("country", "cluster", "distance_from_centre"), f"{out}/centre_distances")

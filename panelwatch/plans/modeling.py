@@ -16,7 +16,6 @@ from panelwatch.operators.kmeans import MultiStartKMeans, best_runs, fit_runs
 from panelwatch.operators.preprocessing import LogOffset, ZScore
 from panelwatch.operators.quantiles import exact_quantiles, flag_above_fence, iqr_fence
 from panelwatch.operators.ranking import rank_within_groups
-from panelwatch.plans.exploration import ratio_flags
 from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, global_panel_of, materialize, regional_panel_of
 
 K = 4
@@ -122,6 +121,7 @@ class Clustering:
         if features is None:
             features = country_features(spark, data_dir)
         self.features = materialize(features)
+        self.sweep = sweep
         if sweep:
             # Only k values that the distinct points can fill; log and z-score keep rows distinct.
             distinct = self.features.select(*FEATURES).distinct().count()
@@ -131,7 +131,9 @@ class Clustering:
         self.labelled = materialize(labelled.select(key, *FEATURES, *[Z[f] for f in FEATURES], "cluster"))
 
     def elbow(self, spark: SparkSession) -> DataFrame:
-        rows = [(k, float(c)) for k, c in self.model.stages[-1].elbow()]
+        """Best cost of each k asked for; null where the distinct points cannot fill k clusters."""
+        costs = dict(self.model.stages[-1].elbow())
+        rows = [(k, costs.get(k)) for k in self.sweep]
         return spark.createDataFrame(rows, "clusters int, total_withinss double")
 
     def assignments(self) -> DataFrame:
@@ -166,6 +168,21 @@ class Clustering:
             F.desc("potential_anomaly"), F.desc("distance_from_centre"), self.key
         )
 
+    def member_flags(self) -> DataFrame:
+        """Every member against the distance fence of its own cluster, with the cluster's median percentage."""
+        members = self.distances()
+        fences = iqr_fence(members, "distance_from_centre", by=["cluster"]).select("cluster", "upper_limit")
+        medians = exact_quantiles(members, "death_case_percent", [0.5], by=["cluster"], names=["cluster_median_percent"])
+        return members.join(fences, "cluster").join(medians, "cluster").select(
+            self.key,
+            "cluster",
+            "death_case_percent",
+            "cluster_median_percent",
+            "distance_from_centre",
+            "upper_limit",
+            (F.col("distance_from_centre") > F.col("upper_limit")).alias("potential_anomaly"),
+        )
+
     def profiles(self) -> DataFrame:
         a = self.assignments()
         sizes = a.groupBy("cluster").agg(F.count(F.lit(1)).alias("number_of_countries"))
@@ -208,11 +225,6 @@ def state_cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.select("place.state", "place.country", *RAW_WITHOUT_RATIO, "distance_from_centre", "potential_anomaly")
 
 
-def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every eligible country's raw features and its cluster label of the k = 4 fit."""
-    return Clustering(spark, data_dir).assignments()
-
-
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and median raw features of each cluster."""
     return Clustering(spark, data_dir).profiles()
@@ -258,10 +270,21 @@ def cluster_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_distance_flags(spark, data_dir).where("potential_anomaly")
 
 
+def member_distance_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every eligible country with its distance from its cluster's centre and whether the cluster's fence flags it."""
+    return Clustering(spark, data_dir).member_flags()
+
+
 def dual_method_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per eligible country: flagged by the ratio fence, by the Cluster_1 distance fence, or both."""
-    ratios = ratio_flags(spark, data_dir).select("country", "death_case_percent", F.col("is_anomaly").alias("ratio_anomaly"))
-    distance = cluster_distance_flags(spark, data_dir).select("country", F.col("potential_anomaly").alias("_d"))
+    """Per eligible country: flagged by the ratio fence, by the Cluster_1 distance fence, or both.
+
+    The clustering's features hold the percentages of the same countries, so
+    the inputs are read once.
+    """
+    clustering = Clustering(spark, data_dir)
+    flagged = flag_above_fence(clustering.features, "death_case_percent")
+    ratios = flagged.select("country", "death_case_percent", F.col("is_anomaly").alias("ratio_anomaly"))
+    distance = clustering.target_flags().select("country", F.col("potential_anomaly").alias("_d"))
     joined = ratios.join(distance, "country", "left")
     return joined.select(
         "country", "death_case_percent", "ratio_anomaly", F.coalesce(F.col("_d"), F.lit(False)).alias("distance_anomaly")

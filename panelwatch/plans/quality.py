@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.operators.quantiles import exact_quantiles
+from panelwatch.plans import ingest
 from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, REGIONAL_PANEL_SQL, global_panel_of, materialize, regional_panel_of
 
-SUMMARY_COLUMNS = ("confirmed", "deaths", "daily_cases", "daily_deaths", "date")
-
 
 def validation_row(panel: DataFrame, dataset: str, unit: str) -> DataFrame:
     """One quality row: distinct units (null counted once), date span, missing measures, negatives."""
@@ -32,45 +33,54 @@ def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.unionByName(r)
 
 
-def column_summary(panel: DataFrame, columns=SUMMARY_COLUMNS, text_columns=("country",)) -> DataFrame:
-    """Per numeric or date column: min, quartiles, mean, max and null count; dates as day numbers.
+STATISTICS = ("min_value", "q1", "median", "mean", "q3", "max_value")
+
 
-    The columns are stacked into (column_name, value) rows so that one
-    aggregate and one quantile pass serve all of them.
-    """
-    def as_number(c: str):
-        return F.unix_date(F.col(c)).cast("double") if c == "date" else F.col(c).cast("double")
+def column_cells(df: DataFrame) -> DataFrame:
+    """One row per cell: ``column_name``, its value ``v`` as a number (dates as day numbers, texts null) and ``missing``."""
 
-    stacked = panel.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), as_number(c).alias("v")) for c in columns])).alias("_c")
-    ).select("_c.column_name", "_c.v")
-    simple = stacked.groupBy("column_name").agg(
+    def as_number(name: str, kind: str) -> Column:
+        if kind == "string":
+            return F.lit(None).cast("double")
+        return (F.unix_date(name) if kind == "date" else F.col(name)).cast("double")
+
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), as_number(name, kind).alias("v"), F.col(name).isNull().alias("missing"))
+        for name, kind in df.dtypes
+    ]
+    return df.select(F.explode(F.array(*cells)).alias("_cell")).select("_cell.*")
+
+
+def column_summary(cells: DataFrame, *keys: str) -> DataFrame:
+    """Per column (and further ``keys``): number of rows, minimum, quartiles, mean, maximum and null count."""
+    by = [*keys, "column_name"]
+    simple = cells.groupBy(*by).agg(
+        F.count("*").alias("rows"),
         F.min("v").alias("min_value"),
         F.avg("v").alias("mean"),
         F.max("v").alias("max_value"),
-        F.count_if(F.col("v").isNull()).alias("nulls"),
+        F.count_if("missing").alias("nulls"),
     )
-    quartiles = exact_quantiles(stacked, "v", [0.25, 0.5, 0.75], by=["column_name"], names=["q1", "median", "q3"])
-    numeric = simple.join(quartiles.drop("n"), "column_name", "left").select(
-        "column_name", "min_value", "q1", "median", "mean", "q3", "max_value", "nulls"
-    )
-    texts = [
-        panel.agg(
-            F.lit(c).alias("column_name"),
-            *[F.lit(None).cast("double").alias(n) for n in ("min_value", "q1", "median", "mean", "q3", "max_value")],
-            F.count_if(F.col(c).isNull()).alias("nulls"),
-        )
-        for c in text_columns
-    ]
-    out = numeric
-    for t in texts:
-        out = out.unionByName(t)
-    return out
+    quartiles = exact_quantiles(cells, "v", [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"])
+    return simple.join(quartiles.drop("n"), by, "left").select(*by, "rows", *STATISTICS, "nulls")
 
 
 def panel_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of each column of the global panel (built once, then read by each pass)."""
-    return column_summary(materialize(global_panel_of(spark, data_dir)))
+    panel = materialize(global_panel_of(spark, data_dir))
+    return column_summary(column_cells(panel)).drop("rows")
+
+
+def series_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of each column of the four rolled-up series, to spot gaps and implausible values before they are aligned."""
+    series = {
+        "Global confirmed cases": ingest.country_confirmed_series,
+        "Global deaths": ingest.country_deaths_series,
+        "US confirmed cases": ingest.state_confirmed_series,
+        "US deaths": ingest.state_deaths_series,
+    }
+    cells = [column_cells(materialize(f(spark, data_dir))).withColumn("dataset", F.lit(name)) for name, f in series.items()]
+    return column_summary(reduce(DataFrame.unionByName, cells), "dataset")
 
 
 # Reference SQL (DuckDB) for the validation rows.

@@ -30,6 +30,15 @@ def builder(master: str | None = None, app_name: str = "panelwatch", **conf: str
     return b
 
 
+def output_dir(spark: SparkSession) -> str:
+    """Where jobs store results by default: ``panelwatch`` in the shared checkpoint folder.
+
+    Each session keeps its checkpoints in a folder of its own below the shared
+    one. Results lie beside those, so a later session finds and replaces them.
+    """
+    return f"{shared_dir(spark).rpartition('/')[0]}/panelwatch"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -156,15 +157,27 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{'parquet' if fmt == 'parquet' else 'csv'}"
 
 
+def stored_format(spark: SparkSession, base: str, name: str) -> str:
+    """``parquet`` if the table is stored as such, else ``csv``."""
+    try:
+        spark.read.parquet(table_path(base, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return "csv"
+    return "parquet"
+
+
 def load_tables(
     spark: SparkSession,
     base: str,
     names: tuple[str, ...] = tuple(LAYOUTS),
-    fmt: str = "parquet",
+    fmt: str | None = None,
     validate: bool = True,
 ) -> dict[str, WideTable]:
-    """Read a set of named wide tables stored under one base location."""
-    return {
-        name: read_wide(spark, table_path(base, name, fmt), LAYOUTS[name], fmt, validate)
-        for name in names
-    }
+    """Read a set of named wide tables stored under one base location, as Parquet or else as CSV."""
+    tables = {}
+    for name in names:
+        found = fmt or stored_format(spark, base, name)
+        tables[name] = read_wide(spark, table_path(base, name, found), LAYOUTS[name], found, validate)
+    return tables

@@ -32,7 +32,7 @@ def test_empty_input_gives_one_row_of_nulls(spark):
     assert [tuple(r) for r in row] == [(0, None, None)]
 
 
-def test_bracketed_quantiles_are_exact_on_large_groups(spark):
+def test_quantiles_are_exact_on_large_groups(spark):
     rng = random.Random(7)
     xs = [rng.gauss(0, 1) for _ in range(45_000)] + [3.0] * 500
     df = spark.createDataFrame([(i % 2, x) for i, x in enumerate(xs)], "g int, v double").repartition(5)
@@ -60,6 +60,9 @@ def test_approx_fence_rank_error_is_bounded(spark):
     xs = list(range(1000))
     f = approx_fence(_values(spark, xs), "v").first()
     assert abs(f.q1 - 249.75) <= 0.01 * 1000 and abs(f.q3 - 749.25) <= 0.01 * 1000
+    few = approx_fence(_values(spark, [1, 2, 3, 4, 5, 6, 7]), "v").first()
+    assert abs(few.q1 - 2.5) <= 0.01 * 7 and abs(few.q3 - 5.5) <= 0.01 * 7
+    assert tuple(approx_fence(_values(spark, [None]), "v").first()) == (None, None, None)
 
 
 def test_zscore_and_constant_column(spark):
@@ -156,15 +159,50 @@ def test_rank_within_groups_matches_sorting(spark):
     assert got == expected
 
 
-def test_keep_chosen_matches_a_semi_join_with_null_keys(spark):
-    from panelwatch.operators.ranking import keep_chosen
+def test_rows_of_top_groups(spark):
+    from panelwatch.operators.ranking import rows_of_top_groups
 
-    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 4), ("a", 5)], "k string, v int")
-    chosen = spark.createDataFrame([("a",), (None,), ("c",)], "k string")
-    got = sorted(r.v for r in keep_chosen(df, chosen, "k").collect())
-    expected = sorted(r.v for r in df.join(chosen, "k", "left_semi").collect())
-    assert got == expected == [1, 4, 5]
-    assert keep_chosen(df, chosen.where("false"), "k").count() == 0
+    rows = [("a", 1), ("b", 5), (None, 9), ("c", 4), ("a", 4), ("d", None), ("c", None)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = rows_of_top_groups(df, "k", "v", 3)
+    # The null group takes a place but has no rows; "a" and "c" tie, and "a" comes first.
+    assert sorted(map(tuple, got.collect())) == [("a", 1), ("a", 4), ("b", 5)]
+    assert got.columns == ["k", "v"]
+
+
+def test_tied_values_in_a_large_group(spark):
+    """60% of 20,000 values are equal: they are counted, not gathered."""
+    xs = [0.0] * 12_000 + [float(i % 977) - 300 for i in range(8_000)]
+    got = exact_quantiles(_values(spark, xs).repartition(6), "v", [0.1, 0.25, 0.5, 0.9, 1.0]).first()
+    assert got.n == 20_000
+    assert [got[f"q{i}"] for i in range(5)] == pytest.approx(list(np.quantile(xs, [0.1, 0.25, 0.5, 0.9, 1.0])))
+
+
+def _lloyd(x, k, rng):
+    centres = x[rng.choice(len(x), k, replace=False)]
+    while True:
+        own = ((x[:, None] - centres) ** 2).sum(2).argmin(1)
+        means = np.array([x[own == j].mean(0) if (own == j).any() else centres[j] for j in range(k)])
+        if np.allclose(means, centres):
+            return float(((x - means[own]) ** 2).sum())
+        centres = means
+
+
+def test_costs_are_no_worse_than_the_best_of_random_starts(spark):
+    x = np.random.default_rng(1).normal(size=(70, 4)) * [1, 2, 1, 3]
+    df = spark.createDataFrame([(f"p{i:02d}", *map(float, p)) for i, p in enumerate(x)], "id string, a double, b double, c double, d double")
+    best = best_runs(fit_runs(df, ["a", "b", "c", "d"], "id", [2, 3, 5, 8], 25, 100))
+    for k, run in best.items():
+        for seed in range(4):
+            rng = np.random.default_rng(seed)
+            assert run.cost <= min(_lloyd(x, k, rng) for _ in range(25)) + 1e-6
+    costs = [best[k].cost for k in sorted(best)]
+    assert costs == sorted(costs, reverse=True)
+
+
+def test_a_fit_that_cannot_settle_fails(spark):
+    with pytest.raises(ValueError, match="settled"):
+        MultiStartKMeans(featuresCols=["a", "b"], idCol="id", k=4, starts=2, seed=1, maxIter=1).fit(_planted(spark))
 
 
 def test_entity_features_equal_latest_rows_joined_with_history(spark):
