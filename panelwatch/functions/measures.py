@@ -29,12 +29,3 @@ def percent(numerator: str | Column, denominator: str | Column) -> Column:
 def per_capita(value: str | Column, population: str | Column, base: float = RATE_BASE) -> Column:
     """``value / population * base``; null when either is null or population is 0."""
     return ratio(value, population) * F.lit(float(base))
-
-
-def squared_distance(left: list[Column], right: list[Column]) -> Column:
-    """Sum of squared differences of two equal-length lists of columns."""
-    terms = [(a - b) * (a - b) for a, b in zip(left, right)]
-    total = terms[0]
-    for term in terms[1:]:
-        total = total + term
-    return total

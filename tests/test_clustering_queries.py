@@ -5,8 +5,6 @@ fit), so each test recomputes what the query promises from the rows it is
 built on, with NumPy on the collected small results.
 """
 
-import math
-
 import numpy as np
 import pytest
 
@@ -124,6 +122,47 @@ def test_restart_costs_reach_the_fitted_cost(spark, data_dir, fitted):
     assert min(complete) == pytest.approx(clustering.model.stages[-1].getOrDefault("cost"))
 
 
+def test_member_flags_use_each_clusters_own_fence(spark, data_dir, fitted):
+    _, _, labels = fitted
+    rows = {r.country: r for r in modeling.member_distance_flags(spark, data_dir).collect()}
+    assert sorted(rows) == sorted(labels)
+    for members in _members(labels).values():
+        _, _, upper = _fence([rows[m].distance_from_centre for m in members])
+        middle = float(np.median([rows[m].death_case_percent for m in members]))
+        for m in members:
+            assert rows[m].cluster == labels[m]
+            assert rows[m].upper_limit == pytest.approx(upper) and rows[m].cluster_median_percent == pytest.approx(middle)
+            assert rows[m].potential_anomaly == (rows[m].distance_from_centre > rows[m].upper_limit)
+            assert not (len(members) == 1 and rows[m].potential_anomaly)
+
+
+def test_points_and_anomalies_follow_the_clusters(spark, data_dir, fitted):
+    clustering, _, labels = fitted
+    points = {r.country: (r.confirmed, r.death_case_percent, r.cluster) for r in modeling.cluster_points(spark, data_dir).collect()}
+    raw = {r.country: r for r in clustering.features.collect()}
+    assert points == {c: (raw[c].confirmed, raw[c].death_case_percent, label) for c, label in labels.items()}
+    flagged = {r.country for r in clustering.target_flags().collect() if r.potential_anomaly}
+    assert {r.country for r in modeling.cluster_anomalies(spark, data_dir).collect()} == flagged
+
+
+def test_outlier_job_stores_its_tables_and_all_elbow_rows(spark, data_root, workdir):
+    from pyspark.ml import PipelineModel
+
+    from panelwatch.plans import jobs
+
+    flags = jobs.cluster_outlier_job(spark, f"{data_root}/sf0.01", workdir)
+    elbow = {r.clusters: r.total_withinss for r in spark.read.parquet(f"{workdir}/elbow").collect()}
+    assert sorted(elbow) == list(range(2, 9))
+    # Seven countries are eligible, so eight clusters cannot be filled, and seven fit each exactly.
+    assert elbow[8] is None and elbow[7] == pytest.approx(0)
+    assert all(elbow[k] >= elbow[k + 1] for k in range(2, 7))
+    sizes = {r.cluster: r.number_of_countries for r in spark.read.parquet(f"{workdir}/cluster_profiles").collect()}
+    assert sizes["Cluster_1"] == flags.count() and sum(sizes.values()) == 7
+    assert spark.read.parquet(f"{workdir}/cluster_centres").count() == 4
+    assert spark.read.parquet(f"{workdir}/centre_distances").count() == 7
+    assert len(PipelineModel.load(f"{workdir}/outlier_model").stages) == 3
+
+
 def test_elbow_costs_are_bounded_by_one_cluster(spark, data_root):
     data_dir = f"{data_root}/odd"
     std = np.array([[r[f] for f in FEATURES] for r in modeling.standardized_features(spark, data_dir).collect()])
@@ -148,7 +187,7 @@ def test_approx_fence_keeps_rank_error_bound(spark, data_dir):
         value = rows[0][name]
         assert all(r[name] == value for r in rows)
         ranks = [i for i, v in enumerate(exact) if v == value]
-        assert ranks and min(abs(i - (n - 1) * p) for i in ranks) <= math.ceil(0.01 * n)
+        assert any(abs(i - (n - 1) * p) <= 0.01 * n for i in ranks) or value == pytest.approx(_type7(exact, p))
     for r in rows:
         assert r.is_anomaly == (r.death_case_percent > r.upper_limit)
 
@@ -161,7 +200,7 @@ def test_saved_model_labels_new_rows_like_the_fit(spark, data_root, workdir):
     data_dir = f"{data_root}/sf0.01"
     out = f"{workdir}/assignments"
     labels = {r.country: r.cluster for r in jobs.cluster_assignments(spark, data_dir, out).collect()}
-    model = PipelineModel.load(f"{out}/cluster_model")
+    model = PipelineModel.load(f"{out}/assignment_model")
     again = model.transform(modeling.country_features(spark, data_dir)).select("country", "cluster").collect()
     assert {r.country: r.cluster for r in again} == labels
 
