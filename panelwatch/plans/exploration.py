@@ -249,10 +249,15 @@ def top_state_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_of_top_groups(rates, "state", "daily_cases_per_100k", TOP_ENTITIES)
 
 
+def top_spikes(rates: DataFrame, k: int = TOP_ENTITIES) -> DataFrame:
+    """For each of the k state names with the highest peak rate, the row of the day and country where it peaked."""
+    peaks = peak_per_group(rates, ["state"], "daily_cases_per_100k", ["country", "daily_cases"], then=["country"])
+    return top_k(peaks, "daily_cases_per_100k", k, ties=["state"])
+
+
 def state_spikes(rates: DataFrame, k: int = TOP_ENTITIES) -> DataFrame:
-    """For each of the k state names with the highest peak rate, the day it peaked."""
-    peaks = peak_per_group(rates, ["state"], "daily_cases_per_100k", ["daily_cases"], then=["country"])
-    return top_k(peaks, "daily_cases_per_100k", k, ties=["state"]).select("state", "date", "daily_cases", "daily_cases_per_100k")
+    """The day each of the k highest-spiking states peaked."""
+    return top_spikes(rates, k).select("state", "date", "daily_cases", "daily_cases_per_100k")
 
 
 def state_spike_dates(spark: SparkSession, data_dir: str) -> DataFrame:

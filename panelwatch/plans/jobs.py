@@ -10,13 +10,16 @@ the folder ``panelwatch`` in ``spark.checkpoint.dir``, the same for every sessio
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwatch.operators.panel import global_panel, regional_panel
+from panelwatch.operators.features import entity_features
+from panelwatch.operators.panel import RepairedTable, global_panel, latest_rows, regional_panel
+from panelwatch.operators.quantiles import flag_above_fence
 from panelwatch.operators.ranking import rows_of_top_groups, top_k
-from panelwatch.plans import exploration, modeling
-from panelwatch.plans.inputs import global_inputs, regional_inputs
+from panelwatch.plans import exploration, history, ingest, modeling, quality
+from panelwatch.plans.inputs import global_inputs, global_panel_of, materialize, regional_inputs
 from panelwatch.session import output_dir
 
 
@@ -108,3 +111,72 @@ def cluster_outlier_job(spark: SparkSession, data_dir: str, out_dir: str | None
     write_table(clustering.centres(), f"{out}/cluster_centres")
     write_table(clustering.distances().select("country", "cluster", "distance_from_centre"), f"{out}/centre_distances")
     return write_table(clustering.target_flags(), f"{out}/cluster_1_distance_flags")
+
+
+def gap_repair_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill missing cells with the last reported count and show which peaks and corrections were only gaps.
+
+    Stores the panel built from the repaired tables as ``repaired_global_panel``.
+    """
+    tables = global_inputs(spark, data_dir)
+    repaired = global_panel(*[RepairedTable(t.layout, t.df, t.headers) for t in tables])
+    write_table(repaired, f"{_out(spark, out_dir)}/repaired_global_panel")
+    return history.repaired_gaps(tables[0])
+
+
+def ratio_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the death-ratio fence on every date, to tell lasting anomalies from one-day reporting faults.
+
+    Stores ``daily_ratio_fences``: per date the eligible countries, quartiles and fence.
+    """
+    ratios = materialize(history.dated_ratios(materialize(global_panel_of(spark, data_dir))))
+    fences = write_table(history.daily_fences(ratios), f"{_out(spark, out_dir)}/daily_ratio_fences")
+    return history.flagged_days(ratios, fences)
+
+
+def cluster_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Label every month end with the clustering of the latest data, to show when countries changed cluster.
+
+    Saves the fitted pipeline under ``history_model``; all dates are labelled with the saved one.
+    """
+    panel = materialize(global_panel_of(spark, data_dir))
+    path = f"{_out(spark, out_dir)}/history_model"
+    modeling.Clustering(spark, data_dir, features=entity_features(panel)).model.write().overwrite().save(path)
+    return history.cluster_history(history.month_end_features(panel), PipelineModel.load(path))
+
+
+def report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer the three questions of the analysis in one run: unusual death ratios, state spikes, countries far from their cluster.
+
+    Stores both panels, ``dataset_summary``, ``panel_validation``,
+    ``top_ratios``, ``elbow``, ``cluster_profiles`` and the ``findings``, which
+    it returns: one row per finding, with the ``method`` that made it.
+    """
+    out = _out(spark, out_dir)
+    panel, regional = global_panel_build(spark, data_dir, out), regional_panel_build(spark, data_dir, out)
+    write_table(ingest.dataset_summary(spark, data_dir), f"{out}/dataset_summary")
+    write_table(quality.validation_rows(panel, regional), f"{out}/panel_validation")
+
+    ratios = materialize(exploration.eligible_ratios(latest_rows(panel)))
+    top = top_k(ratios, "death_case_percent", exploration.TOP_ROWS, ties=["country"])
+    write_table(top.select("country", "confirmed", "deaths", "death_case_percent"), f"{out}/top_ratios")
+    clustering = modeling.Clustering(spark, data_dir, sweep=modeling.SWEEP, features=entity_features(panel))
+    write_table(clustering.elbow(spark), f"{out}/elbow")
+    write_table(clustering.profiles(), f"{out}/cluster_profiles")
+
+    last = panel.agg(F.max("date")).scalar()
+    found = {
+        "ratio": flag_above_fence(ratios, "death_case_percent").where("is_anomaly").withColumn("date", last),
+        "spike": exploration.top_spikes(exploration.daily_rates(regional)),
+        "distance": clustering.target_flags().where("potential_anomaly").withColumn("date", last),
+    }
+    columns = {
+        "country": "string", "state": "string", "date": "date",
+        "death_case_percent": "double", "daily_cases_per_100k": "double", "distance_from_centre": "double",
+    }
+    findings = None
+    for method, rows in found.items():
+        filled = [F.col(c) if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in columns.items()]
+        part = rows.select(F.lit(method).alias("method"), *filled)
+        findings = part if findings is None else findings.unionByName(part)
+    return write_table(findings, f"{out}/findings")

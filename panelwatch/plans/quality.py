@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelwatch.operators.quantiles import exact_quantiles
 from panelwatch.plans import ingest
 from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, REGIONAL_PANEL_SQL, global_panel_of, materialize, regional_panel_of
+from panelwatch.sources.wide import load_tables
 
 
 def validation_row(panel: DataFrame, dataset: str, unit: str) -> DataFrame:
@@ -26,11 +27,14 @@ def validation_row(panel: DataFrame, dataset: str, unit: str) -> DataFrame:
     )
 
 
-def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_rows(panel: DataFrame, regional: DataFrame) -> DataFrame:
     """One data-quality row for the global panel and one for the regional panel."""
-    g = validation_row(global_panel_of(spark, data_dir), "Global", "country")
-    r = validation_row(regional_panel_of(spark, data_dir), "United States", "state")
-    return g.unionByName(r)
+    return validation_row(panel, "Global", "country").unionByName(validation_row(regional, "United States", "state"))
+
+
+def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data-quality rows of both panels, built from the wide tables."""
+    return validation_rows(global_panel_of(spark, data_dir), regional_panel_of(spark, data_dir))
 
 
 STATISTICS = ("min_value", "q1", "median", "mean", "q3", "max_value")
@@ -83,6 +87,27 @@ def series_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_summary(reduce(DataFrame.unionByName, cells), "dataset")
 
 
+def repeated_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and place: source rows delivered more than once, and what they add to the total on the last date.
+
+    Rows are repeats if all their columns are equal, null equal to null. Only
+    places with repeats are listed.
+    """
+    parts = []
+    for table in load_tables(spark, data_dir).values():
+        rows = table.with_cells(*table.layout.id_names)
+        places = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        state = F.col("province_state") if table.layout.name.startswith("regional") else F.lit(None).cast("string")
+        latest, extra = F.element_at("cells", -1), F.col("_copies") - 1
+        found = places.groupBy(F.col("country_region").alias("country"), state.alias("state")).agg(
+            F.sum(extra).alias("extra_rows"),
+            F.coalesce(F.sum(latest * F.col("_copies")), F.lit(0)).alias("latest_total"),
+            F.coalesce(F.sum(latest * extra), F.lit(0)).alias("latest_extra"),
+        )
+        parts.append(found.where("extra_rows > 0").select(F.lit(table.layout.name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB) for the validation rows.
 PANEL_VALIDATION_SQL = f"""
 SELECT 'Global' AS dataset, count(DISTINCT country) + max(CASE WHEN country IS NULL THEN 1 ELSE 0 END) AS geographic_units,

@@ -14,12 +14,13 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class WideLayout:
-    """Id columns of a wide table and the measure its date cells hold."""
+    """Id columns of a wide table, the measure its date cells hold, and the file it is published as."""
 
     name: str
     measure: str
     id_columns: tuple[tuple[str, T.DataType], ...]
     csv_names: dict[str, str] = field(default_factory=dict)
+    published_as: str = ""
 
     @property
     def id_names(self) -> list[str]:
@@ -74,14 +75,17 @@ _REGIONAL_CSV = {
     "Population": "population",
 }
 
-GLOBAL_CONFIRMED = WideLayout("global_confirmed", "confirmed", _GLOBAL_IDS, _GLOBAL_CSV)
-GLOBAL_DEATHS = WideLayout("global_deaths", "deaths", _GLOBAL_IDS, _GLOBAL_CSV)
-REGIONAL_CONFIRMED = WideLayout("regional_confirmed", "confirmed", _REGIONAL_IDS, _REGIONAL_CSV)
+GLOBAL_CONFIRMED = WideLayout("global_confirmed", "confirmed", _GLOBAL_IDS, _GLOBAL_CSV, "time_series_covid19_confirmed_global.csv")
+GLOBAL_DEATHS = WideLayout("global_deaths", "deaths", _GLOBAL_IDS, _GLOBAL_CSV, "time_series_covid19_deaths_global.csv")
+REGIONAL_CONFIRMED = WideLayout(
+    "regional_confirmed", "confirmed", _REGIONAL_IDS, _REGIONAL_CSV, "time_series_covid19_confirmed_US.csv"
+)
 REGIONAL_DEATHS = WideLayout(
     "regional_deaths",
     "deaths",
     _REGIONAL_IDS + (("population", T.LongType()),),
     _REGIONAL_CSV,
+    "time_series_covid19_deaths_US.csv",
 )
 
 LAYOUTS = {

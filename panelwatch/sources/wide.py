@@ -110,7 +110,9 @@ def validate_headers(layout: WideLayout, headers: tuple[DateColumn, ...]) -> Non
 
 
 def _read_csv(spark: SparkSession, path: str, layout: WideLayout) -> DataFrame:
-    header = spark.read.option("header", True).csv(path).columns
+    # Read as a row: as column names, repeated headers would be told apart by numbers.
+    first = spark.read.option("escape", '"').option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True).csv(path).first()
+    header = [name or "" for name in first or ()]
     fields = []
     for name in header:
         canonical = layout.csv_names.get(name, name)
@@ -153,31 +155,26 @@ def read_wide(
     return WideTable(layout, df, headers)
 
 
-def table_path(base: str, name: str, fmt: str = "parquet") -> str:
-    return f"{base.rstrip('/')}/{name}.{'parquet' if fmt == 'parquet' else 'csv'}"
-
-
-def stored_format(spark: SparkSession, base: str, name: str) -> str:
-    """``parquet`` if the table is stored as such, else ``csv``."""
-    try:
-        spark.read.parquet(table_path(base, name))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return "csv"
-    return "parquet"
+def stored_at(spark: SparkSession, base: str, layout: WideLayout) -> tuple[str, str]:
+    """Path and format of a table below ``base``: Parquet if there is one, else CSV under its own or its published name."""
+    folder = base.rstrip("/")
+    places = [(f"{folder}/{layout.name}.parquet", "parquet"), (f"{folder}/{layout.name}.csv", "csv"), (f"{folder}/{layout.published_as}", "csv")]
+    for path, fmt in places:
+        try:
+            spark.read.text(path)  # fails at once if there is nothing; no data is read
+            return path, fmt
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    raise FileNotFoundError(f"{layout.name}: none of {[path for path, _ in places]} exists")
 
 
 def load_tables(
-    spark: SparkSession,
-    base: str,
-    names: tuple[str, ...] = tuple(LAYOUTS),
-    fmt: str | None = None,
-    validate: bool = True,
+    spark: SparkSession, base: str, names: tuple[str, ...] = tuple(LAYOUTS), validate: bool = True
 ) -> dict[str, WideTable]:
     """Read a set of named wide tables stored under one base location, as Parquet or else as CSV."""
     tables = {}
     for name in names:
-        found = fmt or stored_format(spark, base, name)
-        tables[name] = read_wide(spark, table_path(base, name, found), LAYOUTS[name], found, validate)
+        path, fmt = stored_at(spark, base, LAYOUTS[name])
+        tables[name] = read_wide(spark, path, LAYOUTS[name], fmt, validate)
     return tables

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from panelwatch.plans import exploration, ingest, jobs, modeling, quality
+from panelwatch.plans import exploration, history, ingest, jobs, modeling, quality
 from panelwatch.plans.inputs import GLOBAL_PANEL_SQL, REGIONAL_PANEL_SQL, global_panel_of, regional_panel_of
 
 TABLES = ("global_confirmed", "global_deaths", "regional_confirmed", "regional_deaths")
@@ -42,6 +42,10 @@ CHECKED = [
     (exploration.county_negative_counts, exploration.COUNTY_NEGATIVE_COUNTS_SQL),
     (exploration.county_peak_rates, exploration.COUNTY_PEAK_RATES_SQL),
     (modeling.country_features, modeling.COUNTRY_FEATURES_SQL),
+    (history.weekday_reporting_profile, history.WEEKDAY_REPORTING_PROFILE_SQL),
+    (history.large_countries_left_out, history.LARGE_COUNTRIES_LEFT_OUT_SQL),
+    (jobs.gap_repair_job, history.REPAIRED_GAPS_SQL),
+    (jobs.ratio_history_job, history.RATIO_HISTORY_SQL),
 ]
 
 
