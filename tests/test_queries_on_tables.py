@@ -157,11 +157,9 @@ def test_panel_plan_has_no_python_and_partitioned_window(spark, data_root):
     assert "SinglePartition" not in plan
 
 
-def test_chosen_series_read_only_chosen_rows(spark, data_root):
-    plan = exploration.top_country_series(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
-    # Both wide inputs are filtered to the four chosen countries at the scan.
-    assert plan.count("FileScan parquet") == 2 and "LeftSemi" not in plan
-    formatted = exploration.top_country_series(spark, f"{data_root}/sf0.01")._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
-    assert formatted.count("PushedFilters: [In(country_region") == 2
+@pytest.mark.parametrize("query, kind", [(exploration.top_country_series, "global"), (exploration.top_state_series, "regional")])
+def test_top_series_scan_each_table_once_and_join_nothing(spark, data_root, query, kind):
+    """The top entities and their rows come from one pass, so no second scan is filtered to them."""
+    plan = query(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(f"{kind}_{name}.parquet") for name in ("confirmed", "deaths")] == [1, 1]
+    assert plan.count("FileScan") == 2 and "Join" not in plan
