@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,39 +26,47 @@ SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled documents of each class that the model is fitted on, in expectation.
 TRAINING_DOCUMENTS = 4_000
-#: Words that tell the classes apart best, which the model weighs.
-VOCABULARY = 1_000
+#: Words and beginnings that tell the classes apart best, which the model weighs.
+VOCABULARY = 3_000
 #: A word must occur in so many training documents.
 MIN_DOCUMENTS = 5
-#: Letters of a word's beginning that count as a feature too, for words seen in other forms.
-BEGINNING = 4
+#: Lengths of the beginnings of a word that count as features too, for words seen in other forms.
+BEGINNINGS = range(4, 9)
+#: Words whose weight a task remembers.
+REMEMBERED_WORDS = 1 << 18
 STEPS = 300
 LEARNING_RATE = 0.1
 PENALTY = 1e-3
 
 
+def word_features(word: str) -> list[str]:
+    """A word and its beginnings, which are marked with a hyphen."""
+    return [word, *(word[:n] + "-" for n in BEGINNINGS if n < len(word))]
+
+
 def features(text: str) -> list[str]:
-    """The lower-case words of a text, and the beginnings of the longer ones (marked with a hyphen)."""
-    words = WORD.findall(text.lower())
-    return words + [w[:BEGINNING] + "-" for w in words if len(w) > BEGINNING]
+    """The features of all lower-case words of a text."""
+    return [f for word in WORD.findall(text.lower()) for f in word_features(word)]
 
 
 @dataclass
 class SentenceModel:
-    """Log-odds that a sentence is toxic: ``bias`` plus the weights of its words."""
+    """Log-odds that a sentence is toxic: ``bias`` plus the weights of its words' features."""
 
     bias: float
     weights: dict[str, float]
 
-    def sentence_scores(self, text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
-        """Where the sentences of a text lie, and the log-odds of each."""
+    def word_weight(self, word: str) -> float:
+        return sum([self.weights.get(f, 0.0) for f in word_features(word)])
+
+    def sentence_scores(self, text: str, weigh: Callable[[str], float]) -> tuple[list[tuple[int, int]], np.ndarray]:
+        """Where the sentences of a text lie, and the log-odds of each; ``weigh`` is ``word_weight`` or remembers it."""
         spans, odds, at = [], [], 0
-        weigh = self.weights.get
         for end in [*SENTENCE_END.finditer(text), None]:
             stop = end.start() if end else len(text)
             if stop > at:
                 spans.append((at, stop))
-                odds.append(self.bias + sum([weigh(f, 0.0) for f in features(text[at:stop])]))
+                odds.append(self.bias + sum(map(weigh, WORD.findall(text[at:stop].lower()))))
             at = end.end() if end else at
         return spans, np.array(odds)
 
@@ -159,10 +168,11 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weigh = lru_cache(REMEMBERED_WORDS)(model.word_weight)
         for batch in batches:
             scores, offending = [], []
             for text in batch["text"].to_pylist():
-                spans, odds = model.sentence_scores(text)
+                spans, odds = model.sentence_scores(text, weigh)
                 scores.append(noisy_or(odds))
                 offending.append([{"start": spans[i][0], "end": spans[i][1], "score": float(1 / (1 + np.exp(-odds[i])))} for i in np.flatnonzero(odds > 0)])
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
