@@ -147,6 +147,19 @@ def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found, with all their columns."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+    """The documents in which no benchmark item is found, with all their columns.
+
+    Each row is judged by its own text, so rows without ``doc_id`` or with a
+    repeated one need no special care, and no text is shuffled.
+    """
+    for items in _blocks(benchmark, block_characters):
+
+        def keep(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]] = items) -> Iterator[pa.RecordBatch]:
+            matcher = ItemMatcher(items)
+            for batch in batches:
+                clean = [not matcher.matches(normalised(text or "")) for text in batch["text"].to_pylist()]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

@@ -104,6 +104,13 @@ window same as (partition by body)
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without their exact copies, with all their columns."""
-    kept = find_duplicates(docs, build_index(docs)).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Exactly one row of each distinct text, with all its columns.
+
+    It is the row with the smallest ``doc_id``; a row without one stays only if
+    no equal text has an id. Of rows that repeat an id and a text, one stays.
+    """
+    kept = find_duplicates(docs, build_index(docs)).where("kept").select("doc_id", "text_sha256").distinct()
+    rows = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"), F.struct("*").alias("row"))
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_sha256"] == kept["text_sha256"])
+    single = rows.join(kept, same, "left_semi").groupBy("doc_id", "text_sha256").agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
+    return single.select("row.*")

@@ -202,6 +202,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, with all its columns."""
+    """The document with the smallest id of each near-duplicate group, with all its columns.
+
+    Rows that repeat an id are one document, which stays or goes as a whole.
+    Rows without ``doc_id`` cannot stand for a group, and all stay.
+    """
     kept = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))

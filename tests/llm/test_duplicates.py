@@ -159,8 +159,20 @@ def test_rows_without_or_with_repeated_id(spark):
     assert [r["component_id"] for r in near_duplicates(docs).collect()] == [1] * 4
 
 
+def test_what_stays_of_repeated_rows_and_rows_without_id(spark):
+    rows = [(7, "a b"), (7, "a b"), (7, "a  b"), (7, "other"), (9, "a\tb"), (None, "a b"), (None, "alone"), (None, "alone"), (8, None), (9, "")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, row string")
+    left = drop_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in left.collect()) == [(0, "alone"), (7, "a  b"), (7, "other"), (8, "")]
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(None, "alone"), (2, text), (2, text), (3, text)], "doc_id long, text string")
+    assert sorted(r["doc_id"] or 0 for r in keep_one_per_group(docs).collect()) == [0, 2, 2]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
+    assert drop_duplicates(docs).count() == keep_one_per_group(docs).count() == 0
     assert find_duplicates(docs, build_index(docs)).count() == 0
     assert near_duplicates(docs).count() == 0
     assert without_repeats(docs).count() == 0
