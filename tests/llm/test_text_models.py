@@ -149,6 +149,28 @@ def test_looser_forms_are_found(spark):
         assert set(base.split(",")) - {""} <= set(got[i]["spans"].split(","))
 
 
+def test_loose_forms_as_common_as_strict_ones_are_found(spark):
+    """All addresses and numbers are made up for the test."""
+    rng = random.Random(5)
+    rows, wanted = [], {}
+    for i in range(900):
+        area, line, card = rng.randint(200, 999), f"{rng.randint(200, 999)}-{rng.randint(1000, 9999)}", luhn(rng)
+        strict = [f"x{i}@host{i}.example.com", f"+1 ({area}) {line}", card]
+        loose = [f"x{i} at host{i} dot example dot com", f"({area}) {line}", card[:-1] + str((int(card[-1]) + 1) % 10)]
+        other = ["look at that. Then go", f"order {rng.randint(1000000, 9999999)} of 2024", f"sum {luhn(rng)[:-5]}"]
+        kind = i % 3
+        said = (strict, loose, other)[i // 3 % 3][kind]
+        before = f"{prose(rng, 'aa', 5)}. {('Mail:', 'Call', 'Card')[kind] if said not in other else 'So'} "
+        rows.append((i, f"{before}{said}, {prose(rng, 'aa', 5)}"))
+        if said in loose:
+            wanted[i] = f"{('email', 'phone', 'card')[kind]}:{len(before)}:{len(before) + len(said)}"
+    got = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for kind in ("email", "phone", "card"):
+        mine = [i for i, span in wanted.items() if span.startswith(kind)]
+        assert sum(got[i] == wanted[i] for i in mine) >= 0.95 * len(mine), kind
+    assert not any(got[i] for i, text in rows if re.search("look at|order", text))
+
+
 def test_without_examples_the_base_spans_stand(spark):
     docs = spark.createDataFrame([(1, "a@b.cd 1.2.3.4"), (2, None)], "doc_id long, text string")
     got = {r["doc_id"]: r["spans"] for r in find_personal_data(docs).collect()}
