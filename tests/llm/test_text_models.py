@@ -171,6 +171,19 @@ def test_loose_forms_as_common_as_strict_ones_are_found(spark):
     assert not any(got[i] for i, text in rows if re.search("look at|order", text))
 
 
+def test_rare_kinds_are_learned_from_all_documents(spark):
+    """One document in 40 has a phone number, and far fewer examples are drawn than there are documents; all numbers are made up for the test."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(12000):
+        number = f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+        said = f"call +1 {number}" if i % 40 == 0 else f"call {number}" if i % 400 == 1 else "look at that. Then go"
+        rows.append((i, f"{prose(rng, 'aa', 3)} {said} {prose(rng, 'aa', 3)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"] for r in find_personal_data(docs, 600).collect()}
+    assert all(got[i].startswith("phone:") for i in range(1, 12000, 400))
+
+
 def test_without_examples_the_base_spans_stand(spark):
     docs = spark.createDataFrame([(1, "a@b.cd 1.2.3.4"), (2, None)], "doc_id long, text string")
     got = {r["doc_id"]: r["spans"] for r in find_personal_data(docs).collect()}
