@@ -8,6 +8,9 @@ of all items at once; each hit says where the item would have to lie, and the
 edit distance there is computed with Myers' bit-parallel method, which handles
 a whole column of the distance matrix as one integer.
 
+Short items would be found by chance if edits were allowed or if they could lie
+inside longer words, so they have to occur unchanged and between word boundaries.
+
 Case and white space do not matter: both sides are put in lower case, with
 single spaces.
 """
@@ -25,8 +28,10 @@ from panelwatch.llm.texts import id_and_text, table
 
 #: One edit is allowed for so many characters of an item.
 CHARACTERS_PER_EDIT = 20
-#: Items shorter than this say too little to tell a leak from chance.
+#: Items shorter than this have to occur unchanged, as whole words.
 MIN_CHARACTERS = 40
+#: Items of fewer words are reported, but no document is dropped for them: they are ordinary vocabulary.
+MIN_WORDS_TO_DROP = 3
 #: Benchmark characters that one scan of the documents looks for.
 BLOCK_CHARACTERS = 4_000_000
 MATCH_SCHEMA = "doc_id long, item_id long, start int, edits int"
@@ -59,12 +64,17 @@ def best_match(item: str, text: str, most: int) -> tuple[int, int] | None:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a stretch of the text neither starts nor ends inside a word."""
+    return not any(text[max(0, at - 1) : at].isalnum() and text[at : at + 1].isalnum() for at in (start, end))
+
+
 class ItemMatcher:
     """Looks for a block of items in texts."""
 
     def __init__(self, items: list[tuple[int, str]], characters_per_edit: int = CHARACTERS_PER_EDIT):
         self.items = items
-        self.most = [len(text) // characters_per_edit for _, text in items]
+        self.most = [len(text) // characters_per_edit if len(text) >= MIN_CHARACTERS else 0 for _, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text) in enumerate(items):
             count = self.most[i] + 1
@@ -79,10 +89,14 @@ class ItemMatcher:
     def matches(self, text: str) -> dict[int, tuple[int, int]]:
         """Start and number of edits of the best match of each item found in a normalised text."""
         starts: dict[int, list[int]] = {}
+        found: dict[int, tuple[int, int]] = {}
         for end, places in self.finder.iter(text):
             for i, piece_end in places:
-                starts.setdefault(i, []).append(end + 1 - piece_end)
-        found = {}
+                start = end + 1 - piece_end
+                if len(self.items[i][1]) >= MIN_CHARACTERS:
+                    starts.setdefault(i, []).append(start)
+                elif i not in found and whole_words(text, start, end + 1):
+                    found[i] = start, 0
         for i, guesses in starts.items():
             item, most = self.items[i][1], self.most[i]
             searched = None
@@ -97,13 +111,14 @@ class ItemMatcher:
         return found
 
 
-def _blocks(benchmark: DataFrame, characters: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in normal form, in blocks of bounded size; items repeated within a block count once."""
+def _blocks(benchmark: DataFrame, characters: int, least_words: int = 1) -> Iterator[list[tuple[int, str]]]:
+    """The items of enough words in normal form, in blocks of bounded size; items repeated within a block count once."""
     block: dict[tuple[int, str], None] = {}
     size = 0
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
         item = row["item_id"], normalised(row["text"])
-        if len(item[1]) < MIN_CHARACTERS or item in block:
+        short = len(item[1]) < MIN_CHARACTERS
+        if item in block or short and len(item[1].split()) < least_words:
             continue
         block[item] = None
         size += len(item[1])
@@ -119,9 +134,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_characters: int = BL
 
     Returns ``doc_id``, ``item_id``, ``start`` (character of the normalised
     text near which the best match starts) and ``edits``, one row per pair of
-    document row and item. Null or empty texts on either side match nothing,
-    nor do items under ``MIN_CHARACTERS``. The benchmark is the query set: it
-    is taken in blocks of bounded size, each of which is sent to all documents.
+    document row and item. Null or empty texts on either side match nothing.
+    Items under ``MIN_CHARACTERS`` match unchanged and as whole words only. The
+    benchmark is the query set: it is taken in blocks of bounded size, each of
+    which is sent to all documents.
     """
     found = docs.where("false").selectExpr("doc_id", "0L as item_id", "0 as start", "0 as edits")
     for items in _blocks(benchmark, block_characters):
@@ -150,10 +166,13 @@ def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
     """The documents in which no benchmark item is found, with all their columns.
 
+    Short items count if they have ``MIN_WORDS_TO_DROP`` words; an answer such as
+    "yes" would cost most of the corpus.
+
     Each row is judged by its own text, so rows without ``doc_id`` or with a
     repeated one need no special care, and no text is shuffled.
     """
-    for items in _blocks(benchmark, block_characters):
+    for items in _blocks(benchmark, block_characters, MIN_WORDS_TO_DROP):
 
         def keep(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]] = items) -> Iterator[pa.RecordBatch]:
             matcher = ItemMatcher(items)

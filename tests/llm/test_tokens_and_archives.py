@@ -108,6 +108,15 @@ def test_edit_distance_and_leaks(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_unchanged_as_whole_words(spark):
+    texts = ["So: Who wrote\nEmma? Nobody", "who wrote emma?", "who wrote emms?", "xwho wrote emma?", "yes, it is", "yesterday", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "Yes"), (3, " ")], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["start"], r["edits"]) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert got == {(0, 1, 4, 0), (1, 1, 0, 0), (4, 2, 0, 0)}
+    assert {r["doc_id"] for r in decontaminate.drop_leaks(docs, benchmark).collect()} == {2, 3, 4, 5, 6}
+
+
 def test_archived_pages_come_back(spark, workdir):
     shared, small = "é" * 60, "tiny"
     rows = [(1, "u1", shared), (2, None, shared), (3, "u 3", None), (4, "u4", small), (5, "u5", small), (6, "u6", "long" * 400_000)]
