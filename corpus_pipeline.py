@@ -18,7 +18,10 @@ from panelwatch.llm.texts import stored, table
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without a letter."""
+    """Drop documents whose language cannot be told: null texts and texts without a letter.
+
+    A corpus without any language labels to learn from keeps every text that has a letter.
+    """
     return keep_identified(docs, fit_context_trees(docs.where(~held_out(4, 2))))
 
 

@@ -146,10 +146,14 @@ def fit_context_trees(
     return _compile(languages, code, grams["gram"].to_numpy(), grams["n"].to_numpy(), max_contexts)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def _predict(texts: list[str | None], trees: ContextTrees | None) -> tuple[list[str], np.ndarray, list[float | None]]:
     """Language, its probability, and bits per byte of each text."""
     pred, score, rate = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts)
-    worded = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))] if trees else []
+    worded = [i for i, text in enumerate(texts) if has_letter(text)] if trees else []
     encoded = [texts[i].encode() for i in worded]
     for a, b in slices(encoded):
         bits = trees.code_lengths(encoded[a:b])
@@ -183,12 +187,16 @@ def identify_language(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
-    """The documents whose language could be told, with all their columns."""
+    """The documents whose language could be told, with all their columns.
+
+    Where nothing was learned (``trees`` is None), every text that has a letter is kept.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pred, _, _ = _predict(batch["text"].to_pylist(), trees)
-            yield batch.filter(pa.array([lang != UNDETERMINED for lang in pred], pa.bool_()))
+            texts = batch["text"].to_pylist()
+            kept = [lang != UNDETERMINED for lang in _predict(texts, trees)[0]] if trees else list(map(has_letter, texts))
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
