@@ -8,7 +8,8 @@ The reader checks every record: the compressed data, the version line, the
 declared length and the digest. After a failed check it searches for the next
 place that starts a valid record (a gzip member, or a version line in archives
 that are not compressed), goes on from there, and reports the bytes in between
-as a gap instead of giving up on the rest of the file.
+as a gap instead of giving up on the rest of the file. A gzip member may hold
+several records; after a failed check the search goes on in its content.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ MIN_SHARED_BYTES = 100
 GZIP_LEVEL = 4
 GZIP_START, PLAIN_START = b"\x1f\x8b\x08", b"WARC/1."
 NEXT_RECORD = re.compile(re.escape(GZIP_START) + b"|" + re.escape(PLAIN_START))
+LENGTH = re.compile(rb"\r\ncontent-length:\s*([0-9]{1,10})\s*\r\n", re.I)
 READ_BYTES = 1 << 20
 #: A record that claims more than this is taken for damaged.
 MAX_RECORD_BYTES = 1 << 30
@@ -41,7 +43,10 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 
 
 class Entry(NamedTuple):
-    """A record, or a gap if ``problem`` says what was wrong with the bytes from ``start`` to ``end``."""
+    """A record, or a gap if ``problem`` says what was wrong with the bytes from ``start`` to ``end``.
+
+    Of several entries in one gzip member, the last has the member's bytes and the others none.
+    """
 
     start: int
     end: int
@@ -138,29 +143,89 @@ def parse_record(content: bytes) -> tuple[dict[str, str], bytes, int]:
     return headers, block, end + 4
 
 
-def _read_member(file: pa.NativeFile, at: int, size: int) -> Entry:
-    """The record in the gzip member at ``at``."""
-    unpacker, content, position = zlib.decompressobj(31), bytearray(), at
+def _unpacked(file: pa.NativeFile, at: int, size: int) -> Iterator[tuple[bytes, int | None, zlib.error | None]]:
+    """The content of the gzip member at ``at`` in pieces; the last comes with the member's end, or with the error that it ran into."""
+    unpacker, position = zlib.decompressobj(31), at
     while not unpacker.eof:
         if position >= size:
-            raise DamagedRecord("cut off")
+            yield b"", None, zlib.error("cut off")
+            return
         piece = file.read_at(min(READ_BYTES, size - position), position)
         position += len(piece)
         while piece and not unpacker.eof:
-            content += unpacker.decompress(piece, READ_BYTES)
+            before = unpacker.copy()
+            try:
+                content = unpacker.decompress(piece, READ_BYTES)
+            except zlib.error as error:
+                yield _until_damage(before, piece), None, error
+                return
             piece = unpacker.unconsumed_tail
-            if len(content) > MAX_RECORD_BYTES:
-                raise DamagedRecord("too long")
-    headers, block, length = parse_record(bytes(content))
-    if length != len(content):
-        raise DamagedRecord("bytes after the record")
-    return Entry(at, position - len(unpacker.unused_data), headers, block)
+            yield content, position - len(unpacker.unused_data) if unpacker.eof else None, None
+
+
+def _until_damage(unpacker, piece: bytes) -> bytes:
+    """What a damaged piece gives before the damage."""
+    content = bytearray()
+    try:
+        for i in range(len(piece)):
+            content += unpacker.decompress(piece[i : i + 1])
+    except zlib.error:
+        pass
+    return bytes(content)
+
+
+def _take_records(content: bytearray, last: bool) -> Iterator[tuple[dict[str, str], bytes] | DamagedRecord]:
+    """Take all complete records off the front of ``content``; after a failed check, go on at the next version line."""
+    at = 0
+    while at < len(content):
+        head_end = content.find(b"\r\n\r\n", at, at + READ_BYTES)
+        length = LENGTH.search(content, at, head_end + 2) if head_end >= 0 else None
+        end = head_end + 8 + int(length[1]) if length else min(len(content), at + READ_BYTES)
+        whole = end <= len(content) if length else head_end >= 0 or len(content) - at >= READ_BYTES
+        if not whole and not last and end - at <= MAX_RECORD_BYTES:
+            break
+        try:
+            headers, block, size = parse_record(bytes(content[at:end]))
+        except DamagedRecord as error:
+            yield error
+            following = content.find(PLAIN_START, at + 1)
+            at = following if following >= 0 else len(content) if last else max(at + 1, len(content) - len(PLAIN_START) + 1)
+        else:
+            yield headers, block
+            at += size
+    del content[:at]
+
+
+def _read_member(file: pa.NativeFile, at: int, size: int) -> Iterator[Entry]:
+    """The records in the gzip member at ``at`` and the gaps between them; raises an error if it is damaged or holds no record."""
+    content, held, problem = bytearray(), None, None
+    for piece, end, error in _unpacked(file, at, size):
+        content += piece
+        for taken in _take_records(content, end is not None or error is not None):
+            if isinstance(taken, DamagedRecord):
+                problem = problem or str(taken)
+            elif error is None or taken[0].get("warc-block-digest", "").startswith("sha256:"):  # else nothing vouches for it
+                if held:
+                    yield held
+                if problem:
+                    yield Entry(at, at, {}, b"", problem)
+                held, problem = Entry(at, at, *taken), None
+        if error is not None:
+            if held:
+                yield held
+            raise error
+    if held is None:
+        raise DamagedRecord(problem or "no record")
+    if problem:
+        yield held
+        held = Entry(at, at, {}, b"", problem)
+    yield held._replace(end=end)
 
 
 def _read_plain(file: pa.NativeFile, at: int, size: int) -> Entry:
     """The uncompressed record at ``at``."""
     head = file.read_at(min(READ_BYTES, size - at), at)
-    length = re.search(rb"\r\ncontent-length:\s*([0-9]{1,10})\s*\r\n", head.partition(b"\r\n\r\n")[0] + b"\r\n", re.I)
+    length = LENGTH.search(head.partition(b"\r\n\r\n")[0] + b"\r\n")
     needed = head.find(b"\r\n\r\n") + 8 + (int(length[1]) if length else 0)
     if needed > min(MAX_RECORD_BYTES, size - at):
         raise DamagedRecord("wrong length")
@@ -190,21 +255,21 @@ def read_archive(file: pa.NativeFile) -> Iterator[Entry]:
         try:
             start = file.read_at(min(len(PLAIN_START), size - at), at)
             if start.startswith(GZIP_START):
-                entry = _read_member(file, at, size)
+                entries = _read_member(file, at, size)
             elif start == PLAIN_START:
-                entry = _read_plain(file, at, size)
+                entries = iter([_read_plain(file, at, size)])
             else:
                 raise DamagedRecord("no record starts here")
+            for entry in entries:
+                if lost_from is not None:
+                    yield Entry(lost_from, at, {}, b"", problem)
+                    lost_from = None
+                yield entry
+                at = entry.end
         except (DamagedRecord, zlib.error) as error:
             if lost_from is None:
                 lost_from, problem = at, str(error)
             at = _next_start(file, at + 1, size)
-            continue
-        if lost_from is not None:
-            yield Entry(lost_from, at, {}, b"", problem)
-            lost_from = None
-        yield entry
-        at = entry.end
     if lost_from is not None:
         yield Entry(lost_from, size, {}, b"", problem)
 
@@ -253,8 +318,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     held, size = [], 0
                     for row in rows(name, file):
                         held.append(row)
-                        size += row["end"] - row["start"]
-                        if size > READ_BYTES:
+                        size += len(row.get("payload") or b"")
+                        if size > READ_BYTES or len(held) >= 10_000:
                             yield pa.RecordBatch.from_pylist(held, schema=pa.schema(fields))
                             held, size = [], 0
                     yield pa.RecordBatch.from_pylist(held, schema=pa.schema(fields))

@@ -147,3 +147,21 @@ def test_reader_skips_damage(form):
     assert [e.headers["warc-record-id"] for e in entries if e.problem is None] == ["0", "1", "3", "5", "6", "7"]
     assert [e.start for e in entries] == [0, *[e.end for e in entries[:-1]]] and entries[-1].end == len(archive)
     assert sum(e.problem is not None for e in entries) == 3
+
+
+def test_records_in_one_gzip_member_are_read():
+    """Some of the bytes are damaged on purpose."""
+    records = [plain(warc.record({"WARC-Type": "resource", "WARC-Record-ID": str(i)}, os.urandom(300_000))) for i in range(8)]
+    records[3] = records[3][:-50] + b"x" * 20 + records[3][-30:]
+    packer = zlib.compressobj(wbits=31)
+    member = packer.compress(b"".join(records)) + packer.flush()
+    following = warc.record({"WARC-Type": "resource", "WARC-Record-ID": "8"}, b"after")
+
+    def read(archive):
+        entries = list(warc.read_archive(pa.PythonFile(io.BytesIO(archive), mode="r")))
+        assert [e.start for e in entries] == [0, *[e.end for e in entries[:-1]]] and entries[-1].end == len(archive)
+        return [e.headers.get("warc-record-id") for e in entries]
+
+    assert read(member + following) == ["0", "1", "2", None, "4", "5", "6", "7", "8"]
+    cut = read(member[:1_700_000] + following)
+    assert cut == ["0", "1", "2", None, "4", None, "8"]
