@@ -32,6 +32,9 @@ from panelwatch.session import shared_dir
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 GROUP = ["source", "lang", "tokenizer"]
+#: Parts that a whole table is committed in, and the share of its documents (one in so many) that is counted anew.
+BATCHES = 3
+RECOUNTED = 16
 
 _ENCODINGS: dict[str, tiktoken.Encoding] = {}
 
@@ -102,10 +105,23 @@ class TokenLedger:
         return sums.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0")
 
 
+def fill_ledger(ledger: TokenLedger, docs: DataFrame) -> None:
+    """Commit documents in ``BATCHES`` parts, then count one in ``RECOUNTED`` anew, as a delete and an insert.
+
+    The first part is committed twice, as after a lost answer; it counts once.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES))
+    inserts = docs.withColumn("sign", F.lit(1))
+    for batch in (0, *range(BATCHES)):
+        ledger.commit(f"part {batch}", inserts.where(part == batch))
+    again = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("again")), F.lit(RECOUNTED)) == 0)
+    ledger.commit("recount", again.withColumn("sign", F.explode(F.array(F.lit(-1), F.lit(1)))))
+
+
 def document_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a ledger with all stored documents and return its totals."""
     ledger = TokenLedger(spark, f"{shared_dir(spark)}/token-ledger-{uuid.uuid4().hex}")
-    ledger.commit("documents", table(spark, data_dir, "documents").withColumn("sign", F.lit(1)))
+    fill_ledger(ledger, table(spark, data_dir, "documents"))
     return ledger.totals()
 
 

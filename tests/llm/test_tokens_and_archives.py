@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from panelwatch.llm import bpe, decontaminate, warc
-from panelwatch.llm.token_counts import TokenLedger, _encoding
+from panelwatch.llm.token_counts import TokenLedger, _encoding, count_tokens, fill_ledger
 
 ODD_TEXTS = [None, "", " ", "a<|endoftext|> b", "<|endoftext|>", "x  \n\n y", "it's 'll", "　x\x00", "a" * 500, "ab" * 3000, "😀 é́", "١٢ ²½"]
 
@@ -59,6 +59,19 @@ def test_ledger_follows_inserts_deletes_and_revisions(spark, vocabularies, workd
     assert got == {("a", "en"): (2, length["one two"] + length["three four"]), ("b", None): (1, 0)}
 
 
+def test_a_table_in_several_batches_gives_the_plain_sums(spark, vocabularies, workdir):
+    rows = [(i if i % 50 else None, "ab"[i % 2], "en" if i % 3 else None, text) for i, text in enumerate(ODD_TEXTS + random_texts(2))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    ledger = TokenLedger(spark, f"{workdir}/ledger")
+    fill_ledger(ledger, docs)
+    assert {r["batch"] for r in ledger.commits().collect()} == {"part 0", "part 1", "part 2", "recount"}
+    want = {}
+    for r in count_tokens(docs.selectExpr("*", "1 as sign")).collect():
+        documents, tokens = want.get((r["source"], r["lang"]), (0, 0))
+        want[r["source"], r["lang"]] = documents + 1, tokens + r["tokens"]
+    assert {(r["source"], r["lang"]): (r["documents"], r["tokens"]) for r in ledger.totals().collect()} == want
+
+
 def test_an_attempt_without_commit_does_not_count(spark, vocabularies, workdir):
     schema = "source string, lang string, text string, sign int"
     ledger = TokenLedger(spark, f"{workdir}/ledger")
