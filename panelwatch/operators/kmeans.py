@@ -1,9 +1,9 @@
 """Seeded multi-start k-means (Lloyd's algorithm) over a distributed point set.
 
-A *run* is one (k, start) pair. Every run starts from k distinct points
-chosen by k-means++ weighting, with the randomness taken from a hash of
-(seed, k, start, step, point id), so the starts depend on neither the
-partitioning nor the engine. Each iteration then makes **one** pass over the
+A *run* is one (k, start) pair. Its first centres come from a bounded sample of
+distinct points (see :mod:`panelwatch.operators.kmeans_starts`) that depends on
+neither the partitioning nor the engine. Start 0 of each k is the outcome of a
+search that swaps centres, begun at the best of the other starts. Each iteration then makes **one** pass over the
 points for all unfinished runs at once: the current centres (at most
 runs x k x features numbers, independent of the data size) travel with the
 task, every point picks its nearest centre in each run (lowest index on
@@ -11,11 +11,12 @@ ties), and each partition emits only its per-(run, cluster) count, sums and
 squared distances, which Spark adds up by (run, cluster). Only those sums
 come back to the driver. The arithmetic inside a partition is vectorized
 NumPy over Arrow batches. An empty cluster keeps its centre. A run settles
-when no centre moves by more than ``tol`` (squared).
+when no centre moves by more than ``tol`` (squared). Runs that begin at the
+same centres are one run.
 
-A settled run can still be improved by moving a single point to another
+The settled start 0 can still be improved by moving a single point to another
 cluster, because that moves both means. One more pass finds the move that
-lowers each run's cost most; it is made, and the run settles again, until no
+lowers the cost most; it is made, and the run settles again, until no
 move helps.
 
 The best run of each k has the lowest within-cluster sum of squares among
@@ -38,6 +39,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwatch.operators.kmeans_starts import refined_starts, sample_points
+
 
 def _num(v: float) -> str:
     return f"{v:.17E}D"
@@ -82,31 +85,13 @@ class Run:
     sizes: list[int] | None = None
 
 
-def _points(df: DataFrame, id_col: str, features: list[str], seed: int) -> DataFrame:
+def _points(df: DataFrame, id_col: str, features: list[str]) -> DataFrame:
     return df.select(
         F.col(id_col).cast("string").alias("id"),
-        F.xxhash64(F.lit(seed), F.col(id_col).cast("string")).alias("h"),
         *[F.col(c).cast("double").alias(f"_f{i}") for i, c in enumerate(features)],
     )
 
 
-_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
-def _mix(h: np.ndarray, salt: int) -> np.ndarray:
-    """splitmix64 finalizer of (point hash + salt): uniform 64-bit values."""
-    with np.errstate(over="ignore"):
-        z = h.astype(np.uint64) + np.uint64(salt & 0xFFFFFFFFFFFFFFFF) * np.uint64(0x9E3779B97F4A7C15)
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return z ^ (z >> np.uint64(31))
-
-
-def _uniform(h: np.ndarray, k: int, start: int, step: int) -> np.ndarray:
-    salt = ((k * 1_000_003 + start) * 1_000_003 + step) * 1_000_003 + 1
-    return ((_mix(h, salt) >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-
-
 def _matrix(pdf: pd.DataFrame, dims: int) -> np.ndarray:
     return pdf[[f"_f{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
 
@@ -117,57 +102,6 @@ def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return j, d2[np.arange(len(x)), j]
 
 
-def _initial_centres(points: DataFrame, runs: list[Run], dims: int) -> None:
-    """k-means++ starts for all runs at once: one pass per centre position.
-
-    A point's key in a run is -ln(u) / D^2 (u uniform from the hash, D its
-    distance to the run's chosen centres): the smallest key is a draw with
-    probability proportional to D^2. Each partition proposes its smallest
-    key per run; Spark keeps the smallest proposal.
-    """
-    schema = "run int, key double, id string, x array<double>"
-    for step in range(max(r.k for r in runs)):
-        active = [(i, r.k, r.start, np.array(r.centres)) for i, r in enumerate(runs) if r.k > step]
-
-        def propose(batches, active=active, step=step):
-            best: dict[int, tuple] = {}
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = _matrix(pdf, dims)
-                h = pdf["h"].to_numpy().astype(np.int64).view(np.uint64)
-                ids = pdf["id"].astype(str).to_numpy()
-                for i, k, start, centres in active:
-                    u = _uniform(h, k, start, step)
-                    if step == 0:
-                        key = u
-                    else:
-                        _, d2 = _nearest(x, centres)
-                        with np.errstate(divide="ignore"):
-                            key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
-                    ties = np.flatnonzero(key == key.min())
-                    p = ties[ids[ties].argmin()]
-                    if np.isfinite(key[p]):
-                        cand = (float(key[p]), ids[p], x[p].tolist())
-                        if i not in best or cand[:2] < best[i][:2]:
-                            best[i] = cand
-            yield pd.DataFrame(
-                [(i, c[0], c[1], c[2]) for i, c in best.items()], columns=["run", "key", "id", "x"]
-            )
-
-        picked = (
-            points.mapInPandas(propose, schema)
-            .groupBy("run")
-            .agg(F.min_by("x", F.struct("key", "id")).alias("x"))
-            .collect()
-        )
-        chosen = {row["run"]: row["x"] for row in picked}
-        for i, k, _, _ in active:
-            if i not in chosen:
-                raise ValueError(f"fewer than k={k} distinct points")
-            runs[i].centres.append([float(v) for v in chosen[i]])
-
-
 def _assignment_sums(points: DataFrame, runs: list[Run], dims: int) -> dict[tuple[int, int], tuple[int, list[float], float]]:
     """One pass: per (run, cluster) the count, coordinate sums and squared distances."""
     centres = [np.array(r.centres) for r in runs]
@@ -199,10 +133,6 @@ def _assignment_sums(points: DataFrame, runs: list[Run], dims: int) -> dict[tupl
     return {(r["run"], r["j"]): (r["n"], [r[f"s{d}"] for d in range(dims)], r["d2"]) for r in rows}
 
 
-def count_distinct_points(df: DataFrame, features: list[str]) -> int:
-    return df.select(*features).distinct().count()
-
-
 def _settle(points: DataFrame, runs: list[Run], dims: int, max_iter: int, tol: float) -> None:
     """Lloyd's passes over the unsettled runs, until their centres rest or ``max_iter`` passes are made."""
     for _ in range(max_iter):
@@ -279,12 +209,12 @@ def fit_runs(
     max_iter: int = 100,
     tol: float = 1e-12,
 ) -> list[Run]:
-    """Fit every (k, start) run; returns them with final centres, cost and sizes.
+    """Fit every (k, start) run; returns them with final centres, cost and sizes, start 0 among them.
 
     ``max_iter`` bounds the passes a run may take to settle, anew after each
     single-point move; a run that needs more stays unconverged.
     """
-    points = _points(df, id_col, features, seed)
+    points = _points(df, id_col, features)
     if df.sparkSession.sparkContext.getCheckpointDir():
         # Reliable copy in the shared folder: lineage is cut for the passes.
         points = points.checkpoint(eager=True)
@@ -292,19 +222,26 @@ def fit_runs(
         points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dims = len(features)
-        distinct = count_distinct_points(points, [f"_f{i}" for i in range(dims)])
-        if distinct < max(ks):
-            raise ValueError(f"{distinct} distinct points, fewer than k={max(ks)}")
-        runs = [Run(k, s, []) for k in ks for s in range(1, starts + 1)]
-        _initial_centres(points, runs, dims)
-        open_runs = runs
-        while open_runs:
-            _settle(points, open_runs, dims, max_iter, tol)
-            open_runs = [r for r in open_runs if r.converged]
-            moves = _best_moves(points, open_runs, dims) if open_runs else {}
+        sample = sample_points(points, [f"_f{i}" for i in range(dims)], seed)
+        if len(sample) < max(ks):
+            raise ValueError(f"{len(sample)} distinct points, fewer than k={max(ks)}")
+        runs, same = [], {}
+        for k in ks:
+            for start, centres in enumerate(refined_starts(sample, k, starts, seed, max_iter)):
+                ordered = sorted(centres.tolist())
+                runs.append(Run(k, start, ordered))
+                same.setdefault(tuple(round(v, 9) for centre in ordered for v in centre), []).append(runs[-1])
+        _settle(points, [group[0] for group in same.values()], dims, max_iter, tol)
+        for first, *others in same.values():
+            for run in others:
+                run.__dict__.update(first.__dict__ | {"start": run.start, "centres": [*first.centres], "sizes": [*first.sizes]})
+        open_runs = [run for run in runs if run.start == 0]
+        while open_runs := [run for run in open_runs if run.converged]:
+            moves = _best_moves(points, open_runs, dims)
             for i, move in moves.items():
                 _move(open_runs[i], *move)
             open_runs = [open_runs[i] for i in moves]
+            _settle(points, open_runs, dims, max_iter, tol)
         return runs
     finally:
         points.unpersist()

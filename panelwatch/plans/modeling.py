@@ -88,14 +88,14 @@ def elbow_table(spark: SparkSession, runs) -> DataFrame:
 
 
 def elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best within-cluster sum of squares over 25 seeded starts, for each k from 2 to 8."""
+    """Best within-cluster sum of squares over 25 seeded starts and a search from the best of them, for each k from 2 to 8."""
     return elbow_table(spark, _sweep(spark, data_dir, SWEEP))
 
 
 def kmeans_restart_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost, passes and convergence of each of the 25 seeded starts at k = 4."""
     runs = _sweep(spark, data_dir, [K])
-    rows = [(r.start, float(r.cost), r.iterations, r.converged, min(r.sizes)) for r in runs]
+    rows = [(r.start, float(r.cost), r.iterations, r.converged, min(r.sizes)) for r in runs if r.start]
     return spark.createDataFrame(
         rows, "start int, total_withinss double, iterations int, converged boolean, smallest_cluster bigint"
     )

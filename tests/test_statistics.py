@@ -201,8 +201,22 @@ def test_costs_are_no_worse_than_the_best_of_random_starts(spark):
 
 
 def test_a_fit_that_cannot_settle_fails(spark):
+    # Points without groups, which a single pass does not settle.
+    x = np.random.default_rng(4).normal(size=(300, 2))
+    df = spark.createDataFrame([(f"p{i:03d}", float(a), float(b)) for i, (a, b) in enumerate(x)], "id string, a double, b double")
     with pytest.raises(ValueError, match="settled"):
-        MultiStartKMeans(featuresCols=["a", "b"], idCol="id", k=4, starts=2, seed=1, maxIter=1).fit(_planted(spark))
+        MultiStartKMeans(featuresCols=["a", "b"], idCol="id", k=4, starts=2, seed=1, maxIter=1).fit(df)
+
+
+def test_swapping_centres_leaves_a_poor_partition():
+    from panelwatch.operators.kmeans_starts import settle, swap_search
+
+    x = np.array([(gx + dx, gy + dy) for gx, gy in [(0, 0), (90, 0), (0, 80), (99, 99)] for dx in (-1, 1) for dy in (-1, 1)], dtype=float)
+    # Two centres in one group and one for two groups: no single point changes sides.
+    poor = settle(x, np.array([[-1, 0], [1, 0], [90, 0], [50, 90]], dtype=float), 100)
+    assert poor[0] > 1000
+    best = swap_search(x, *poor, 100)
+    assert settle(x, best, 100)[0] == pytest.approx(32)
 
 
 def test_entity_features_equal_latest_rows_joined_with_history(spark):
