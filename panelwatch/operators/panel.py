@@ -56,25 +56,6 @@ def rollup_series(
     return cells.groupBy(*out, "date").agg(*aggs)
 
 
-def carried_forward(table: WideTable, *columns: str, value: str, reported: str = "_reported") -> DataFrame:
-    """Long cells in which a missing one repeats the last value that its source row reported before.
-
-    ``reported`` holds the cell as it was; before a row's first value both are null.
-    """
-    cells = table.long_cells("monotonically_increasing_id() AS _row", *columns, value=reported)
-    so_far = Window.partitionBy("_row").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return cells.withColumn(value, F.last(reported, ignorenulls=True).over(so_far)).drop("_row")
-
-
-class RepairedTable(WideTable):
-    """A wide table whose gaps are filled with the last reported counts when it is unpivoted."""
-
-    def long_cells(self, *columns: str, value: str = "value", since: dt.date | None = None) -> DataFrame:
-        source = WideTable(self.layout, self.df, self.headers)
-        cells = carried_forward(source, *columns, value=value).drop("_reported")
-        return cells if since is None else cells.where(F.col("date") >= F.lit(since))
-
-
 def add_daily(df: DataFrame, keys: Sequence[str], measures: dict[str, str]) -> DataFrame:
     """Add ``daily = value - previous row's value`` per entity, ordered by date.
 

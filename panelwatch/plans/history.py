@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwatch.functions.measures import MIN_CONFIRMED
+from panelwatch.operators.cells import carry_forward, with_changed_cells
 from panelwatch.operators.features import FEATURES
-from panelwatch.operators.panel import add_daily, carried_forward, sum_or_zero
+from panelwatch.operators.panel import add_daily, sum_or_zero
 from panelwatch.operators.quantiles import exact_quantiles, iqr_fence
 from panelwatch.operators.ranking import peak_per_group
 from panelwatch.plans.exploration import eligible_ratios
@@ -93,7 +94,10 @@ def repaired_gaps(confirmed: WideTable) -> DataFrame:
     As reported, a missing cell counts nothing in its country's total, so the
     total drops on that day and jumps back on the next.
     """
-    cells = carried_forward(confirmed, "country_region AS country", value="repaired", reported="reported")
+    rows = with_changed_cells(confirmed.with_cells("country_region AS country"), carry_forward, "repaired")
+    days = rows.select("country", F.posexplode(F.arrays_zip("cells", "repaired")).alias("_pos", "_day"))
+    date = f"element_at({confirmed.dates_sql()}, _pos + 1) AS date"
+    cells = days.selectExpr("country", date, "_day.cells AS reported", "_day.repaired AS repaired")
     series = cells.groupBy("country", "date").agg(
         sum_or_zero("reported").alias("reported"),
         sum_or_zero("repaired").alias("repaired"),

@@ -14,11 +14,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwatch.operators.cells import RepairedTable, changed
 from panelwatch.operators.features import entity_features
-from panelwatch.operators.panel import RepairedTable, global_panel, latest_rows, regional_panel
+from panelwatch.operators.panel import global_panel, latest_rows, regional_panel
 from panelwatch.operators.quantiles import flag_above_fence
 from panelwatch.operators.ranking import rows_of_top_groups, top_k
-from panelwatch.plans import exploration, history, ingest, modeling, quality
+from panelwatch.plans import courses, exploration, history, ingest, modeling, quality
 from panelwatch.plans.inputs import global_inputs, global_panel_of, materialize, regional_inputs
 from panelwatch.session import output_dir
 
@@ -119,11 +120,22 @@ def gap_repair_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Stores the panel built from the repaired tables as ``repaired_global_panel``.
     """
     tables = global_inputs(spark, data_dir)
-    repaired = global_panel(*[RepairedTable(t.layout, t.df, t.headers) for t in tables])
+    repaired = global_panel(*[changed(RepairedTable, t) for t in tables])
     write_table(repaired, f"{_out(spark, out_dir)}/repaired_global_panel")
     return history.repaired_gaps(tables[0])
 
 
+def clean_panel_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store new cases and deaths per day and week of every country and state as ``clean_panel``.
+
+    Gaps, one-day spikes and corrections are taken out of every source row
+    first, so that nothing is negative.
+    """
+    countries = courses.clean_counts(*global_inputs(spark, data_dir), "Global")
+    states = courses.clean_counts(*regional_inputs(spark, data_dir), "United States")
+    return write_table(countries.unionByName(states), f"{_out(spark, out_dir)}/clean_panel")
+
+
 def ratio_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the death-ratio fence on every date, to tell lasting anomalies from one-day reporting faults.
 
