@@ -134,3 +134,23 @@ def approx_fence(df: DataFrame, value: str, multiplier: float = 1.5, accuracy: i
     return sketch.select(q1.alias("q1"), q3.alias("q3")).withColumn(
         "upper_limit", F.col("q3") + F.lit(multiplier) * (F.col("q3") - F.col("q1"))
     )
+
+
+def adjusted_p_values(df: DataFrame, p_value: str, name: str = "adjusted_p_value") -> DataFrame:
+    """``df`` with p-values adjusted for their number, so that a limit on them bounds the share of false discoveries.
+
+    Benjamini and Hochberg's step-up rule: the smallest ``p * n / rank`` over all
+    values ``p`` not below the row's own, where ``rank`` counts the values up to
+    ``p``. ``df`` is read twice and should be stored.
+    """
+    ranked = _ranked_values(df.select(F.col(p_value).alias("_x")), [])
+    raised = ranked.select("_x", (F.col("_x") * F.col("_n") / (F.col("_last") + 1)).alias("_raised"))
+    ordered = raised.repartitionByRange("_x").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    # One row per partition: the least value of all later ones.
+    later = Window.orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("_part").agg(F.min("_raised").alias("_least")).select("_part", F.min("_least").over(later).alias("_later"))
+    from_here = Window.partitionBy("_part").orderBy(F.desc("_x")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = ordered.withColumn("_here", F.min("_raised").over(from_here)).join(parts, "_part")
+    # ``least`` skips the null of the last partition.
+    adjusted = found.select(F.col("_x").alias(p_value), F.least("_here", "_later").alias(name))
+    return df.join(adjusted, p_value)

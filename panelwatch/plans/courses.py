@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelwatch.operators.blocks import compare_blocks
 from panelwatch.operators.cells import NewCountsTable, RepairedTable, changed
 from panelwatch.operators.courses import level_stretches, packed_series, search_series, waves
 from panelwatch.operators.panel import add_daily, aligned_series, rollup_series
-from panelwatch.plans.inputs import global_inputs, tables
+from panelwatch.operators.quantiles import adjusted_p_values
+from panelwatch.operators.warping import envelopes, most_similar
+from panelwatch.plans.ingest import country_confirmed_series
+from panelwatch.plans.inputs import global_inputs, materialize, regional_inputs, tables
 from panelwatch.sources.layouts import GLOBAL_KEYS, REGIONAL_KEYS
 from panelwatch.sources.wide import WideTable
 
@@ -23,6 +29,14 @@ USUAL_DAYS = 28
 SPIKE_SCORE = 10
 #: Weekly cases at the peak of a wave.
 WAVE_CASES = 100
+#: Days with so many new cases count for their last digit; a country needs so many of them.
+DIGIT_CASES = 100
+DIGIT_DAYS = 50
+FALSE_DISCOVERIES = 0.05
+#: States are compared with up to so many days of delay, and so many others are named for each.
+SHIFT_DAYS = 28
+SIMILAR = 3
+SERIES_PER_BLOCK = 32
 
 
 def repaired_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +124,70 @@ def significant_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_series(packed, _country_waves, schema)
 
 
+def chance_of_chi_square(x: float, freedom: int) -> float:
+    """The chance that a chi-square variable with an odd number of degrees of freedom is at least ``x``."""
+    term, total = math.sqrt(2 * x / math.pi) * math.exp(-x / 2), 0.0
+    for odd in range(3, freedom + 1, 2):
+        total += term
+        term *= x / odd
+    return math.erfc(math.sqrt(x / 2)) + total
+
+
+def digit_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries whose daily cases have last digits too uneven to be chance, a sign of rounded or invented numbers.
+
+    Days with at least 100 new cases count, and countries with at least 50 such
+    days are tested by chi-square. ``unlikely`` allows for the number of tests: of
+    the countries so marked, about 5% are expected to be marked by chance.
+    """
+
+    @F.pandas_udf("double")
+    def chance(x: pd.Series) -> pd.Series:
+        return x.map(lambda value: chance_of_chi_square(value, 9))
+
+    series = country_confirmed_series(spark, data_dir)
+    daily = add_daily(series, ["country"], {"confirmed": "cases"}).where(F.col("cases") >= DIGIT_CASES)
+    often = [F.count_if(F.col("cases") % 10 == digit) for digit in range(10)]
+    counted = daily.groupBy("country").agg(F.count("*").alias("days"), F.array(*often).alias("_often")).where(F.col("days") >= DIGIT_DAYS)
+    expected = F.col("days") / 10
+    squares = F.aggregate("_often", F.lit(0.0), lambda total, n: total + (n - expected) * (n - expected) / expected)
+    tested = materialize(counted.select("country", "days", squares.alias("chi_square")).withColumn("p_value", chance("chi_square")))
+    adjusted = adjusted_p_values(tested, "p_value")
+    return adjusted.select(*tested.columns, "adjusted_p_value", (F.col("adjusted_p_value") <= FALSE_DISCOVERIES).alias("unlikely"))
+
+
+def similar_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each state the three states whose epidemic took the most similar course, even if some weeks earlier or later.
+
+    Weekly cases are standardized, so size does not count, and compared by
+    dynamic time warping with up to 28 days between paired dates. States without any change are left out.
+    """
+    weeks = clean_counts(*regional_inputs(spark, data_dir), "United States").where("weekly_cases is not null")
+    packed = packed_series(weeks, ["state", "country"], ["weekly_cases"])
+    moving = materialize(packed.where(F.array_min("weekly_cases") < F.array_max("weekly_cases")))
+    blocks = max(1, -(-moving.count() // SERIES_PER_BLOCK))
+    dealt = moving.withColumn("_block", F.pmod(F.xxhash64("state", "country"), F.lit(blocks)).cast("int"))
+
+    def compare(these: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        days = np.array(these["date"].iloc[0], dtype="datetime64[D]").astype(np.int64)
+        x, y = (np.stack(side["weekly_cases"]).astype(float) for side in (these, others))
+        x, y = ((side - side.mean(axis=1, keepdims=True)) / side.std(axis=1, keepdims=True) for side in (x, y))
+        lows, highs = envelopes(y, days, SHIFT_DAYS)
+        found = []
+        for state, country, own in zip(these["state"], these["country"], x):
+            rest = np.flatnonzero((others["state"] != state) | (others["country"] != country))
+            near, squared = most_similar(own, y[rest], lows[rest], highs[rest], days, SHIFT_DAYS, SIMILAR)
+            names = others.iloc[rest[near]]
+            found += zip([state] * len(near), [country] * len(near), names["state"], names["country"], np.sqrt(squared))
+        return pd.DataFrame(found, columns=["state", "country", "similar_state", "similar_country", "distance"])
+
+    schema = "state string, country string, similar_state string, similar_country string, distance double"
+    pairs = [(a, b) for a in range(blocks) for b in range(blocks)]
+    ranks = Window.partitionBy("state", "country").orderBy("distance", "similar_state", "similar_country")
+    ranked = compare_blocks(dealt, pairs, compare, schema).withColumn("rank", F.row_number().over(ranks))
+    return ranked.where(F.col("rank") <= SIMILAR).select("state", "country", "rank", "similar_state", "similar_country", "distance")
+
+
 # Reference SQL (DuckDB): gaps filled per source row, then summed, and judged against the 28 days before.
 _FILLED = """
     r AS (SELECT *, row_number() OVER () AS row_id FROM {table}),

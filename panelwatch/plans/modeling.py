@@ -7,6 +7,7 @@ and the scoring all read them again.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ STARTS = 25
 SEED = 100
 SWEEP = tuple(range(2, 9))
 TARGET = "Cluster_1"
+#: Share of the variance that the common pattern of the features holds.
+PATTERN_SHARE = 0.9
 Z = {f: f"z_{f}" for f in FEATURES}
 RAW_WITHOUT_RATIO = [f for f in FEATURES if f != "death_case_ratio"]
 
@@ -291,6 +294,37 @@ def dual_method_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pattern_residuals(points: DataFrame, key: str, columns: list[str], share: float = PATTERN_SHARE) -> DataFrame:
+    """Distance of each point from the space of the leading principal components that hold ``share`` of the variance.
+
+    The covariance matrix is summed where the points are; only that, with one
+    number per pair of columns, is taken apart here. Constant columns add nothing. ``points`` is read twice.
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    row = points.agg(*[F.covar_pop(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)], *[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    covariance = np.zeros((len(columns), len(columns)))
+    for i, (a, b) in enumerate(pairs):
+        covariance[columns.index(a), columns.index(b)] = covariance[columns.index(b), columns.index(a)] = row[f"c{i}"] or 0.0
+    variance, directions = np.linalg.eigh(covariance)
+    left_out = np.cumsum(np.maximum(variance, 0))  # the smallest ones come first
+    beyond = directions[:, left_out <= (1 - share) * left_out[-1] * (1 + 1e-12)] if left_out[-1] > 0 else directions[:, :0]
+    squares = F.lit(0.0)
+    for direction in beyond.T:
+        along = sum(((F.col(c) - F.lit(row[f"m{i}"])) * float(d) for i, (c, d) in enumerate(zip(columns, direction))), F.lit(0.0))
+        squares = squares + along * along
+    return points.select(key, F.sqrt(squares).alias("residual"))
+
+
+def feature_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries whose features do not fit together the way they do elsewhere, such as many deaths with few cases.
+
+    ``residual`` is the distance of the standardized features from the common
+    pattern, the leading principal components with 90% of the variance; ``unusual`` ones lie above its upper fence.
+    """
+    residuals = materialize(pattern_residuals(materialize(standardized_features(spark, data_dir)), "country", list(FEATURES)))
+    return flag_above_fence(residuals, "residual", flag="unusual").select("country", "residual", "unusual")
+
+
 # Reference SQL (DuckDB) for the raw features, which are fixed by the data.
 COUNTRY_DAILY_FEATURES_SQL = f"""SELECT country, max(daily_cases) AS max_daily_cases, stddev_samp(daily_cases) AS sd_daily_cases,
        count(*) FILTER (WHERE daily_cases < 0) AS negative_case_corrections
