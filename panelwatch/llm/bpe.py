@@ -9,7 +9,8 @@ of lowest rank. Applying it changes two pairs, whose leaves are updated along
 one path each, until the root says that nothing can be merged.
 
 Many pieces are merged at once: trees of one size form the rows of an array,
-and each step takes the root of every row. Pieces that were met before are
+and each step takes the root of every row. Where there are few, as for a very
+long run of letters, each has a tree in a plain list instead. Pieces that were met before are
 taken from a bounded memory of encoded pieces.
 """
 
@@ -34,6 +35,8 @@ VOCABULARY = "byte_bpe_50k.json"
 REMEMBERED_PIECES = 500_000
 #: Leaves of the trees that are merged at once.
 LEAVES_AT_ONCE = 1 << 19
+#: For fewer trees, the steps of an array cost more than those of single lists. The outcome is the same.
+FEW_TREES = 24
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -66,6 +69,7 @@ class Tokenizer:
         pairs = np.array([vocab[a] * self.base + vocab[b] for a, b in merges], dtype=np.int64)
         order = np.argsort(pairs, kind="stable")
         self.pairs, self.ranks = pairs[order], order.astype(np.int64)
+        self.rank_of = dict(zip(pairs.tolist(), range(len(merges))))
         self.merged = np.array([vocab[a + b] for a, b in merges], dtype=np.int64)
         self.pieces = regex.compile(PIECES)
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
@@ -126,6 +130,45 @@ class Tokenizer:
             tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
             width >>= 1
 
+    def merge_one(self, symbols: list[int]) -> list[int]:
+        """What :meth:`merge` leaves of a single piece."""
+        n, base, rank_of = len(symbols), self.base, self.rank_of
+        width = 1 << max(n - 1, 1).bit_length()
+        none = len(rank_of) * width
+        following, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        # A node's key is rank * width + place, as above.
+        ranks = [rank_of.get(a * base + b) for a, b in zip(symbols, symbols[1:])]
+        tree = [none] * width + [none if r is None else r * width + i for i, r in enumerate(ranks)]
+        tree += [none] * (2 * width - len(tree))
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def update(place: int) -> None:
+            after = following[place]
+            rank = rank_of.get(symbols[place] * base + symbols[after]) if after < n else None
+            node, key = width + place, none if rank is None else rank * width + place
+            tree[node] = key
+            while node > 1:
+                other = tree[node ^ 1]
+                node >>= 1
+                key = key if key < other else other
+                if tree[node] == key:
+                    break
+                tree[node] = key
+
+        while tree[1] < none:
+            rank, at = divmod(tree[1], width)
+            gone = following[at]
+            following[at] = after = following[gone]
+            if after < n:
+                before[after] = at
+            symbols[at], symbols[gone], following[gone] = int(self.merged[rank]), -1, n
+            update(gone)
+            update(at)
+            if before[at] >= 0:
+                update(before[at])
+        return [symbol for symbol in symbols if symbol >= 0]
+
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces and remember their ids, as little-endian 32-bit integers."""
         by_width: dict[int, list[tuple[str, bytes]]] = {}
@@ -133,6 +176,11 @@ class Tokenizer:
             raw = piece.encode()
             by_width.setdefault(1 << (len(raw) - 1).bit_length(), []).append((piece, raw))
         for width, group in by_width.items():
+            if len(group) < FEW_TREES:
+                for piece, raw in group:
+                    ids = self.merge_one(self.byte_ids[np.frombuffer(raw, dtype=np.uint8)].tolist())
+                    self.memory[piece] = np.array(ids, dtype="<u4").tobytes()
+                continue
             step = max(1, LEAVES_AT_ONCE // width)
             for start in range(0, len(group), step):
                 part = group[start : start + step]

@@ -35,10 +35,12 @@ MIN_SHARED_BYTES = 100
 GZIP_LEVEL = 4
 GZIP_START, PLAIN_START = b"\x1f\x8b\x08", b"WARC/1."
 NEXT_RECORD = re.compile(re.escape(GZIP_START) + b"|" + re.escape(PLAIN_START))
-LENGTH = re.compile(rb"\r\ncontent-length:\s*([0-9]{1,10})\s*\r\n", re.I)
+LENGTH = re.compile(rb"\r\ncontent-length:\s*([0-9]+)\s*\r\n", re.I)
+#: Where a record's header ends, or the next record starts in its place.
+HEADER_END = re.compile(b"\r\n(\r\n|" + re.escape(PLAIN_START) + b")")
 READ_BYTES = 1 << 20
-#: A record that claims more than this is taken for damaged.
-MAX_RECORD_BYTES = 1 << 30
+#: Deflated bytes grow by this factor at most. A record that claims to be longer than what is left of its file can hold is damaged.
+MOST_INFLATION = 1032
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -95,7 +97,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Each task attempt writes a file of its own, and only those of successful
     attempts are returned, so lost executors and repeated tasks leave no
-    record twice in the result.
+    record twice in the result. A null page is an empty one, and repeated rows
+    each have a record. Of equal pages, those with the smallest id are
+    responses; one without an id is a response and is read back without it.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit(""))
@@ -174,15 +178,18 @@ def _until_damage(unpacker, piece: bytes) -> bytes:
     return bytes(content)
 
 
-def _take_records(content: bytearray, last: bool) -> Iterator[tuple[dict[str, str], bytes] | DamagedRecord]:
-    """Take all complete records off the front of ``content``; after a failed check, go on at the next version line."""
+def _take_records(content: bytearray, last: bool, most: int) -> Iterator[tuple[dict[str, str], bytes] | DamagedRecord]:
+    """Take all complete records off the front of ``content``; after a failed check, go on at the next version line.
+
+    A record of more than ``most`` bytes is not waited for.
+    """
     at = 0
     while at < len(content):
-        head_end = content.find(b"\r\n\r\n", at, at + READ_BYTES)
+        head_end = content.find(b"\r\n\r\n", at)
         length = LENGTH.search(content, at, head_end + 2) if head_end >= 0 else None
-        end = head_end + 8 + int(length[1]) if length else min(len(content), at + READ_BYTES)
-        whole = end <= len(content) if length else head_end >= 0 or len(content) - at >= READ_BYTES
-        if not whole and not last and end - at <= MAX_RECORD_BYTES:
+        end = head_end + 8 + int(length[1]) if length else len(content) if head_end < 0 else head_end + 4
+        started = PLAIN_START.startswith(content[at : at + len(PLAIN_START)])
+        if not last and started and (head_end < 0 or len(content) < end <= at + most):
             break
         try:
             headers, block, size = parse_record(bytes(content[at:end]))
@@ -201,7 +208,7 @@ def _read_member(file: pa.NativeFile, at: int, size: int) -> Iterator[Entry]:
     content, held, problem = bytearray(), None, None
     for piece, end, error in _unpacked(file, at, size):
         content += piece
-        for taken in _take_records(content, end is not None or error is not None):
+        for taken in _take_records(content, end is not None or error is not None, MOST_INFLATION * (size - at)):
             if isinstance(taken, DamagedRecord):
                 problem = problem or str(taken)
             elif error is None or taken[0].get("warc-block-digest", "").startswith("sha256:"):  # else nothing vouches for it
@@ -225,9 +232,11 @@ def _read_member(file: pa.NativeFile, at: int, size: int) -> Iterator[Entry]:
 def _read_plain(file: pa.NativeFile, at: int, size: int) -> Entry:
     """The uncompressed record at ``at``."""
     head = file.read_at(min(READ_BYTES, size - at), at)
+    while at + len(head) < size and not HEADER_END.search(head):
+        head += file.read_at(min(len(head), size - at - len(head)), at + len(head))
     length = LENGTH.search(head.partition(b"\r\n\r\n")[0] + b"\r\n")
     needed = head.find(b"\r\n\r\n") + 8 + (int(length[1]) if length else 0)
-    if needed > min(MAX_RECORD_BYTES, size - at):
+    if needed > size - at:
         raise DamagedRecord("wrong length")
     headers, block, length = parse_record(head if needed <= len(head) else file.read_at(needed, at))
     return Entry(at, at + length, headers, block)
@@ -285,7 +294,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     Columns: ``archive``, ``start`` and ``end`` (bytes), ``problem`` (null for
     records), ``record_type``, ``page_id``, ``url``, ``payload_bytes``,
     ``payload_digest`` (computed anew for responses, as declared for revisits),
-    ``refers_to`` and ``payload``.
+    ``refers_to`` and ``payload``. Each archive is read by a task of its own;
+    ``archives`` is read twice and should be stored.
     """
     fields = [
         ("archive", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("problem", pa.string()), ("record_type", pa.string()),
@@ -324,7 +334,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                             held, size = [], 0
                     yield pa.RecordBatch.from_pylist(held, schema=pa.schema(fields))
 
-    return archives.repartition("archive").mapInArrow(
+    return archives.repartition(max(1, archives.count())).mapInArrow(
         read,
         "archive string, start long, end long, problem string, record_type string, page_id long, url string,"
         " payload_bytes long, payload_digest string, refers_to long, payload binary",

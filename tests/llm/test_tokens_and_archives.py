@@ -47,6 +47,19 @@ def test_encoding_equals_the_tokenizers_library(spark, vocabularies):
     assert bpe.round_trip(docs.limit(0)).count() == 0
 
 
+def test_long_runs_of_letters(vocabularies):
+    """Single trees in lists and many in an array give the library's ids; time grows with the length only."""
+    import tokenizers
+
+    path = f"{vocabularies}/{bpe.VOCABULARY}"
+    reference, rng = tokenizers.Tokenizer.from_file(path), random.Random(3)
+    texts = ["".join(rng.choices(letters, k=80_000)) for letters in ("acgt", "abcdefghijklmnopqrstuvwxyz")]
+    texts += ["".join(rng.choices("abcdehinrst", k=rng.randint(1, 30))) for _ in range(200)]
+    for some in (texts[:2], texts[2:], texts[5:9]):
+        encoded = bpe.Tokenizer(path).encode(some)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [reference.encode(t, add_special_tokens=False).ids for t in some]
+
+
 def test_ledger_follows_inserts_deletes_and_revisions(spark, vocabularies, workdir):
     length = {text: len(_encoding(f"{vocabularies}/byte_bpe_50k.tiktoken").encode_ordinary(text)) for text in ("one two", "three", "three four")}
     schema = "source string, lang string, text string, sign int"
@@ -144,6 +157,26 @@ def test_archived_pages_come_back(spark, workdir):
     assert warc.write_archives(pages.limit(0), folder).count() == 0
 
 
+def test_archives_are_read_side_by_side(spark, workdir):
+    pages = spark.range(50).selectExpr("id AS page_id", "'u' AS url", "repeat(id, 200) AS html").repartition(50)
+    archives = warc.write_archives(pages, f"{workdir}/warc")
+    read = warc.read_archives(archives, f"{workdir}/warc").selectExpr("page_id", "spark_partition_id() AS task").collect()
+    assert sorted(r["page_id"] for r in read) == list(range(50))
+    assert len({r["task"] for r in read}) > min(10, archives.count() - 1)
+
+
+@pytest.mark.parametrize("many_in_a_member", [False, True])
+def test_very_long_headers_are_read(many_in_a_member):
+    """A header of over two megabytes, and a record that claims, wrongly, to be far longer than its file."""
+    records = [warc.record({"WARC-Record-ID": str(i), "WARC-Target-URI": "u" * (2_500_000 if i == 1 else 5)}, b"block") for i in range(4)]
+    whole = [zlib.decompress(r, 31) for r in records]
+    whole[2] = whole[2].replace(b"Content-Length: 5", b"Content-Length: 55555555555")
+    for archive in (b"".join(whole), zlib.compress(b"".join(whole), wbits=31) if many_in_a_member else b"".join(records[:2] + records[3:])):
+        entries = list(warc.read_archive(pa.PythonFile(io.BytesIO(archive), mode="r")))
+        assert [e.headers["warc-record-id"] for e in entries if e.problem is None] == ["0", "1", "3"]
+        assert len(entries[1].headers["warc-target-uri"]) == 2_500_000
+
+
 def plain(member):
     return zlib.decompress(member, 31)
 
