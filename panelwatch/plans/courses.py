@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelwatch.functions.measures import percent
 from panelwatch.operators.blocks import compare_blocks
 from panelwatch.operators.cells import NewCountsTable, RepairedTable, changed
 from panelwatch.operators.courses import level_stretches, packed_series, search_series, waves
@@ -36,6 +37,8 @@ FALSE_DISCOVERIES = 0.05
 #: States are compared with up to so many days of delay, and so many others are named for each.
 SHIFT_DAYS = 28
 SIMILAR = 3
+#: Deaths are looked for up to so many days after cases.
+MOST_DELAY = 42
 SERIES_PER_BLOCK = 32
 
 
@@ -124,6 +127,52 @@ def significant_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_series(packed, _country_waves, schema)
 
 
+def _at(days: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values on the wanted days; NaN on days without one."""
+    place = np.minimum(np.searchsorted(days, wanted), len(days) - 1)
+    return np.where(days[place] == wanted, values[place], np.nan)
+
+
+def rank_correlation(x: np.ndarray, y: np.ndarray) -> float | None:
+    """Pearson's correlation of the ranks, equal values sharing their mean rank; None if a side is constant or a single pair."""
+    ranks = [pd.Series(side).rank().to_numpy() for side in (x, y)]
+    if len(x) < 2 or any(side.min() == side.max() for side in ranks):
+        return None
+    return float(np.corrcoef(*ranks)[0, 1])
+
+
+def best_delay(days: np.ndarray, cases: np.ndarray, deaths: np.ndarray) -> tuple[int, float] | None:
+    """The delay with the highest rank correlation between deaths and earlier cases, the smallest of equals; None if there is none."""
+    found = []
+    for delay in range(MOST_DELAY + 1):
+        earlier = _at(days, days - delay, cases)
+        both = ~(np.isnan(earlier) | np.isnan(deaths))
+        found.append((rank_correlation(earlier[both], deaths[both]), delay))
+    known = [(r, delay) for r, delay in found if r is not None]
+    highest = max((r for r, _ in known), default=None)
+    return next(((delay, r) for r, delay in known if r > highest - 1e-12), None)
+
+
+def _quarterly_deaths(country: str, dates: np.ndarray, *series: np.ndarray) -> Iterator[tuple]:
+    cases, deaths, weekly_cases, weekly_deaths = (np.asarray(values, dtype=float) for values in series)
+    days = np.array(dates, dtype="datetime64[D]").astype(np.int64)
+    best = best_delay(days, weekly_cases, weekly_deaths)
+    if best:
+        table = pd.DataFrame({"quarter": pd.PeriodIndex(dates, freq="Q"), "cases": np.nan_to_num(_at(days, days - best[0], cases)), "deaths": deaths})
+        for quarter, n, died in table.groupby("quarter").sum().itertuples():
+            yield country, quarter.start_time.date(), *best, int(n), int(died)
+
+
+def delayed_deaths(weeks: DataFrame) -> DataFrame:
+    """Per country and quarter, its deaths and the cases that many days earlier as deaths follow cases in the country.
+
+    ``weeks`` are rows of :func:`clean_counts`. Days before the first count no cases. Countries whose cases or deaths never change have no row.
+    """
+    packed = packed_series(weeks, ["country"], ["new_cases", "new_deaths", "weekly_cases", "weekly_deaths"])
+    schema = "country string, quarter_start date, delay_days int, correlation double, cases bigint, deaths bigint"
+    return search_series(packed, _quarterly_deaths, schema).withColumn("death_case_percent", percent("deaths", "cases"))
+
+
 def chance_of_chi_square(x: float, freedom: int) -> float:
     """The chance that a chi-square variable with an odd number of degrees of freedom is at least ``x``."""
     term, total = math.sqrt(2 * x / math.pi) * math.exp(-x / 2), 0.0

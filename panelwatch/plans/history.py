@@ -59,16 +59,15 @@ def large_countries_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.where("last_large_date is not null").select("country", "max_confirmed", "last_large_date", *latest).where(left_out)
 
 
-def dated_ratios(panel: DataFrame) -> DataFrame:
-    """Date, country and death-to-case percentage, null where the country is not eligible that day."""
-    eligible = eligible_ratios(panel).select("date", "country", "death_case_percent")
-    return panel.select("date").distinct().join(eligible, "date", "left")
+def daily_ratios(panel: DataFrame) -> DataFrame:
+    """Date, country and death-to-case percentage of every country on the days on which it is eligible."""
+    return eligible_ratios(panel).select("date", "country", "death_case_percent")
 
 
-def daily_fences(ratios: DataFrame) -> DataFrame:
-    """One row per date of :func:`dated_ratios`: eligible countries, quartiles and upper fence."""
+def daily_fences(panel: DataFrame, ratios: DataFrame) -> DataFrame:
+    """One row per date of the panel: eligible countries, quartiles and upper fence of their percentages."""
     fences = iqr_fence(ratios, "death_case_percent", by=["date"]).select("date", "n", "q1", "q3", "upper_limit")
-    dates = ratios.select("date").distinct().join(fences, "date", "left")
+    dates = panel.select("date").distinct().join(fences, "date", "left")
     return dates.select("date", F.coalesce("n", F.lit(0)).alias("eligible"), "q1", "q3", "upper_limit")
 
 
@@ -77,7 +76,7 @@ def flagged_days(ratios: DataFrame, fences: DataFrame) -> DataFrame:
     # One row per day of the calendar: small however many countries there are.
     limits = F.broadcast(fences.select("date", "upper_limit"))
     flagged = F.col("death_case_percent") > F.col("upper_limit")
-    days = ratios.where("death_case_percent is not null").join(limits, "date").withColumn("_flagged", F.when(flagged, F.col("date")))
+    days = ratios.join(limits, "date").withColumn("_flagged", F.when(flagged, F.col("date")))
     per = days.groupBy("country").agg(
         F.count("*").alias("days_eligible"),
         F.count("_flagged").alias("days_flagged"),

@@ -10,6 +10,8 @@ the folder ``panelwatch`` in ``spark.checkpoint.dir``, the same for every sessio
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ from panelwatch.operators.quantiles import flag_above_fence
 from panelwatch.operators.ranking import rows_of_top_groups, top_k
 from panelwatch.plans import courses, exploration, history, ingest, modeling, quality
 from panelwatch.plans.inputs import global_inputs, global_panel_of, materialize, regional_inputs
-from panelwatch.session import output_dir
+from panelwatch.session import output_dir, shared_dir
+from panelwatch.sources.published import store_published, write_published
+from panelwatch.sources.wide import load_tables
 
 
 def _out(spark: SparkSession, out_dir: str | None) -> str:
@@ -136,13 +140,28 @@ def clean_panel_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_table(countries.unionByName(states), f"{_out(spark, out_dir)}/clean_panel")
 
 
+def death_delay_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """By how many days deaths follow cases in each country, and who lost unusually many of those cases in a quarter.
+
+    Covers the countries of the latest ratios. Stores ``death_delays``: each country's delay and its rank correlation.
+    """
+    weeks = courses.clean_counts(*global_inputs(spark, data_dir), "Global")
+    chosen = weeks.join(exploration.latest_ratios(spark, data_dir).select("country"), "country", "left_semi")
+    quarters = materialize(courses.delayed_deaths(chosen))
+    write_table(quarters.select("country", "delay_days", "correlation").distinct(), f"{_out(spark, out_dir)}/death_delays")
+    flagged = flag_above_fence(quarters, "death_case_percent", by=["quarter_start"], flag="above_fence")
+    columns = "country", "quarter_start", "delay_days", "cases", "deaths", "death_case_percent"
+    return flagged.select(*columns, F.coalesce("above_fence", F.lit(False)).alias("above_fence"))
+
+
 def ratio_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the death-ratio fence on every date, to tell lasting anomalies from one-day reporting faults.
 
     Stores ``daily_ratio_fences``: per date the eligible countries, quartiles and fence.
     """
-    ratios = materialize(history.dated_ratios(materialize(global_panel_of(spark, data_dir))))
-    fences = write_table(history.daily_fences(ratios), f"{_out(spark, out_dir)}/daily_ratio_fences")
+    panel = materialize(global_panel_of(spark, data_dir))
+    ratios = materialize(history.daily_ratios(panel))
+    fences = write_table(history.daily_fences(panel, ratios), f"{_out(spark, out_dir)}/daily_ratio_fences")
     return history.flagged_days(ratios, fences)
 
 
@@ -192,3 +211,11 @@ def report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         part = rows.select(F.lit(method).alias("method"), *filled)
         findings = part if findings is None else findings.unionByName(part)
     return write_table(findings, f"{out}/findings")
+
+
+def csv_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The findings of :func:`report_job` from the four published CSV files, which are written first."""
+    folder = f"{shared_dir(spark)}/published-{uuid.uuid4().hex}"
+    write_published(load_tables(spark, data_dir), f"{folder}/csv")
+    store_published(spark, f"{folder}/csv", f"{folder}/typed")
+    return report_job(spark, f"{folder}/typed", out_dir)

@@ -109,7 +109,7 @@ def validate_headers(layout: WideLayout, headers: tuple[DateColumn, ...]) -> Non
         raise ValueError(f"{layout.name}: no date columns")
 
 
-def _read_csv(spark: SparkSession, path: str, layout: WideLayout) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, layout: WideLayout, null_value: str, trim: bool) -> DataFrame:
     # Read as a row: as column names, repeated headers would be told apart by numbers.
     first = spark.read.option("escape", '"').option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True).csv(path).first()
     header = [name or "" for name in first or ()]
@@ -123,10 +123,10 @@ def _read_csv(spark: SparkSession, path: str, layout: WideLayout) -> DataFrame:
     return (
         spark.read.schema(T.StructType(fields))
         .option("header", True)
-        .option("nullValue", "NA")
+        .option("nullValue", null_value)
         .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", True)
-        .option("ignoreTrailingWhiteSpace", True)
+        .option("ignoreLeadingWhiteSpace", trim)
+        .option("ignoreTrailingWhiteSpace", trim)
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -138,12 +138,17 @@ def read_wide(
     layout: WideLayout,
     fmt: str = "parquet",
     validate: bool = True,
+    null_value: str = "NA",
+    trim: bool = True,
 ) -> WideTable:
-    """Read one wide table; every non-id column must be a date header."""
+    """Read one wide table; every non-id column must be a date header.
+
+    In CSV files, fields that hold ``null_value`` or nothing are null, and outer spaces go unless ``trim`` is false.
+    """
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = _read_csv(spark, path, layout)
+        df = _read_csv(spark, path, layout, null_value, trim)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     missing = [name for name in layout.id_names if name not in df.columns]
@@ -170,11 +175,11 @@ def stored_at(spark: SparkSession, base: str, layout: WideLayout) -> tuple[str,
 
 
 def load_tables(
-    spark: SparkSession, base: str, names: tuple[str, ...] = tuple(LAYOUTS), validate: bool = True
+    spark: SparkSession, base: str, names: tuple[str, ...] = tuple(LAYOUTS), validate: bool = True, **csv_options: str | bool
 ) -> dict[str, WideTable]:
-    """Read a set of named wide tables stored under one base location, as Parquet or else as CSV."""
+    """Read a set of named wide tables stored under one base location, as Parquet or else as CSV (see :func:`read_wide`)."""
     tables = {}
     for name in names:
         path, fmt = stored_at(spark, base, LAYOUTS[name])
-        tables[name] = read_wide(spark, path, LAYOUTS[name], fmt, validate)
+        tables[name] = read_wide(spark, path, LAYOUTS[name], fmt, validate, **csv_options)
     return tables

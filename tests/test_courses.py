@@ -128,3 +128,30 @@ def test_queries_equal_their_reference_sql(spark, data_root, workdir, scale):
     ):
         expected = con.sql(f"SELECT {', '.join(found.columns)} FROM ({sql})").fetchall()
         assert [re.sub(r"\.0\b", "", repr(r)) for r in rows(found)] == [re.sub(r"\.0\b", "", repr(r)) for r in sorted(expected, key=repr)]
+
+
+def test_delays_between_cases_and_deaths(spark, tmp_path, workdir):
+    """Deaths are a tenth of the cases nine days before; a country without deaths is left out."""
+    rng = random.Random(4)
+    new = [rng.randrange(5000, 9000) for _ in range(139)]
+    died = [0] * 9 + [n // 10 for n in new[:-9]]
+    cases, deaths = np.cumsum([200_000, *new]).tolist(), np.cumsum([0, *died]).tolist()
+    folder = write(tmp_path, [("A", cases), ("None", cases), ("Small", [1] * 140)], [("A", deaths), ("None", [0] * 140), ("Small", [1] * 140)])
+    got = jobs.death_delay_job(spark, folder, workdir).toPandas().sort_values("quarter_start")
+    assert list(got["country"]) == ["A", "A"] and list(got["delay_days"]) == [9, 9]
+    assert list(got["quarter_start"]) == [dt.date(2021, 1, 1), dt.date(2021, 4, 1)]
+    clean = {r["date"]: r for r in courses.clean_counts(*courses.global_inputs(spark, folder), "Global").where("country = 'A'").collect()}
+    for quarter, cases, deaths, share in zip(got["quarter_start"], got["cases"], got["deaths"], got["death_case_percent"]):
+        days = [d for d in clean if (d.month - 1) // 3 == (quarter.month - 1) // 3]
+        earlier = [clean.get(d - dt.timedelta(9)) for d in days]
+        assert deaths == sum(clean[d]["new_deaths"] for d in days)
+        assert cases == sum(r["new_cases"] for r in earlier if r)
+        assert share == pytest.approx(deaths / cases * 100)
+    stored = spark.read.parquet(f"{workdir}/death_delays").collect()
+    assert [r["delay_days"] for r in stored] == [9] and stored[0]["correlation"] > 0.9
+
+
+def test_rank_correlation():
+    assert courses.rank_correlation(np.array([1, 2, 2, 5]), np.array([1, 7, 7, 9])) == pytest.approx(1)
+    assert courses.rank_correlation(np.array([1, 2, 3.0]), np.array([9, 4, 5.0])) == pytest.approx(-0.5)
+    assert courses.rank_correlation(np.array([1, 1.0]), np.array([1, 2.0])) is None
