@@ -79,7 +79,7 @@ def test_adjusted_p_values(spark):
     assert [r["a"] for r in sorted(adjusted_p_values(df, "p", "a").collect(), key=lambda r: r["i"])] == pytest.approx(expected)
 
 
-def test_rounded_counts_are_unlikely(spark, data_root, tmp_path):
+def test_rounded_counts_are_unlikely(spark, tmp_path):
     """Made-up countries: one reports multiples of five, the others what comes."""
     from test_courses import write
 
