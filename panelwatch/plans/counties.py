@@ -14,6 +14,7 @@ from panelwatch.functions.measures import per_capita, ratio
 from panelwatch.operators.blocks import local_outlier_scores
 from panelwatch.operators.cells import matrix
 from panelwatch.operators.features import FEATURES
+from panelwatch.operators.isolation import splits_needed
 from panelwatch.operators.quantiles import flag_above_fence
 from panelwatch.plans.inputs import materialize, tables
 from panelwatch.plans.modeling import Z, preprocessing_stages
@@ -148,3 +149,22 @@ def local_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     points = materialize(scaled.groupBy(*axes).agg(F.min("uid").alias("point"), F.count("*").alias("weight")))
     scores = points.join(local_outlier_scores(points, axes, NEIGHBOURS), "point", "left").select(*axes, "outlier_score")
     return scaled.join(scores, axes, "left").select("uid", "combined_key", "outlier_score")
+
+
+def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties that report in an unusual way: with many gaps, standstills, corrections or sudden jumps.
+
+    ``splits_needed`` says how many random cuts set a county apart from all that report differently, on average;
+    the fewer, the more unusual. A jump counts relative to the county's largest cell. Counties without any known
+    daily change have no row; a repeated row counts once.
+    """
+    (confirmed,) = tables(spark, data_dir, "regional_confirmed")
+    reported = daily_statistics(confirmed.with_cells("uid", "combined_key")).where("changes > 0").dropDuplicates(["uid"])
+    jump = F.coalesce(ratio("max_change", "largest_cell"), F.lit(0.0)).alias("jump")
+    habits = materialize(
+        reported.select("uid", "combined_key", "missing_cells", "unchanged_days", "negative_days", F.col("max_change").alias("largest_change"), jump)
+    )
+    axes = ["missing_cells", "unchanged_days", "negative_days", "jump"]
+    points = materialize(habits.groupBy(*axes).agg(F.min("uid").alias("point")))
+    scores = points.join(splits_needed(points, "point", axes), "point").select(*axes, "splits_needed")
+    return habits.join(scores, axes).drop("jump").select("uid", "combined_key", *axes[:3], "largest_change", "splits_needed")

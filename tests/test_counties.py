@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from panelwatch.operators.blocks import local_outlier_scores
+from panelwatch.operators.isolation import splits_needed
 from panelwatch.plans import counties
 
 IDS = "UID,iso2,iso3,code3,FIPS,Admin2,Province_State,Country_Region,Lat,Long_,Combined_Key"
@@ -102,3 +103,47 @@ def test_local_outliers_of_counties(spark, tmp_path):
     x = np.array(x)
     assert got == pytest.approx(dict(enumerate(outlier_factors((x - x.mean(0)) / x.std(0, ddof=1), 10))))
     assert max(got, key=got.get) == 7
+
+
+def cuts_by_recursion(x, members, rng, cuts):
+    """One random tree, group by group."""
+    varying = [axis for axis in range(x.shape[1]) if np.ptp(x[members, axis]) > 0]
+    if varying:
+        axis = rng.choice(varying)
+        values = x[members, axis]
+        cut = rng.uniform(values.min(), values.max())
+        cuts[members] += 1
+        cuts_by_recursion(x, members[values <= cut], rng, cuts)
+        cuts_by_recursion(x, members[values > cut], rng, cuts)
+
+
+@pytest.mark.parametrize("group_points", [1000, 25])
+def test_splits_needed_equal_trees_grown_by_recursion(spark, group_points):
+    """Points with a far one, and an axis that never varies; large groups are cut by all tasks together."""
+    rng = np.random.default_rng(5)
+    x = np.unique(np.concatenate([rng.integers(0, 9, (40, 2)), [[60, 3]]]), axis=0)
+    x = np.column_stack([x, np.ones(len(x), int)])
+    cuts = np.zeros(len(x))
+    for _ in range(4000):
+        cuts_by_recursion(x, np.arange(len(x)), rng, cuts)
+    points = spark.createDataFrame([(i, *map(int, at)) for i, at in enumerate(x)], "id long, a long, b long, c long")
+    got = {r["id"]: r["splits_needed"] for r in splits_needed(points, "id", ["a", "b", "c"], group_points=group_points).collect()}
+    assert got == pytest.approx(dict(enumerate(cuts / 4000)), rel=0.1)
+    assert min(got, key=got.get) == len(x) - 1
+
+
+def test_isolation_of_counties_that_report_oddly(spark, tmp_path):
+    """Equal habits share a score; gaps, corrections, zeros, a repeated row and silent counties."""
+    rng = random.Random(7)
+    rows = [(uid, 1, 1, 1, np.cumsum([50] + [rng.choice([0, 9, 10, 11]) for _ in range(29)]).tolist(), [0] * 30) for uid in range(40)]
+    rows[6] = (6, 1, 1, 1, [None if i % 3 == 2 else 5 * (i % 2) for i in range(30)], [0] * 30)
+    rows += [(50, 1, 1, 1, [0] * 30, [0] * 30), (51, 1, 1, 1, [0] * 30, [0] * 30), rows[3]]
+    rows += [(52, 1, 1, 1, [None] * 30, [0] * 30), (53, 1, 1, 1, [7, None] * 15, [0] * 30)]
+    got = {r["uid"]: r for r in counties.isolation_scores(spark, write(tmp_path, rows)).collect()}
+    assert got.keys() == {*range(40), 50, 51}
+    odd = got[6]
+    change = [b - a for a, b in zip(rows[6][4], rows[6][4][1:]) if None not in (a, b)]
+    assert (odd["missing_cells"], odd["unchanged_days"], odd["negative_days"], odd["largest_change"]) == (10, 0, sum(c < 0 for c in change), 5)
+    assert (got[50]["unchanged_days"], got[50]["largest_change"]) == (29, 0)
+    assert got[50]["splits_needed"] == got[51]["splits_needed"]
+    assert min(got, key=lambda uid: got[uid]["splits_needed"]) == 6
