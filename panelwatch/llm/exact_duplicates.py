@@ -5,13 +5,17 @@ one space. The index has one entry per distinct text, filed under a 64-bit
 hash of its bytes. A directory over the leading hash bits says which bucket
 holds an entry: as long as a bucket is overfull, the directory doubles, which
 splits that bucket on its next bit and leaves the others whole. A bucket is a
-range of hashes; its owner task writes it as one stretch of a Parquet file, so
-looking up a hash reads only the row groups whose range holds it. Texts whose
-hashes collide are chained as separate entries of their bucket, because entries
-are formed by comparing bytes.
+range of hashes with one owner task, which writes it as one stretch of a
+Parquet file, so looking up a hash reads only the row groups whose range holds
+it.
 
-Everything runs as DataFrame operations. Equal texts are merged before the
-shuffle, so a text with very many copies leaves each input task once.
+A hash that occurs once belongs to a text without copies, whose bytes need no
+comparison and are not sent anywhere. All other texts go to the owner of their
+bucket, which compares their bytes: equal ones share an entry, and texts whose
+hashes collide are chained as separate entries.
+
+Everything runs as DataFrame operations. Equal texts are merged on their way,
+so a text with very many copies reaches its owner a bounded number of times.
 """
 
 from __future__ import annotations
@@ -26,20 +30,21 @@ SPACE_RUN = r"[\x20\x09-\x0D]+"
 BUCKET_ENTRIES = 1_000
 #: Directory bits beyond those that evenly spread hashes need.
 SPARE_BITS = 3
+#: Groups of input tasks that merge equal texts before these go to their owner, which gets each text so many times at most.
+MERGING_GROUPS = 500
 
 
 def normalised(text: F.Column) -> F.Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE_RUN, " ")
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
-    """One entry per distinct text: ``key``, ``text_sha256``, ``keep_id`` (smallest ``doc_id``) and ``group_size``."""
-    return (
-        docs.select("doc_id", normalised(F.col("text")).alias("body"))
-        .groupBy(F.xxhash64("body").alias("key"), "body")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
-    )
+def text_key(body: F.Column) -> F.Column:
+    """The hash under which a normalised text is filed."""
+    return F.xxhash64(body)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", normalised(F.col("text")).alias("body")).withColumn("key", text_key(F.col("body")))
 
 
 def directory(slots: DataFrame, bits: int, bucket_entries: int) -> DataFrame:
@@ -56,14 +61,30 @@ def directory(slots: DataFrame, bits: int, bucket_entries: int) -> DataFrame:
     return doubled.join(whole, ["depth", "bucket"]).groupBy("slot").agg(F.min_by("bucket", "depth").alias("bucket"))
 
 
+def _compared(texts: DataFrame) -> DataFrame:
+    """One entry per distinct ``body``, formed by the owner of its ``bucket``."""
+    merging = texts.withColumn("group", F.spark_partition_id() % MERGING_GROUPS)
+    merged = merging.groupBy("group", "bucket", "key", "body").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Partitioned by bucket already, so comparing the bytes within a bucket moves nothing.
+    owned = merged.repartition("bucket").groupBy("bucket", "key", "body")
+    return owned.agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")).withColumn("text_sha256", F.sha2("body", 256))
+
+
 def build_index(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """Write the index of the distinct texts of ``docs`` to shared files and return it as a table."""
-    entries = stored(distinct_texts(docs), "distinct-texts")
-    bits = min(62, (entries.count() // bucket_entries).bit_length() + SPARE_BITS)
-    entries = entries.withColumn("slot", F.expr(f"shiftrightunsigned(key, {64 - bits})"))
-    slots = entries.groupBy("slot").agg(F.count("*").alias("entries"))
-    filed = entries.join(directory(slots, bits, bucket_entries), "slot").drop("slot")
-    return stored(filed.repartitionByRange("bucket").sortWithinPartitions("bucket", "key"), "text-index")
+    """Write the index of the distinct texts of ``docs`` to shared files and return it as a table.
+
+    It has ``bucket``, ``key``, ``text_sha256``, ``keep_id`` (smallest ``doc_id``) and ``group_size``.
+    """
+    texts = _keyed(docs)
+    once = F.min(F.sha2("body", 256)).alias("text_sha256"), F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    keys = stored(texts.groupBy("key").agg(*once), "text-keys")
+    bits = min(62, (keys.count() // bucket_entries).bit_length() + SPARE_BITS)
+    keys = keys.withColumn("slot", F.expr(f"shiftrightunsigned(key, {64 - bits})"))
+    slots = keys.groupBy("slot").agg(F.count("*").alias("entries"))
+    filed = keys.join(directory(slots, bits, bucket_entries), "slot").select("bucket", "key", "text_sha256", "keep_id", "group_size")
+    shared = _compared(texts.join(filed.where("group_size > 1").select("key", "bucket"), "key")).select(filed.columns)
+    entries = filed.where("group_size = 1").unionByName(shared)
+    return stored(entries.repartitionByRange("bucket").sortWithinPartitions("bucket", "key"), "text-index")
 
 
 def find_duplicates(docs: DataFrame, index: DataFrame) -> DataFrame:
@@ -75,9 +96,7 @@ def find_duplicates(docs: DataFrame, index: DataFrame) -> DataFrame:
     is kept only if no equal text has an id; rows that repeat an id with an
     equal text share one answer.
     """
-    keyed = docs.select("doc_id", normalised(F.col("text")).alias("body")).select(
-        "doc_id", F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("text_sha256")
-    )
+    keyed = _keyed(docs).select("doc_id", "key", F.sha2("body", 256).alias("text_sha256"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return keyed.join(index, ["key", "text_sha256"]).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 

@@ -7,6 +7,9 @@ import re
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
+
+from panelwatch.llm import exact_duplicates
 from panelwatch.llm.components import connected_components
 from panelwatch.llm.exact_duplicates import build_index, drop_duplicates, find_duplicates
 from panelwatch.llm.repeated_passages import without_repeats
@@ -52,6 +55,27 @@ def test_exact_copies(spark):
     assert {r["doc_id"] for r in left.collect()} == {m[0] for m in groups.values()}
 
 
+def test_buckets_of_the_text_index_are_split_ranges(spark):
+    docs = documents(spark, [*(f"text {i % 300}" for i in range(500)), *["hot"] * 400])
+    entries = build_index(docs, bucket_entries=20).collect()
+    assert len(entries) == 301 and sum(e["group_size"] for e in entries) == 900
+    buckets = {}
+    for entry in entries:
+        buckets.setdefault(entry["bucket"], []).append(entry["key"] % 2**64)
+    ranges = sorted((min(keys), max(keys), bucket) for bucket, keys in buckets.items())
+    assert len(buckets) > 15 and max(map(len, buckets.values())) <= 20
+    assert [r[2] for r in ranges] == sorted(buckets) and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_texts_with_equal_hashes_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "text_key", lambda body: F.length(body).cast("long"))
+    docs = documents(spark, ["aa", "bb", "aa", "c", "bb", "dd", "a a"])
+    found = find_duplicates(docs, build_index(docs)).collect()
+    assert sorted((r["doc_id"], r["keep_id"], r["group_size"]) for r in found) == [
+        (0, 0, 2), (1, 1, 2), (2, 0, 2), (3, 3, 1), (4, 1, 2), (5, 5, 1), (6, 6, 1)
+    ]
+
+
 def brute_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
