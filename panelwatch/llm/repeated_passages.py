@@ -16,7 +16,9 @@ Documents are dealt out to *parts* by their id, and anchors to *buckets* by thei
 hash, both in number proportional to the input. What is sent between the
 two are arrays. A part settles its own repeats first and sends each
 distinct stretch once, so a passage shared by very many documents reaches its
-bucket once per part. Stretches are compared by 128 bits of hashes.
+bucket once per part. An anchor that occurs in very many places, such as a common
+phrase, has its stretches spread over several buckets; equal ones still meet.
+Stretches are compared by 128 bits of hashes.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ MIN_WORDS = 20
 ANCHOR_WORDS = 8
 #: Parts, and buckets, per task that reads the documents.
 PARTS_PER_TASK = 8
+#: Places of one anchor whose stretches share a bucket.
+PLACES_PER_BUCKET = 10_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,6 +110,14 @@ def _flat(received: pa.Table, column: str) -> np.ndarray:
     return received[column].combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
+def _looked_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value that belongs to each key; 1 for those not known."""
+    order = np.argsort(known)
+    known, values = np.append(known[order], np.uint64(0)), np.append(values[order], 1)
+    at = np.searchsorted(known[:-1], keys)
+    return np.where(known[at] == keys, values[at], 1).astype(np.uint64)
+
+
 def _runs_of_starts(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join neighbouring starts of one document, given in order, into (document, first start, count)."""
     new = np.ones(len(doc), dtype=bool)
@@ -135,12 +147,12 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, with_text: bool
     if min_words < ANCHOR_WORDS:
         raise ValueError(f"min_words must be at least {ANCHOR_WORDS}")
     parts = buckets = PARTS_PER_TASK * input_tasks(docs) + 1
-    placed = id_and_text(docs).withColumn("part", F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)).cast("int"))
+    placed = id_and_text(docs).withColumn("part", F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(parts)).cast("int"))
 
     def anchors_of(docs: pa.Table) -> pa.Table:
         part = Part(docs, min_words)
-        anchors = np.unique(part.anchor[part.runs])
-        sent = _dealt("bucket", anchors % np.uint64(buckets), anchors=anchors)
+        anchors, places = np.unique(part.anchor[part.runs], return_counts=True)
+        sent = _dealt("bucket", anchors % np.uint64(buckets), anchors=anchors, places=places.astype(np.int32))
         return sent.append_column("part", pa.array([docs["part"][0].as_py()] * len(sent), pa.int32()))
 
     def shared_anchors(received: pa.Table) -> pa.Table:
@@ -148,13 +160,16 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, with_text: bool
         part = np.repeat(received["part"].to_numpy(), pc.list_value_length(received["anchors"]).to_numpy())
         _, which, count = np.unique(anchors, return_inverse=True, return_counts=True)
         shared = count[which] > 1
-        return _dealt("part", part[shared], anchors=anchors[shared])
+        spread = 1 + np.bincount(which, weights=_flat(received, "places")).astype(np.int64) // PLACES_PER_BUCKET
+        return _dealt("part", part[shared], anchors=anchors[shared], spread=spread[which][shared].astype(np.int32))
 
     def extend(docs: pa.Table, received: pa.Table) -> pa.Table:
         part = Part(docs, min_words)
         runs = part.anchor[part.runs]
         own, count = np.unique(runs, return_counts=True)
-        elsewhere = _flat(received, "anchors").view(np.uint64) if len(received) else own[:0]
+        elsewhere, spread = own[:0], count[:0]
+        if len(received):
+            elsewhere, spread = _flat(received, "anchors").view(np.uint64), _flat(received, "spread")
         seeds = np.isin(runs, np.concatenate([own[count > 1], elsewhere]))
         chosen = np.repeat(seeds, np.diff(np.append(part.runs, len(part.at))))
         at, anchor = part.at[chosen], part.anchor[chosen]
@@ -167,7 +182,7 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, with_text: bool
         first = first[np.argsort(at[first], kind="stable")]
         sent = _dealt(
             "bucket",
-            anchor[first] % np.uint64(buckets),
+            (anchor[first] % np.uint64(buckets) + stretch[first] % _looked_up(anchor[first], elsewhere, spread)) % np.uint64(buckets),
             anchors=anchor[first],
             stretches=stretch[first],
             docs=doc[first],
@@ -211,8 +226,8 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS, with_text: bool
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names[: len(columns)])
 
     by_part = placed.groupBy("part")
-    anchors = by_part.applyInArrow(anchors_of, "bucket int, anchors array<long>, part int")
-    shared = anchors.groupBy("bucket").applyInArrow(shared_anchors, "part int, anchors array<long>")
+    anchors = by_part.applyInArrow(anchors_of, "bucket int, anchors array<long>, places array<int>, part int")
+    shared = anchors.groupBy("bucket").applyInArrow(shared_anchors, "part int, anchors array<long>, spread array<int>")
     stretches = by_part.cogroup(shared.groupBy("part")).applyInArrow(
         extend,
         "bucket int, anchors array<long>, stretches array<long>, docs array<long>, starts array<int>,"

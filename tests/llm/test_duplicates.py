@@ -9,7 +9,7 @@ import xxhash
 
 from pyspark.sql import functions as F
 
-from panelwatch.llm import exact_duplicates
+from panelwatch.llm import exact_duplicates, repeated_passages
 from panelwatch.llm.components import connected_components
 from panelwatch.llm.exact_duplicates import build_index, drop_duplicates, find_duplicates
 from panelwatch.llm.repeated_passages import without_repeats
@@ -174,6 +174,17 @@ def test_repeated_passages(spark, length):
     assert got == brute_repeats(texts, length)
 
 
+def test_a_common_phrase_in_many_surroundings(spark, monkeypatch):
+    """Its stretches are spread over several buckets, and repeats are found all the same."""
+    monkeypatch.setattr(repeated_passages, "PLACES_PER_BUCKET", 5)
+    rng = random.Random(9)
+    phrase = " ".join(f"common{i}" for i in range(12))
+    texts = [" ".join([*rng.choices("abcdefgh", k=9), phrase, *rng.choices("abcdefgh", k=9)]) for _ in range(150)]
+    texts += [f"{rng.choice(texts)} {rng.choice(texts)}" for _ in range(30)]
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in without_repeats(documents(spark, texts)).collect()}
+    assert got == brute_repeats(texts, 20)
+
+
 def test_rows_without_or_with_repeated_id(spark):
     text = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, text)], "doc_id long, text string")
