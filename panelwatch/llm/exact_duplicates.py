@@ -82,8 +82,9 @@ def build_index(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFr
     keys = keys.withColumn("slot", F.expr(f"shiftrightunsigned(key, {64 - bits})"))
     slots = keys.groupBy("slot").agg(F.count("*").alias("entries"))
     filed = keys.join(directory(slots, bits, bucket_entries), "slot").select("bucket", "key", "text_sha256", "keep_id", "group_size")
-    shared = _compared(texts.join(filed.where("group_size > 1").select("key", "bucket"), "key")).select(filed.columns)
-    entries = filed.where("group_size = 1").unionByName(shared)
+    # Stored first, so that Spark knows its size and moves no texts if it can send these few hashes to them instead.
+    repeated = stored(filed.where("group_size > 1").select("key", "bucket"), "repeated-keys")
+    entries = filed.where("group_size = 1").unionByName(_compared(texts.join(repeated, "key")).select(filed.columns))
     return stored(entries.repartitionByRange("bucket").sortWithinPartitions("bucket", "key"), "text-index")
 
 
@@ -128,8 +129,9 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     It is the row with the smallest ``doc_id``; a row without one stays only if
     no equal text has an id. Of rows that repeat an id and a text, one stays.
     """
-    kept = find_duplicates(docs, build_index(docs)).where("kept").select("doc_id", "text_sha256").distinct()
+    copied = stored(build_index(docs).where("group_size > 1").select("text_sha256", "keep_id"), "copied-texts")
     rows = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"), F.struct("*").alias("row"))
-    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_sha256"] == kept["text_sha256"])
-    single = rows.join(kept, same, "left_semi").groupBy("doc_id", "text_sha256").agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
-    return single.select("row.*")
+    same = rows["text_sha256"] == copied["text_sha256"]
+    first = rows.join(copied, same & rows["doc_id"].eqNullSafe(copied["keep_id"]), "left_semi")
+    single = first.groupBy("doc_id", "text_sha256").agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
+    return rows.join(copied, same, "left_anti").select("row.*").unionByName(single.select("row.*"))
