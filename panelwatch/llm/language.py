@@ -5,8 +5,9 @@ bytes. The probability of a byte comes from the longest context that the tree
 knows; a byte unseen there costs an escape and is looked up in the next
 shorter context, down to a uniform choice among 256 bytes. After training the
 counts are frozen, so the code length of a byte depends on its context alone.
-All trees are therefore compiled into one table (context x byte x language),
-and a text's exact code length in each language is a sum of table entries.
+All trees are therefore compiled into sorted tables, one per context length:
+the code length of every byte seen after a context, and the escape of every
+context, in each language. A text's exact code length is a sum of their entries.
 The language with the shortest code wins.
 """
 
@@ -27,19 +28,64 @@ ORDER = 3
 START = b"\n" * ORDER
 #: Labelled documents per language that the trees are fitted on, in expectation.
 TRAINING_DOCUMENTS = 2_000
-#: Longest contexts kept over all languages, the most frequent first.
-MAX_CONTEXTS = 20_000
-POSITIONS = 1 << 20
+POSITIONS = 1 << 17
+
+
+class Keys:
+    """Sorted keys with a table that finds most of them at once; those that share a place there take a binary search."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.shift = keys, np.uint32(32 - min(24, 3 + len(keys).bit_length()))
+        self.places = np.zeros(1 << (32 - int(self.shift)), dtype=np.int32)
+        self.places[self._place(keys)] = np.arange(len(keys))
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return keys * np.uint32(2654435761) >> self.shift
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each wanted key, and whether it exists."""
+        at = self.places[self._place(wanted)]
+        known = self.keys[at] == wanted
+        rest = np.flatnonzero(~known)
+        at[rest] = np.minimum(np.searchsorted(self.keys, wanted[rest]), len(self.keys) - 1)
+        known[rest] = self.keys[at[rest]] == wanted[rest]
+        return at, known
+
+
+@dataclass
+class Contexts:
+    """All contexts of one length; a key holds the context's bytes, and those of ``grams`` the next byte too."""
+
+    grams: Keys
+    bits: np.ndarray  # (gram, language) -> code length of its last byte
+    contexts: Keys
+    escapes: np.ndarray  # (context, language) -> code length of an escape, 0 where the language lacks the context
+
+
+def _last_bytes(keys: np.ndarray, count: int) -> np.ndarray:
+    return keys & np.uint32((1 << 8 * count) - 1)
 
 
 @dataclass
 class ContextTrees:
-    """The frozen trees: ``node`` maps three bytes of history to the longest known context."""
+    """The frozen trees; ``levels[k]`` has the contexts of ``k`` bytes."""
 
     languages: list[str]
-    symbol: np.ndarray  # byte -> symbol; bytes unseen in training share symbol 0
-    node: np.ndarray  # history of three symbols -> context number
-    bits: np.ndarray  # (context number * symbols + next symbol, language) -> code length
+    levels: list[Contexts]
+
+    def byte_lengths(self, grams: np.ndarray) -> np.ndarray:
+        """Bits that the last byte of each gram takes after the three before it, in each language."""
+        bits = np.zeros((len(grams), len(self.languages)), dtype=np.float32)
+        open_ = np.arange(len(grams))
+        for order in range(ORDER, -1, -1):
+            level, mine = self.levels[order], _last_bytes(grams[open_], order + 1)
+            at, known = level.grams.find(mine)
+            bits[open_[known]] += level.bits[at[known]]
+            open_, mine = open_[~known], mine[~known]
+            at, known = level.contexts.find(mine >> np.uint32(8))
+            bits[open_[known]] += level.escapes[at[known]]
+        bits[open_] += 8
+        return bits
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each text takes in each language."""
@@ -48,11 +94,8 @@ class ContextTrees:
         ends = np.cumsum(lengths + ORDER)
         starts = ends - lengths
         buffer = np.frombuffer(START + START.join(texts), dtype=np.uint8)
-        size = int(self.symbol.max()) + 1
         for at in range(ORDER, len(buffer), POSITIONS):
-            s = self.symbol[buffer[at - ORDER : at + POSITIONS]]
-            history = (s[:-3] * size + s[1:-2]) * size + s[2:-1]
-            bits = self.bits[self.node[history] * size + s[3:]]
+            bits = self.byte_lengths(_grams(buffer[at - ORDER : at + POSITIONS]))
             first, last = np.searchsorted(ends, at, "right"), np.searchsorted(starts, at + len(bits), "left")
             inside = np.arange(first, last)
             inside = inside[lengths[inside] > 0]
@@ -66,6 +109,12 @@ class ContextTrees:
         return total
 
 
+def _grams(text: np.ndarray) -> np.ndarray:
+    """Each byte with the three before it, as one number."""
+    s = text.astype(np.uint32)
+    return s[:-3] << 24 | s[1:-2] << 16 | s[2:-1] << 8 | s[3:]
+
+
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each byte with the three bytes before it, per language."""
     for batch in batches:
@@ -74,54 +123,38 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             by_language.setdefault(lang, []).append(text.encode())
         for lang, texts in by_language.items():
             for a, b in slices(texts):
-                s = np.frombuffer(START + START.join(texts[a:b]), dtype=np.uint8).astype(np.int64)
-                grams, n = np.unique(((s[:-3] << 24) | (s[1:-2] << 16) | (s[2:-1] << 8) | s[3:]), return_counts=True)
-                columns = [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n.astype(np.int64))]
+                grams, n = np.unique(_grams(np.frombuffer(START + START.join(texts[a:b]), dtype=np.uint8)), return_counts=True)
+                columns = [pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(n.astype(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
 
-def _compile(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray, max_contexts: int) -> ContextTrees:
-    """Turn gram counts into the table of code lengths."""
-    seen = np.unique(np.concatenate([(gram >> shift) & 255 for shift in (24, 16, 8, 0)]))
-    symbol = np.zeros(256, dtype=np.int32)
-    symbol[seen] = np.arange(1, len(seen) + 1)
-    size = len(seen) + 1
-    part = [symbol[(gram >> shift) & 255].astype(np.int64) for shift in (24, 16, 8, 0)]
-    contexts = [np.zeros(len(gram), dtype=np.int64), part[2], part[1] * size + part[2], (part[0] * size + part[1]) * size + part[2]]
-
-    longest, which = np.unique(contexts[3], return_inverse=True)
-    weight = np.bincount(which, weights=n)
-    kept = longest[np.sort(np.argsort(-weight, kind="stable")[:max_contexts])]
-    keys = [np.zeros(1, dtype=np.int64), np.unique(contexts[1]), np.unique(contexts[2]), kept]
-    offset = np.cumsum([0, *map(len, keys)])
-
-    node = np.zeros(size**3, dtype=np.int32)
-    cube = node.reshape(size, size, size)
-    cube[:, :, keys[1]] = offset[1] + np.arange(len(keys[1]), dtype=np.int32)
-    cube.reshape(size, size * size)[:, keys[2]] = offset[2] + np.arange(len(keys[2]), dtype=np.int32)
-    node[keys[3]] = offset[3] + np.arange(len(keys[3]), dtype=np.int32)
-
-    bits = np.empty((int(offset[-1]), size, len(languages)), dtype=np.float32)
-    for code in range(len(languages)):
-        mine = lang == code
-        shorter = np.full((1, size), 1 / 256)
-        for order in range(ORDER + 1):
-            row = np.searchsorted(keys[order], contexts[order][mine])
-            row = np.minimum(row, len(keys[order]) - 1)
-            known = keys[order][row] == contexts[order][mine]
-            cell = row[known] * size + part[3][mine][known]
-            count = np.bincount(cell, weights=n[mine][known], minlength=len(keys[order]) * size).reshape(-1, size)
-            total, distinct = count.sum(1, keepdims=True), (count > 0).sum(1, keepdims=True)
-            parent = shorter[np.searchsorted(keys[order - 1], keys[order] % size ** (order - 1))] if order else shorter
-            escape = np.where(total > 0, distinct / np.maximum(total + distinct, 1), 1.0)
-            shorter = np.where(count > 0, count / np.maximum(total + distinct, 1), escape * parent)
-            bits[offset[order] : offset[order + 1], :, code] = -np.log2(shorter)
-    return ContextTrees(languages, symbol, node, bits.reshape(-1, len(languages)))
-
-
-def fit_context_trees(
-    labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS, max_contexts: int = MAX_CONTEXTS
-) -> ContextTrees | None:
+def _compile(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> ContextTrees:
+    """Turn gram counts into tables of code lengths."""
+    levels: list[Contexts] = []
+    for order in range(ORDER + 1):
+        mine = _last_bytes(gram.astype(np.uint32), order + 1)
+        grams, which = np.unique(mine, return_inverse=True)
+        contexts, context = np.unique(grams >> np.uint32(8), return_inverse=True)
+        if order:
+            below = levels[-1]
+            shorter = below.bits[below.grams.find(_last_bytes(grams, order))[0]]
+        else:
+            shorter = np.full((len(grams), len(languages)), 8.0)
+        bits, escapes = np.empty((len(grams), len(languages)), np.float32), np.zeros((len(contexts), len(languages)), np.float32)
+        for code in range(len(languages)):
+            of = lang == code
+            count = np.bincount(which[of], weights=n[of], minlength=len(grams))
+            total = np.bincount(context, weights=count, minlength=len(contexts))
+            distinct = np.bincount(context, weights=count > 0, minlength=len(contexts))
+            known = total > 0
+            escapes[known, code] = np.log2((total + distinct)[known] / distinct[known])
+            seen = np.log2((total + distinct)[context] / np.maximum(count, 1), where=count > 0, out=np.zeros(len(grams)))
+            bits[:, code] = np.where(count > 0, seen, escapes[context, code] + shorter[:, code])
+        levels.append(Contexts(Keys(grams), bits, Keys(contexts), escapes))
+    return ContextTrees(languages, levels)
+
+
+def fit_context_trees(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> ContextTrees | None:
     """Fit one context tree per value of ``lang``; rows without text or language teach nothing.
 
     About ``per_language`` documents of each language are read, chosen by a
@@ -143,7 +176,7 @@ def fit_context_trees(
         .sort_values(["lang", "gram"])
     )
     code = np.searchsorted(languages, grams["lang"].to_numpy(dtype=str))
-    return _compile(languages, code, grams["gram"].to_numpy(), grams["n"].to_numpy(), max_contexts)
+    return _compile(languages, code, grams["gram"].to_numpy(), grams["n"].to_numpy())
 
 
 def has_letter(text: str | None) -> bool:

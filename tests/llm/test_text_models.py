@@ -4,6 +4,9 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pytest
+
 from panelwatch.llm import language, personal_data, toxicity
 from panelwatch.llm.personal_data import CARD, EMAIL, IP, PHONE, base_spans, find_personal_data
 
@@ -25,11 +28,9 @@ def test_language_on_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 and r["bits_per_byte"] > 0 for r in got.values())
 
 
-def test_code_length_matches_the_context_tree():
-    """One byte after another through nested dictionaries gives the same code length as the table."""
-    import numpy as np
-
-    texts = [b"abracadabra", b"abba babbled", b"cab"]
+@pytest.mark.parametrize("texts", [[b"abracadabra", b"abba babbled", b"cab"], [random.Random(8).randbytes(30_000)]], ids=["few contexts", "30,000 contexts"])
+def test_code_length_matches_the_context_tree(texts):
+    """One byte after another through nested dictionaries gives the same code length as the tables."""
     counts = [{} for _ in range(4)]
     for text in texts:
         s = language.START + text
@@ -44,7 +45,7 @@ def test_code_length_matches_the_context_tree():
             code = int.from_bytes(s[at - 3 : at + 1], "big")
             grams[code] = grams.get(code, 0) + 1
     gram = np.array(sorted(grams))
-    trees = language._compile(["xx"], np.zeros(len(gram), dtype=int), gram, np.array([grams[g] for g in sorted(grams)]), 100)
+    trees = language._compile(["xx"], np.zeros(len(gram), dtype=int), gram, np.array([grams[g] for g in sorted(grams)]))
 
     def probability(history, byte, order):
         if order < 0:
@@ -55,7 +56,7 @@ def test_code_length_matches_the_context_tree():
         total = sum(seen.values()) + len(seen)
         return seen[byte] / total if byte in seen else len(seen) / total * probability(history, byte, order - 1)
 
-    tested = [b"abracab", b"", b"zebra abba", b"b"]
+    tested = [b"abracab", b"", b"zebra abba", b"b", texts[0][5000:9000], texts[0][:50][::-1]]
     want = [-sum(np.log2(probability((language.START + t)[: i + 3], t[i], 3)) for i in range(len(t))) for t in tested]
     assert np.allclose(trees.code_lengths(tested)[:, 0], want, rtol=1e-5)
 
