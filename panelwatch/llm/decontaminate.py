@@ -8,8 +8,8 @@ of all items at once; each hit says where the item would have to lie, and the
 edit distance there is computed with Myers' bit-parallel method, which handles
 a whole column of the distance matrix as one integer.
 
-Short items would be found by chance if edits were allowed or if they could lie
-inside longer words, so they have to occur unchanged and between word boundaries.
+The stretch has to consist of whole words, so that short items are not found
+inside longer words. Scripts written without spaces have a boundary at every character.
 
 Case and white space do not matter: both sides are put in lower case, with
 single spaces.
@@ -17,6 +17,7 @@ single spaces.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -28,10 +29,11 @@ from panelwatch.llm.texts import id_and_text, table
 
 #: One edit is allowed for so many characters of an item.
 CHARACTERS_PER_EDIT = 20
-#: Items shorter than this have to occur unchanged, as whole words.
-MIN_CHARACTERS = 40
-#: Items of fewer words are reported, but no document is dropped for them: they are ordinary vocabulary.
-MIN_WORDS_TO_DROP = 3
+#: Items of fewer words and fewer characters than this are ordinary vocabulary, such as "yes".
+ORDINARY_WORDS = 3
+ORDINARY_CHARACTERS = 20
+#: Letters and digits, except those of Thai, Lao, Burmese, Khmer, Chinese and Japanese, which run on without spaces.
+WORD_CHARACTER = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Benchmark characters that one scan of the documents looks for.
 BLOCK_CHARACTERS = 4_000_000
 MATCH_SCHEMA = "doc_id long, item_id long, start int, edits int"
@@ -41,32 +43,45 @@ def normalised(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def best_match(item: str, text: str, most: int) -> tuple[int, int] | None:
-    """The fewest edits between ``item`` and any stretch of ``text``, and where that stretch ends.
+def edit_distances(item: str, text: str, anchored: bool = False) -> Iterator[int]:
+    """For each character of ``text``, the edits between ``item`` and the stretch that ends there.
 
-    None if more than ``most`` edits are needed.
+    The stretch starts where that takes the fewest edits or, if ``anchored``, where the text starts.
     """
     places: dict[str, int] = {}
     for i, char in enumerate(item):
         places[char] = places.get(char, 0) | 1 << i
     full, last = (1 << len(item)) - 1, 1 << (len(item) - 1)
     up, down, edits = full, 0, len(item)
-    best = None
-    for end, char in enumerate(text, 1):
+    for char in text:
         same = places.get(char, 0)
         diagonal = (((same & up) + up) ^ up) | same | down
         rises, falls = down | ~(diagonal | up) & full, up & diagonal
         edits += bool(rises & last) - bool(falls & last)
-        rises, falls = rises << 1 & full, falls << 1 & full
+        rises, falls = (rises << 1 | anchored) & full, falls << 1 & full
         up, down = falls | ~(diagonal | rises) & full, rises & diagonal
-        if edits <= most and (best is None or edits < best[0]):
-            best = edits, end
-    return best
+        yield edits
+
+
+def between_words(text: str, at: int) -> bool:
+    """Whether no word of the text goes on across this place."""
+    return not (at and WORD_CHARACTER.match(text, at - 1) and WORD_CHARACTER.match(text, at))
 
 
-def whole_words(text: str, start: int, end: int) -> bool:
-    """Whether a stretch of the text neither starts nor ends inside a word."""
-    return not any(text[max(0, at - 1) : at].isalnum() and text[at : at + 1].isalnum() for at in (start, end))
+def best_match(item: str, text: str, most: int, low: int, high: int) -> tuple[int, int] | None:
+    """Start and edits of the stretch of whole words between ``low`` and ``high`` that is closest to ``item``.
+
+    None if more than ``most`` edits are needed. Between equally close ones, the one that ends first counts.
+    """
+    best = None
+    for end, least in enumerate(edit_distances(item, text[low:high]), low + 1):
+        if least > most or best and least >= best[1] or not between_words(text, end):
+            continue
+        backwards = text[max(low, end - len(item) - most) : end][::-1]
+        for length, edits in enumerate(edit_distances(item[::-1], backwards, anchored=True), 1):
+            if edits <= most and (best is None or edits < best[1]) and between_words(text, end - length):
+                best = end - length, edits
+    return best
 
 
 class ItemMatcher:
@@ -74,7 +89,7 @@ class ItemMatcher:
 
     def __init__(self, items: list[tuple[int, str]], characters_per_edit: int = CHARACTERS_PER_EDIT):
         self.items = items
-        self.most = [len(text) // characters_per_edit if len(text) >= MIN_CHARACTERS else 0 for _, text in items]
+        self.most = [len(text) // characters_per_edit for _, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text) in enumerate(items):
             count = self.most[i] + 1
@@ -93,10 +108,10 @@ class ItemMatcher:
         for end, places in self.finder.iter(text):
             for i, piece_end in places:
                 start = end + 1 - piece_end
-                if len(self.items[i][1]) >= MIN_CHARACTERS:
+                if self.most[i]:
                     starts.setdefault(i, []).append(start)
-                elif i not in found and whole_words(text, start, end + 1):
-                    found[i] = start, 0
+                elif i not in found and between_words(text, start) and between_words(text, end + 1):
+                    found[i] = start, 0  # the only piece is the whole item
         for i, guesses in starts.items():
             item, most = self.items[i][1], self.most[i]
             searched = None
@@ -104,21 +119,35 @@ class ItemMatcher:
                 if searched is not None and guess <= searched + most:
                     continue  # the stretch searched last reaches far enough for this start too
                 searched = guess
-                begin = max(0, guess - most)
-                best = best_match(item, text[begin : guess + 2 * most + len(item)], most)
-                if best and (i not in found or best[0] < found[i][1]):
-                    found[i] = max(0, begin + best[1] - len(item)), best[0]
+                best = best_match(item, text, most, max(0, guess - most), guess + 2 * most + len(item))
+                if best and (i not in found or best[1] < found[i][1]):
+                    found[i] = best
         return found
 
 
-def _blocks(benchmark: DataFrame, characters: int, least_words: int = 1) -> Iterator[list[tuple[int, str]]]:
-    """The items of enough words in normal form, in blocks of bounded size; items repeated within a block count once."""
+def is_ordinary(item: str, words: int = ORDINARY_WORDS, characters: int = ORDINARY_CHARACTERS) -> bool:
+    """Whether an item is too short to tell a leak from ordinary vocabulary."""
+    item = normalised(item)
+    return len(item) < characters and len(item.split()) < words
+
+
+def ordinary_items(benchmark: DataFrame, words: int = ORDINARY_WORDS) -> DataFrame:
+    """The benchmark rows for which ``drop_leaks`` drops no document; null and empty texts are among them."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([is_ordinary(text or "", words) for text in batch["text"].to_pylist()], pa.bool_()))
+
+    return benchmark.mapInArrow(choose, benchmark.schema)
+
+
+def _blocks(benchmark: DataFrame, characters: int) -> Iterator[list[tuple[int, str]]]:
+    """The items in normal form, in blocks of bounded size; items repeated within a block count once."""
     block: dict[tuple[int, str], None] = {}
     size = 0
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
         item = row["item_id"], normalised(row["text"])
-        short = len(item[1]) < MIN_CHARACTERS
-        if item in block or short and len(item[1].split()) < least_words:
+        if item in block or not item[1]:
             continue
         block[item] = None
         size += len(item[1])
@@ -133,9 +162,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_characters: int = BL
     """Every benchmark item found in every document.
 
     Returns ``doc_id``, ``item_id``, ``start`` (character of the normalised
-    text near which the best match starts) and ``edits``, one row per pair of
-    document row and item. Null or empty texts on either side match nothing.
-    Items under ``MIN_CHARACTERS`` match unchanged and as whole words only. The
+    text at which the best match starts) and ``edits``, one row per pair of
+    document row and item. Null or empty texts on either side match nothing. The
     benchmark is the query set: it is taken in blocks of bounded size, each of
     which is sent to all documents.
     """
@@ -163,16 +191,17 @@ def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS, ordinary_words: int = ORDINARY_WORDS) -> DataFrame:
     """The documents in which no benchmark item is found, with all their columns.
 
-    Short items count if they have ``MIN_WORDS_TO_DROP`` words; an answer such as
-    "yes" would cost most of the corpus.
+    Items that ``ordinary_items`` lists do not count: an answer such as "yes"
+    would cost most of the corpus. With ``ordinary_words`` 0, all items count.
 
     Each row is judged by its own text, so rows without ``doc_id`` or with a
     repeated one need no special care, and no text is shuffled.
     """
-    for items in _blocks(benchmark, block_characters, MIN_WORDS_TO_DROP):
+    for block in _blocks(benchmark, block_characters):
+        items = [item for item in block if not is_ordinary(item[1], ordinary_words)]
 
         def keep(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]] = items) -> Iterator[pa.RecordBatch]:
             matcher = ItemMatcher(items)

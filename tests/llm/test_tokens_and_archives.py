@@ -95,24 +95,27 @@ def test_an_attempt_without_commit_does_not_count(spark, vocabularies, workdir):
     assert ledger.totals().collect() == before
 
 
-def brute_match(item, text):
-    row = [0] * (len(text) + 1)
+def brute_match(item, text, cuts=None):
+    """The fewest edits between ``item`` and a stretch of ``text`` that starts and ends at one of ``cuts``, if given."""
+    allowed = [cuts is None or at in cuts for at in range(len(text) + 1)]
+    row = [0 if ok else None for ok in allowed]
+    for at in range(1, len(row)):
+        row[at] = 0 if allowed[at] else row[at - 1] + 1
     for i, a in enumerate(item, 1):
         new = [i]
         for j, b in enumerate(text, 1):
             new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
         row = new
-    return min(row)
+    return min(edits for edits, ok in zip(row, allowed) if ok)
 
 
 def test_edit_distance_and_leaks(spark):
     rng = random.Random(5)
     for _ in range(500):
         item, text = ("".join(rng.choices("abc", k=rng.randint(1, 9))) for _ in range(2))
-        best = decontaminate.best_match(item, text, len(item) - 1)
-        want = brute_match(item, text)
-        assert (best[0] if best else len(item)) == want
-    items = ["".join(rng.choices("abcde ", k=rng.randint(45, 120))).strip() for _ in range(12)]
+        assert min(len(item), *decontaminate.edit_distances(item, text)) == brute_match(item, text)
+        assert min(len(item), list(decontaminate.edit_distances(item, text, anchored=True))[-1]) == brute_match(item, text, {0, len(text)})
+    items = ["".join(rng.choices("abcde ", k=rng.randint(20, 120))).strip() for _ in range(12)]
     rows = []
     for i in range(80):
         item = list(rng.choice(items))
@@ -126,7 +129,8 @@ def test_edit_distance_and_leaks(spark):
     for i, text in rows:
         for k, item in enumerate(items):
             item, text = decontaminate.normalised(item), decontaminate.normalised(text)
-            if len(item) >= decontaminate.MIN_CHARACTERS and brute_match(item, text) <= len(item) // decontaminate.CHARACTERS_PER_EDIT:
+            cuts = {0, len(text), *(at for at in range(1, len(text)) if " " in text[at - 1 : at + 1])}
+            if brute_match(item, text, cuts) <= len(item) // decontaminate.CHARACTERS_PER_EDIT:
                 want.add((i, k))
     for block in (100, 10**6):
         assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark, block).collect()} == want
@@ -134,6 +138,18 @@ def test_edit_distance_and_leaks(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_are_found_as_whole_words_at_any_length(spark):
+    long = "which of these rivers flows into the northern sea"
+    texts = [f"So {long}?", f"So {long}s", f"So {long}side", f"X{long}", f"which{long}", "他们说北京是中国的首都和最大城市之一", "who wrote emmas first book"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, long), (2, "北京是中国的首都"), (3, "who wrote emma's first book"), (4, "So"), (5, None)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["start"], r["edits"]) for r in decontaminate.find_leaks(docs, benchmark.where("item_id < 4")).collect()}
+    assert got == {(0, 1, 3, 0), (1, 1, 3, 1), (3, 1, 0, 1), (5, 2, 3, 0), (6, 3, 0, 1)}
+    assert {r["item_id"] for r in decontaminate.ordinary_items(benchmark).collect()} == {2, 4, 5}
+    assert {r["doc_id"] for r in decontaminate.drop_leaks(docs, benchmark).collect()} == {2, 4, 5}
+    assert {r["doc_id"] for r in decontaminate.drop_leaks(docs, benchmark, ordinary_words=0).collect()} == {4}
+
+
 def test_short_items_are_found_unchanged_as_whole_words(spark):
     texts = ["So: Who wrote\nEmma? Nobody", "who wrote emma?", "who wrote emms?", "xwho wrote emma?", "yes, it is", "yesterday", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
