@@ -14,7 +14,9 @@ in at most ``r // 2``. There is therefore one tree per half, whose boundaries
 are that much thinner, and the whole distance decides in the end.
 
 The upper part of each tree is planned from a bounded sample of fingerprints
-and deals all of them out to shards; each shard grows its own lower part.
+and deals all of them out to shards; each shard grows its own lower part. Where
+very many fingerprints lie so close together that no boundary divides them, the
+shard is cut into blocks, and each pair of blocks is searched by a task of its own.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ SEED = 42
 #: Fingerprints that plan the upper part of the trees, and those aimed at per shard.
 PLAN_FINGERPRINTS = 20_000
 SHARD_FINGERPRINTS = 4_000
+#: Fingerprints of a dense group that one task searches.
+DENSE_FINGERPRINTS = 32_000
 LEAF = 200
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -87,20 +91,19 @@ def _split(half: np.ndarray, radius: int) -> tuple[int, int, np.ndarray, np.ndar
     return int(vantage), boundary, inner, outer
 
 
-def plan_shards(half: np.ndarray, radius: int, leaf: int) -> list[tuple[int, int, int, int]]:
-    """The upper part of a tree: nodes (vantage point, boundary, inner child, outer child).
+def plan_shards(half: np.ndarray, radius: int, leaf: int) -> tuple[list[tuple[int, int, int, int]], list[int]]:
+    """The upper part of a tree: nodes (vantage point, boundary, inner child, outer child), and the points in each shard.
 
     A child is the number of a node, or ``-1 - shard``.
     """
     nodes: list[tuple[int, int, int, int]] = []
-    shards = 0
+    sizes: list[int] = []
 
     def grow(members: np.ndarray) -> int:
-        nonlocal shards
         parts = _split(members, radius) if len(members) > leaf else None
         if parts is None:
-            shards += 1
-            return -shards
+            sizes.append(len(members))
+            return -len(sizes)
         vantage, boundary, inner, outer = parts
         at = len(nodes)
         nodes.append((0, 0, 0, 0))
@@ -108,7 +111,7 @@ def plan_shards(half: np.ndarray, radius: int, leaf: int) -> list[tuple[int, int
         return at
 
     grow(half)
-    return nodes
+    return nodes, sizes
 
 
 def shards_of(half: np.ndarray, nodes: list[tuple[int, int, int, int]], radius: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -156,39 +159,69 @@ def links_within(bits: np.ndarray, half: np.ndarray, radius: int, max_bits: int)
                 front, free = free[:1], free[1:]
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Group documents that are linked by fingerprints at most ``max_bits`` apart.
+def pairs_of_blocks(bits: np.ndarray, blocks: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Deal points out so that any two of them meet in some pair of blocks: pair numbers, and the points that go there."""
+    if blocks == 1:
+        yield np.zeros(len(bits), dtype=np.int64), np.arange(len(bits))
+        return
+    block = (bits.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % blocks
+    for other in range(blocks):
+        members = np.flatnonzero(block != other)
+        yield np.minimum(block[members], other) * blocks + np.maximum(block[members], other), members
 
-    Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``,
-    the smallest ``doc_id`` reachable over links, one row per input row. Null
-    and empty texts have fingerprint zero and are linked like any other. A row
-    without ``doc_id`` takes the group of its fingerprint if any document with
-    an id carries it, else null.
+
+def deal_out(known: DataFrame, max_bits: int) -> DataFrame:
+    """Send the distinct fingerprints ``bits`` to groups (``tree``, ``shard``, ``pair``) of bounded size.
+
+    Any two of them within ``max_bits`` meet in at least one group.
     """
-    marked = stored(fingerprints(docs, words), "fingerprints")
-    classes = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
-    known = classes.where("first_id is not null")
     total, radius = known.count(), max_bits // 2
     sample = known.select("bits").orderBy(F.xxhash64("bits"), "bits").limit(PLAN_FINGERPRINTS).toPandas()["bits"].to_numpy(np.int64)
     leaf = max(2, SHARD_FINGERPRINTS * len(sample) // max(total, 1))
-    plans = [plan_shards(half, radius, leaf) for half in _halves(sample)]
+    plans = []
+    for half in _halves(sample):
+        nodes, sizes = plan_shards(half, radius, leaf)
+        expected = [size * total // len(sample) if size > leaf else 0 for size in sizes] if len(sample) else sizes
+        plans.append((nodes, [1 if n <= DENSE_FINGERPRINTS else -(-2 * n // DENSE_FINGERPRINTS) for n in expected]))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for tree, half in enumerate(_halves(batch["bits"].to_numpy())):
-                for shard, members in shards_of(half, plans[tree], radius):
-                    yield batch.iloc[members].assign(tree=tree, shard=shard)
-
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("first_id")
-        bits, ids = shard["bits"].to_numpy(), shard["first_id"].to_numpy()
-        half = _halves(bits)[int(shard["tree"].iloc[0])]
-        links = list(links_within(bits.view(np.uint64), half, radius, max_bits))
+            bits = batch["bits"].to_numpy()
+            for tree, half in enumerate(_halves(bits)):
+                nodes, blocks = plans[tree]
+                for shard, members in shards_of(half, nodes, radius):
+                    for pair, chosen in pairs_of_blocks(bits[members], blocks[shard]):
+                        yield batch.iloc[members[chosen]].assign(tree=tree, shard=shard, pair=pair)
+
+    return known.mapInPandas(deal, "bits long, first_id long, tree int, shard int, pair long")
+
+
+def find_links(known: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``a``, ``b`` between the ``first_id`` of fingerprints within ``max_bits``, enough to connect all that are linked."""
+
+    def search(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("first_id")
+        bits, ids = group["bits"].to_numpy(), group["first_id"].to_numpy()
+        half = _halves(bits)[int(group["tree"].iloc[0])]
+        links = list(links_within(bits.view(np.uint64), half, max_bits // 2, max_bits))
         a, b = (np.concatenate([link[side] for link in links] or [np.empty(0, np.int64)]) for side in (0, 1))
         return pd.DataFrame({"a": ids[a], "b": ids[b]})
 
-    dealt = known.mapInPandas(deal, "bits long, first_id long, tree int, shard int")
-    links = dealt.groupBy("tree", "shard").applyInPandas(search, "a long, b long")
+    return deal_out(known, max_bits).groupBy("tree", "shard", "pair").applyInPandas(search, "a long, b long")
+
+
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Group documents that are linked by fingerprints at most ``max_bits`` apart.
+
+    Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``,
+    the smallest ``doc_id`` reachable over links, one row per input row. Null
+    and empty texts have fingerprint zero and are linked like any other. A row
+    without ``doc_id`` takes the group of its fingerprint if any document with
+    an id carries it, else null.
+    """
+    marked = stored(fingerprints(docs, words), "fingerprints")
+    classes = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
+    links = find_links(classes.where("first_id is not null"), max_bits)
     groups = classes.join(connected_components(links), F.col("first_id") == F.col("node"), "left").select(
         "bits", F.coalesce("component", "first_id").alias("component_id")
     )

@@ -4,12 +4,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
 from pyspark.sql import functions as F
 
-from panelwatch.llm import exact_duplicates, repeated_passages
+from panelwatch.llm import exact_duplicates, repeated_passages, simhash
 from panelwatch.llm.components import connected_components
 from panelwatch.llm.exact_duplicates import build_index, drop_duplicates, find_duplicates
 from panelwatch.llm.repeated_passages import without_repeats
@@ -111,10 +112,6 @@ def test_near_copies(spark):
 
 def test_tree_search_finds_all_links():
     """Deep trees, dense groups and boundary points: what is connected matches brute force."""
-    import numpy as np
-
-    from panelwatch.llm import simhash
-
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 2**64, 30, dtype=np.uint64)
     flips = (np.uint64(1) << rng.integers(0, 64, (3000, 4), dtype=np.uint64)) * (rng.random((3000, 4)) < 0.5)
@@ -138,7 +135,7 @@ def test_tree_search_finds_all_links():
     truth = [(i, int(j)) for i in range(len(bits)) for j in np.flatnonzero(np.bitwise_count(bits[i + 1 :] ^ bits[i]) <= 3) + i + 1]
     found = []
     for half in simhash._halves(bits.view(np.int64)):
-        plan = simhash.plan_shards(half[:500], 1, 50)
+        plan, _ = simhash.plan_shards(half[:500], 1, 50)
         for _, members in simhash.shards_of(half, plan, 1):
             for a, b in simhash.links_within(bits[members], half[members], 1, 3):
                 found += zip(members[a].tolist(), members[b].tolist())
@@ -146,6 +143,33 @@ def test_tree_search_finds_all_links():
     assert labels(found) == labels(truth)
 
 
+def test_many_variants_of_one_fingerprint_are_shared_out(spark, monkeypatch):
+    """Documents from one template: no group outgrows its limit by much, and no link is lost."""
+    monkeypatch.setattr(simhash, "SHARD_FINGERPRINTS", 500)
+    monkeypatch.setattr(simhash, "DENSE_FINGERPRINTS", 1000)
+    rng = random.Random(10)
+    template = rng.getrandbits(64)
+    bits = {template ^ sum(1 << b for b in rng.sample(range(64), rng.choice((2, 3, 3, 3, 7)))) for _ in range(6000)}
+    bits = sorted(bits | {rng.getrandbits(64) for _ in range(3000)})
+    signed = np.array(bits, dtype=np.uint64).view(np.int64).tolist()
+    known = spark.createDataFrame([(b, i) for i, b in enumerate(signed)], "bits long, first_id long")
+    sizes = [r["count"] for r in simhash.deal_out(known, 3).groupBy("tree", "shard", "pair").count().collect()]
+    assert len(sizes) > 50 and max(sizes) < 1200
+    found = {r["node"]: r["component"] for r in connected_components(simhash.find_links(known, 3)).collect()}
+    values, free, want = np.array(bits, dtype=np.uint64), set(range(len(bits))), {}
+    while free:
+        first = min(free)
+        front = [first]
+        free.remove(first)
+        while front:
+            at = front.pop()
+            want[at] = first
+            near = free.intersection(np.flatnonzero(np.bitwise_count(values ^ values[at]) <= 3).tolist())
+            free -= near
+            front += near
+    assert {i: found.get(i, i) for i in want} == want
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (5, 4), (5, 4)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
