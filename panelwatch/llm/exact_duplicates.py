@@ -123,15 +123,22 @@ window same as (partition by body)
 """
 
 
+def _one_of_repeated(rows: DataFrame) -> DataFrame:
+    """One ``row`` per ``place``, the first by its text as written."""
+    return rows.groupBy("place").agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
+
+
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """Exactly one row of each distinct text, with all its columns.
 
     It is the row with the smallest ``doc_id``; a row without one stays only if
     no equal text has an id. Of rows that repeat an id and a text, one stays.
+
+    Whole rows are shuffled once, by text and id together, so that the copies of
+    one text spread over all tasks. Rows without an id are merged on their way.
     """
-    copied = stored(build_index(docs).where("group_size > 1").select("text_sha256", "keep_id"), "copied-texts")
-    rows = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"), F.struct("*").alias("row"))
-    same = rows["text_sha256"] == copied["text_sha256"]
-    first = rows.join(copied, same & rows["doc_id"].eqNullSafe(copied["keep_id"]), "left_semi")
-    single = first.groupBy("doc_id", "text_sha256").agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
-    return rows.join(copied, same, "left_anti").select("row.*").unionByName(single.select("row.*"))
+    kept = build_index(docs).select(F.concat_ws(":", "text_sha256", "keep_id").alias("place"))
+    place = F.concat_ws(":", F.sha2(normalised(F.col("text")), 256), "doc_id").alias("place")
+    named, nameless = (docs.where(which).select(place, F.struct("*").alias("row")) for which in ("doc_id is not null", "doc_id is null"))
+    first = _one_of_repeated(named.join(kept, "place", "left_semi"))
+    return first.unionByName(_one_of_repeated(nameless).join(kept, "place", "left_semi")).select("row.*")
