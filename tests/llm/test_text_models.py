@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelwatch.llm import language, personal_data, toxicity
 from panelwatch.llm.personal_data import CARD, EMAIL, IP, PHONE, base_spans, find_personal_data
@@ -185,6 +186,16 @@ def test_rare_kinds_are_learned_from_all_documents(spark):
     assert all(got[i].startswith("phone:") for i in range(1, 12000, 400))
 
 
+def test_every_example_is_learned_from(spark):
+    """However little they weigh together, and however many one document gives; all addresses are made up for the test."""
+    rows = [(i, " ".join(f"mail x{i}y{j}@host{j}.example.com" for j in range(9)) + " look at that. Then go") for i in range(30)]
+    scanned = personal_data._scan(spark.createDataFrame(rows, "doc_id long, text string")).withColumn("row", F.col("doc_id"))
+    found = personal_data._examples(scanned, 10).groupBy("label").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    got = {r["label"]: (r["n"], r["weight"]) for r in found.collect()}
+    known = 3 * personal_data.LEAF_EXAMPLES * sum(len(personal_data.proposals(text)) for text in personal_data.COUNTEREXAMPLES)
+    assert got[1.0] == (30 * 9, pytest.approx(10)) and got[0.0] == (30 + known, pytest.approx(10 + known))
+
+
 def test_without_examples_the_base_spans_stand(spark):
     docs = spark.createDataFrame([(1, "a@b.cd 1.2.3.4"), (2, None)], "doc_id long, text string")
     got = {r["doc_id"]: r["spans"] for r in find_personal_data(docs).collect()}
