@@ -1,13 +1,13 @@
-"""Comparing all rows with all others, in blocks, where an exact answer needs no fewer.
+"""Comparing rows with all others, in blocks, where an exact answer is wanted.
 
-Rows are dealt into blocks of bounded size. Pairs of blocks, not of rows, are
-then brought together, one task each, and pairs whose members are provably too
-far apart are left out before that.
+Rows are dealt into blocks of bounded size, which are then brought together.
+Where rows are points, each meets only the blocks that can hold its neighbours.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -33,53 +33,98 @@ def compare_blocks(rows: DataFrame, pairs: Sequence[tuple[int, int]], compare: C
 
 #: Points per block, give or take.
 BLOCK_POINTS = 2000
-
-
-def _blocks(points: DataFrame, columns: list[str], size: int) -> tuple[DataFrame, pd.DataFrame]:
-    """Deal distinct points to the nearest of some of them, the pivots, and its points to several blocks if there are many.
-
-    Returns the points with ``_block`` and ``_away`` (distance from the pivot), and one row per block with
-    its pivot's coordinates, its greatest ``_away`` and the summed weight of its points.
+#: Points per block that the cuts between blocks are chosen on; they decide how even the blocks are, not what is found.
+CUT_POINTS = 32
+#: Points compared with a block at once.
+AT_ONCE = 256
+
+
+def _cuts(x: np.ndarray, most: float, numbers: Iterator[int]) -> tuple | int:
+    """Halve points at the middle of their widest axis until no part exceeds ``most``: ``(axis, cut, below, above)`` or a block's number."""
+    axis = int(np.ptp(x, axis=0).argmax()) if len(x) > max(most, 1) else 0
+    values = np.sort(x[:, axis])
+    if len(x) <= max(most, 1) or values[0] == values[-1]:
+        return next(numbers)
+    middle = values[(len(x) - 1) // 2]
+    cut = middle if middle < values[-1] else values[values < middle][-1]
+    below = x[:, axis] <= cut
+    return axis, cut, _cuts(x[below], most, numbers), _cuts(x[~below], most, numbers)
+
+
+def _block_of(x: np.ndarray, cuts: tuple | int) -> np.ndarray:
+    """The block that each point lies in."""
+    if isinstance(cuts, int):
+        return np.full(len(x), cuts, dtype=np.int32)
+    axis, cut, below, above = cuts
+    block, high = np.empty(len(x), dtype=np.int32), x[:, axis] > cut
+    block[~high], block[high] = _block_of(x[~high], below), _block_of(x[high], above)
+    return block
+
+
+def _near_in_block(these: pd.DataFrame, others: pd.DataFrame, columns: list[str], k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The k nearest others of each point, ties included, but none whose squared distance exceeds the point's ``_within``.
+
+    Yields, for some points at a time, their places, those of the others, the others' weights and squared distances.
     """
-    pivots = sample_points(points, columns, seed=1)[: -(-points.count() // size)]
+    x, y, weight = these[columns].to_numpy(), others[columns].to_numpy(), others["weight"].to_numpy()
+    ids, other_ids, within = these["point"].to_numpy(), others["point"].to_numpy(), these["_within"].to_numpy()
+    for start in range(0, len(x), AT_ONCE):
+        some = slice(start, start + AT_ONCE)
+        squared = np.zeros((len(x[some]), len(y)))
+        for axis in range(len(columns)):
+            squared += (x[some, axis, None] - y[None, :, axis]) ** 2
+        limit = within[some].copy()
+        crowded = np.flatnonzero((squared <= limit[:, None]).sum(axis=1) > k + 1)
+        if len(crowded):  # k + 1 points, one of which may be the point itself, are always enough
+            limit[crowded] = np.partition(squared[crowded], k, axis=1)[:, k]
+        i, j = np.nonzero(squared <= limit[:, None])
+        left = weight[j] - (other_ids[j] == ids[some][i])
+        i, j, left = i[left > 0], j[left > 0], left[left > 0]
+        order = np.lexsort((squared[i, j], i))
+        i, j, left = i[order], j[order], left[order]
+        upto, away = np.cumsum(left), squared[i, j]
+        upto -= (upto - left)[np.searchsorted(i, i)]
+        kth = np.full(len(limit), np.inf)
+        np.minimum.at(kth, i[upto >= k], away[upto >= k])
+        near = away <= kth[i]
+        yield start + i[near], j[near], left[near], away[near]
+
+
+def _visits(points: DataFrame, columns: list[str], k: int, block_points: int) -> tuple[DataFrame, DataFrame]:
+    """Points dealt into blocks, with ``_block``, and one row per point and block that can hold one of its k nearest, ``_visited``.
+
+    The k-th nearest in a point's own block limits how far its neighbours can
+    be, so only blocks that reach into that distance count: a few, however many there are.
+    """
+    blocks = -(-points.count() // block_points)
+    chosen = sample_points(points, columns, seed=1, most=CUT_POINTS * blocks)
+    cuts = _cuts(chosen, len(chosen) / max(blocks, 1), count())
 
-    def deal(batches):
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            away = np.sqrt(((batch[columns].to_numpy()[:, None] - pivots[None]) ** 2).sum(axis=2))
-            nearest = away.argmin(axis=1)
-            yield batch.assign(_pivot=nearest.astype(np.int32), _away=away[np.arange(len(batch)), nearest])
+            yield batch.assign(_block=_block_of(batch[columns].to_numpy(), cuts), _within=np.inf)
 
     shared_dir(points.sparkSession)
-    dealt = points.mapInPandas(deal, points.withColumns({"_pivot": F.lit(0), "_away": F.lit(0.0)}).schema).checkpoint(eager=True)
-    # From here on, one row per pivot or block reaches the driver.
-    parts = {row["_pivot"]: -(-row["count"] // size) for row in dealt.groupBy("_pivot").count().collect()}
-    first = dict(zip(parts, np.cumsum([0, *parts.values()]).tolist()))
-    numbers = F.create_map(*[F.lit(x) for pivot in parts for x in (pivot, first[pivot])])
-    counts = F.create_map(*[F.lit(x) for pivot in parts for x in (pivot, parts[pivot])])
-    block = numbers[F.col("_pivot")] + F.pmod(F.xxhash64(*columns), counts[F.col("_pivot")])
-    dealt = dealt.withColumn("_block", block.cast("int"))
-    summary = dealt.groupBy("_block", "_pivot").agg(F.max("_away").alias("reach"), F.sum("weight").alias("weight")).toPandas()
-    return dealt, summary.join(pd.DataFrame(pivots).add_prefix("x"), on="_pivot")
-
-
-def _near_blocks(summary: pd.DataFrame, k: int) -> list[tuple[int, int]]:
-    """The pairs of blocks in which a point of the first can have one of its k nearest in the second.
-
-    By the triangle inequality, points of two blocks are at most as far apart as
-    their pivots plus both reaches, and at least as far as their pivots less both.
-    """
-    at = summary.filter(regex="^x").to_numpy()
-    reach, weight, block = summary["reach"].to_numpy(), summary["weight"].to_numpy(), summary["_block"].to_numpy()
-    pairs = []
-    for i in range(len(summary)):
-        apart = np.sqrt(((at - at[i]) ** 2).sum(axis=1))
-        most = apart + reach + reach[i]
-        order = np.argsort(most)
-        # The point itself does not count.
-        enough = np.flatnonzero(np.cumsum(weight[order]) >= k + 1)
-        limit = most[order[enough[0]]] if len(enough) else np.inf
-        pairs += [(block[i], other) for other in block[apart - reach - reach[i] <= limit * (1 + 1e-9) + 1e-9]]
-    return pairs
+    rows = points.select("point", "weight", *columns)
+    dealt = rows.mapInPandas(deal, rows.withColumns({"_block": F.lit(0), "_within": F.lit(0.0)}).schema).checkpoint(eager=True)
+    edges = [edge(c).alias(f"{edge.__name__}_{c}") for edge in (F.min, F.max) for c in columns]
+    boxes = dealt.groupBy("_block").agg(*edges).toPandas()  # one row per block
+    numbers, low, high = boxes["_block"].to_numpy(), *np.split(boxes.drop(columns="_block").to_numpy(), 2, axis=1)
+
+    def limit(own: pd.DataFrame) -> pd.DataFrame:
+        within = np.full(len(own), np.inf)
+        for i, _, weight, squared in _near_in_block(own, own, columns, k):
+            farthest, found = np.zeros(len(own)), np.bincount(i, weight, len(own))
+            np.maximum.at(farthest, i, squared)
+            within = np.where(found >= k, farthest, within)
+        x, visits = own[columns].to_numpy(), []
+        for at, most in zip(x, within):
+            apart = (np.maximum(np.maximum(low - at, at - high), 0) ** 2).sum(axis=1)
+            visits.append(numbers[apart <= most * (1 + 1e-9)])
+        return own.assign(_within=within, _visits=visits)
+
+    limited = dealt.groupBy("_block").applyInPandas(limit, dealt.withColumn("_visits", F.array(F.lit(0))).schema)
+    return dealt, limited.select("point", *columns, "_within", F.explode("_visits").alias("_visited"))
 
 
 def nearest_neighbours(points: DataFrame, columns: list[str], k: int, block_points: int = BLOCK_POINTS) -> DataFrame:
@@ -90,24 +135,16 @@ def nearest_neighbours(points: DataFrame, columns: list[str], k: int, block_poin
     neighbour, less one for the point itself), ``distance`` and ``reach``, the distance of the
     k-th nearest, or of the farthest if there are fewer. Exact, ties included.
     """
-    dealt, summary = _blocks(points, columns, block_points)
+    dealt, visitors = _visits(points, columns, k, block_points)
 
     def compare(these: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        x, y, weight = these[columns].to_numpy(), others[columns].to_numpy(), others["weight"].to_numpy()
-        ids = others["point"].to_numpy()
-        for point, at in zip(these["point"], x):
-            distance = np.sqrt(((y - at) ** 2).sum(axis=1))
-            left = weight - (ids == point)
-            order = np.argsort(distance, kind="stable")
-            order = order[left[order] > 0]
-            enough = np.flatnonzero(np.cumsum(left[order]) >= k)
-            near = order[distance[order] <= distance[order[enough[0]]]] if len(enough) else order
-            found.append(pd.DataFrame({"point": point, "other": ids[near], "weight": left[near], "distance": distance[near]}))
-        return pd.concat(found)
+        ids, other_ids = these["point"].to_numpy(), others["point"].to_numpy()
+        found = [pd.DataFrame({"point": ids[i], "other": other_ids[j], "weight": w, "distance": np.sqrt(d)}) for i, j, w, d in _near_in_block(these, others, columns, k)]
+        return pd.concat(found) if found else pd.DataFrame(columns=["point", "other", "weight", "distance"])
 
     kind = dealt.schema["point"].dataType.simpleString()
-    near = compare_blocks(dealt, _near_blocks(summary, k), compare, f"point {kind}, other {kind}, weight bigint, distance double")
+    members = dealt.toDF(*dealt.columns).groupBy("_block")
+    near = visitors.groupBy("_visited").cogroup(members).applyInPandas(compare, f"point {kind}, other {kind}, weight bigint, distance double")
     around = Window.partitionBy("point")
     upto = F.sum("weight").over(around.orderBy("distance").rangeBetween(Window.unboundedPreceding, Window.currentRow))
     kth = F.min(F.when(F.col("_upto") >= k, F.col("distance"))).over(around)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from panelwatch.operators.blocks import local_outlier_scores
+from panelwatch.operators.blocks import _visits, local_outlier_scores
 from panelwatch.operators.isolation import splits_needed
 from panelwatch.plans import counties
 
@@ -83,6 +83,18 @@ def test_outlier_scores_equal_the_full_matrix(spark, n, k, block_points, copies)
         assert got.get(int(first[inverse.ravel()[i]])) == (None if score is None else pytest.approx(score))
 
 
+def test_points_meet_few_blocks_however_many_there_are(spark):
+    rng = np.random.default_rng(3)
+    met = []
+    for n in (2000, 8000):
+        points = spark.createDataFrame([(i, 1, *map(float, at)) for i, at in enumerate(rng.normal(size=(n, 3)))], "point long, weight long, a double, b double, c double")
+        dealt, visits = _visits(points, ["a", "b", "c"], 5, 100)
+        sizes = [r["count"] for r in dealt.groupBy("_block").count().collect()]
+        assert len(sizes) >= n / 100 and max(sizes) <= 250
+        met.append(visits.count() / n)
+    assert met[0] < 8 and met[1] < 1.3 * met[0]
+
+
 def test_local_outliers_of_counties(spark, tmp_path):
     """Features from a county's own cells; small, repeated and silent counties; one county far from all others."""
     rng = random.Random(3)
