@@ -19,6 +19,8 @@ from panelwatch.sources.wide import WideTable
 
 #: Takes cells (rows x days) and which of them are known; gives both anew.
 Change = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+#: Wide rows that a calculation takes on at once.
+ROWS_AT_ONCE = 256
 
 
 def carry_forward(cells: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,11 +54,18 @@ def matrix(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return flat.fill_null(0).to_numpy(zero_copy_only=False).reshape(shape), known
 
 
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of few rows: a whole one can hold 10,000 rows of all days, and each step of a calculation as much again."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def with_changed_cells(rows: DataFrame, change: Change, out: str = "cells") -> DataFrame:
     """``rows`` with its ``cells`` changed, in place or as a further column ``out``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             cells, known = change(*matrix(batch.column("cells")))
             flat = pa.array(cells.ravel(), pa.int64(), mask=~known.ravel())
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * cells.shape[1]

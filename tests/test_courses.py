@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from panelwatch.operators.cells import new_counts
+from panelwatch.operators.cells import ROWS_AT_ONCE, new_counts, with_changed_cells
 from panelwatch.operators.courses import level_stretches, wave_peaks, waves
 from panelwatch.plans import courses, jobs
 
@@ -103,6 +103,17 @@ def test_spikes_against_the_preceding_days(spark, tmp_path):
     assert got == [("Late", DAYS[29], 500, 11.0, 1.0, 489.0)]
 
 
+def test_few_wide_rows_are_changed_at_once(spark):
+    """A batch of long series would otherwise be held many times over while it is worked on."""
+
+    def how_many(cells, known):
+        return np.full_like(cells, len(cells)), known
+
+    table = spark.range(1000).coalesce(1).selectExpr("id", "array(id, null) AS cells")
+    got = {r["id"]: r["cells"] for r in with_changed_cells(table, how_many).collect()}
+    assert got.keys() == set(range(1000)) and all(0 < known <= ROWS_AT_ONCE and gap is None for known, gap in got.values())
+
+
 def test_new_counts_of_a_row():
     cells, known = np.array([[0, 5, 9, 90, 12, 0, 11, 20]]), np.array([[False, True, True, True, True, False, True, True]])
     # Filled: -, 5, 9, 90, 12, 12, 11, 20; smoothed: -, 5, 9, 12, 12, 12, 12, 20.
