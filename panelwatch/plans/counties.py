@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.functions.measures import per_capita, ratio
 from panelwatch.operators.blocks import local_outlier_scores
-from panelwatch.operators.cells import matrix
+from panelwatch.operators.cells import matrix, pieces
 from panelwatch.operators.features import FEATURES
 from panelwatch.operators.isolation import splits_needed
 from panelwatch.operators.quantiles import flag_above_fence
@@ -91,7 +91,7 @@ def daily_statistics(rows: DataFrame) -> DataFrame:
     kept = [field for field in rows.schema.fields if field.name != "cells"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             cells, known = matrix(batch.column("cells"))
             change, seen = np.diff(cells, axis=1), known[:, 1:] & known[:, :-1]
             n = seen.sum(axis=1)

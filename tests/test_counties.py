@@ -5,9 +5,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 
 from panelwatch.operators.blocks import _visits, local_outlier_scores
+from panelwatch.operators.cells import ROWS_AT_ONCE
 from panelwatch.operators.isolation import splits_needed
 from panelwatch.plans import counties
 
@@ -117,6 +120,21 @@ def test_local_outliers_of_counties(spark, tmp_path):
     assert max(got, key=got.get) == 7
 
 
+def test_daily_figures_are_worked_out_for_few_rows_at_once():
+    """A batch of long series would otherwise be held many times over."""
+
+    class Rows:
+        schema = StructType.fromDDL("uid bigint, cells array<bigint>")
+
+        def mapInArrow(self, measure, schema):
+            return list(measure(iter([pa.record_batch({"uid": list(range(1000)), "cells": [[i, 3 * i] for i in range(1000)]})])))
+
+    found = counties.daily_statistics(Rows())
+    assert max(len(batch) for batch in found) <= ROWS_AT_ONCE
+    got = pa.Table.from_batches(found)
+    assert got["uid"].to_pylist() == list(range(1000)) and got["max_change"].to_pylist() == list(range(0, 2000, 2))
+
+
 def cuts_by_recursion(x, members, rng, cuts):
     """One random tree, group by group."""
     varying = [axis for axis in range(x.shape[1]) if np.ptp(x[members, axis]) > 0]
