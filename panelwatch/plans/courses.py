@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwatch.functions.measures import percent
@@ -66,27 +66,28 @@ def reporting_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_series(packed, _level_changes, schema)
 
 
+def _spikes(country: str, dates: np.ndarray, confirmed: np.ndarray) -> Iterator[tuple]:
+    daily = np.diff(confirmed)
+    if len(daily) <= USUAL_DAYS:
+        return
+    recent = np.lib.stride_tricks.sliding_window_view(daily[:-1], USUAL_DAYS)
+    usual = np.median(recent, axis=1)
+    deviation = np.median(np.abs(recent - usual[:, None]), axis=1)
+    away = daily[USUAL_DAYS:] - usual
+    score = np.divide(away, deviation, out=np.zeros_like(away), where=deviation > 0)
+    for i in np.flatnonzero(score > SPIKE_SCORE):
+        yield country, dates[i + USUAL_DAYS + 1], daily[i + USUAL_DAYS], usual[i], deviation[i], score[i]
+
+
 def rolling_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days with far more new cases than the country's preceding 28 days: their median plus over 10 median deviations.
 
     A country whose usual deviation is 0, such as a weekly reporter, is not
     flagged. Later dates never change an earlier flag.
     """
-
-    def median(values: str) -> Column:
-        ordered = F.array_sort(values)
-        return (F.get(ordered, F.lit(USUAL_DAYS // 2 - 1)) + F.get(ordered, F.lit(USUAL_DAYS // 2))) / 2
-
-    daily = add_daily(repaired_series(spark, data_dir), ["country"], {"confirmed": "daily_cases"})
-    before = Window.partitionBy("country").orderBy("date").rowsBetween(-USUAL_DAYS, -1)
-    recent = daily.withColumn("_recent", F.collect_list("daily_cases").over(before)).where(F.size("_recent") == USUAL_DAYS)
-    usual = recent.withColumn("usual_cases", median("_recent"))
-    usual = usual.withColumn("_away", F.transform("_recent", lambda n: F.abs(n - F.col("usual_cases"))))
-    usual = usual.withColumn("usual_deviation", median("_away")).where("usual_deviation > 0")
-    scored = usual.withColumn("score", (F.col("daily_cases") - F.col("usual_cases")) / F.col("usual_deviation"))
-    return scored.where(F.col("score") > SPIKE_SCORE).select(
-        "country", "date", "daily_cases", "usual_cases", "usual_deviation", "score"
-    )
+    packed = packed_series(repaired_series(spark, data_dir), ["country"], ["confirmed"])
+    schema = "country string, date date, daily_cases bigint, usual_cases double, usual_deviation double, score double"
+    return search_series(packed, _spikes, schema)
 
 
 def clean_counts(confirmed: WideTable, deaths: WideTable, dataset: str) -> DataFrame:

@@ -103,6 +103,13 @@ def test_spikes_against_the_preceding_days(spark, tmp_path):
     assert got == [("Late", DAYS[29], 500, 11.0, 1.0, 489.0)]
 
 
+def test_spikes_need_no_list_of_preceding_days_per_day(spark, tmp_path):
+    """Such lists hold 28 times the panel; also, 28 changes alone have nothing to be compared with."""
+    found = courses.rolling_spike_flags(spark, write(tmp_path, [("Short", list(range(29)))]))
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 0
+
+
 def test_few_wide_rows_are_changed_at_once(spark):
     """A batch of long series would otherwise be held many times over while it is worked on."""
 
