Near copies: deal fingerprints out in a few frames per batch

Symptom: near_duplicate_documents spent 18 s of task time on sending 236,000 fingerprints to the shards of its search trees, in three long tasks.
Evidence: every batch made one small data frame per shard; there are more shards and more batches as the corpus grows, so their number grows with its square.
Fix: the rows that a batch sends to all shards travel together in frames of about the batch's size, and shards that get no rows are skipped.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 561 -> 457 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 13206 -> 2450 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.29 GB, longest task 928 -> 54 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 490 -> 390 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -115,10 +115,12 @@ def plan_shards(half: np.ndarray, radius: int, leaf: int) -> tuple[list[tuple[in
 
 
 def shards_of(half: np.ndarray, nodes: list[tuple[int, int, int, int]], radius: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Deal points out to shards; those near a boundary go to both sides."""
+    """Deal points out to shards; those near a boundary go to both sides. Shards without any are left out."""
     todo = [(0 if nodes else -1, np.arange(len(half)))]
     while todo:
         at, members = todo.pop()
+        if not len(members):
+            continue
         if at < 0:
             yield -1 - at, members
             continue
@@ -170,6 +172,22 @@ def pairs_of_blocks(bits: np.ndarray, blocks: int) -> Iterator[tuple[np.ndarray,
         yield np.minimum(block[members], other) * blocks + np.maximum(block[members], other), members
 
 
+def gathered(groups: Iterator[tuple], rows: int) -> Iterator[list[tuple]]:
+    """Groups, each led by the array of its members, in lists that end once they have ``rows`` members.
+
+    Most groups get few rows of a batch, and a frame for each would cost more than its rows.
+    """
+    some, size = [], 0
+    for group in groups:
+        some.append(group)
+        size += len(group[0])
+        if size >= rows:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def deal_out(known: DataFrame, max_bits: int) -> DataFrame:
     """Send the distinct fingerprints ``bits`` to groups (``tree``, ``shard``, ``pair``) of bounded size.
 
@@ -184,14 +202,20 @@ def deal_out(known: DataFrame, max_bits: int) -> DataFrame:
         expected = [size * total // len(sample) if size > leaf else 0 for size in sizes] if len(sample) else sizes
         plans.append((nodes, [1 if n <= DENSE_FINGERPRINTS else -(-2 * n // DENSE_FINGERPRINTS) for n in expected]))
 
+    def groups_of(bits: np.ndarray) -> Iterator[tuple[np.ndarray, int, int, np.ndarray]]:
+        for tree, half in enumerate(_halves(bits)):
+            nodes, blocks = plans[tree]
+            for shard, members in shards_of(half, nodes, radius):
+                for pair, chosen in pairs_of_blocks(bits[members], blocks[shard]):
+                    yield members[chosen], tree, shard, pair
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bits = batch["bits"].to_numpy()
-            for tree, half in enumerate(_halves(bits)):
-                nodes, blocks = plans[tree]
-                for shard, members in shards_of(half, nodes, radius):
-                    for pair, chosen in pairs_of_blocks(bits[members], blocks[shard]):
-                        yield batch.iloc[members[chosen]].assign(tree=tree, shard=shard, pair=pair)
+            for groups in gathered(groups_of(batch["bits"].to_numpy()), len(batch)):
+                members, trees, shards, pairs = zip(*groups)
+                sizes = [len(m) for m in members]
+                rows = batch.iloc[np.concatenate(members)]
+                yield rows.assign(tree=np.repeat(trees, sizes), shard=np.repeat(shards, sizes), pair=np.concatenate(pairs))
 
     return known.mapInPandas(deal, "bits long, first_id long, tree int, shard int, pair long")
 

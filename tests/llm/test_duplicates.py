@@ -143,6 +143,19 @@ def test_tree_search_finds_all_links():
     assert labels(found) == labels(truth)
 
 
+def test_small_groups_of_fingerprints_travel_together():
+    """A batch dealt over many shards makes few frames, none much larger than the batch; shards that get nothing cost nothing."""
+    half = np.random.default_rng(5).integers(0, 2**32, 4000, dtype=np.uint32)
+    nodes, sizes = simhash.plan_shards(half, 1, 20)
+    groups = [(members, shard) for shard, members in simhash.shards_of(half[:300], nodes, 1)]
+    assert 100 < len(groups) < len(sizes) and all(len(members) for members, _ in groups)
+    frames = list(simhash.gathered(iter(groups), 300))
+    assert [group for frame in frames for group in frame] == groups
+    rows = [sum(len(members) for members, _ in frame) for frame in frames]
+    assert all(300 <= n < 600 for n in rows[:-1]) and len(frames) <= 1 + sum(rows) // 300
+    assert list(simhash.gathered(iter([]), 300)) == []
+
+
 def test_many_variants_of_one_fingerprint_are_shared_out(spark, monkeypatch):
     """Documents from one template: no group outgrows its limit by much, and no link is lost."""
     monkeypatch.setattr(simhash, "SHARD_FINGERPRINTS", 500)
