Near copies: hash shingles without a loop in Python

Symptom: near_duplicate_documents spent 90 s of its task time over 0.51 GB of documents on fingerprints, nearly all of it in Python.
Evidence: each shingle took a list slice, a step of a generator and a conversion from a Python integer to a NumPy one; Spark's own split and xxhash64 over the same texts took more CPU in a trial.
Fix: shingles are joined and hashed by chained built-in iterators, and their digests are counted as bytes; texts reach the function as bytes, not decoded first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 561 -> 457 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 13206 -> 2450 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.29 GB, longest task 928 -> 54 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 490 -> 390 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -22,6 +22,7 @@ shard is cut into blocks, and each pair of blocks is searched by a task of its o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,7 @@ SHARD_FINGERPRINTS = 4_000
 #: Fingerprints of a dense group that one task searches.
 DENSE_FINGERPRINTS = 32_000
 LEAF = 200
-SHINGLES_AT_ONCE = 1 << 16
+SHINGLES_AT_ONCE = 1 << 15
 
 
 def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
@@ -50,13 +51,15 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
     tokens = text.lower().split()
     if not tokens:
         return 0
-    count = max(1, len(tokens) - words + 1)
+    words = min(words, len(tokens))
+    count = len(tokens) - words + 1
+    # One step per shingle and no loop in Python, since a corpus has about as many shingles as words.
+    shingles = map(b" ".join, zip(*(islice(tokens, first, None) for first in range(words))))
+    digests = map(xxhash.xxh64_digest, shingles, repeat(SEED))
     votes = np.zeros(64, dtype=np.int64)
-    for at in range(0, count, SHINGLES_AT_ONCE):
-        part = range(at, min(count, at + SHINGLES_AT_ONCE))
-        hashes = np.fromiter((xxhash.xxh64_intdigest(b" ".join(tokens[i : i + words]), SEED) for i in part), np.uint64, len(part))
-        votes += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int.from_bytes(np.packbits(votes * 2 > count, bitorder="little").tobytes(), "little", signed=True)
+    while part := b"".join(islice(digests, SHINGLES_AT_ONCE)):
+        votes += np.unpackbits(np.frombuffer(part, np.uint8).reshape(-1, 8), axis=1).sum(0, dtype=np.int64)
+    return int.from_bytes(np.packbits(votes * 2 > count).tobytes(), "big", signed=True)
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -64,7 +67,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = pa.array([fingerprint(text.encode(), words) for text in batch["text"].to_pylist()], pa.int64())
+            bits = pa.array([fingerprint(text, words) for text in batch["text"].cast(pa.binary()).to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], bits], ["doc_id", "bits"])
 
     return id_and_text(docs).mapInArrow(compute, "doc_id long, bits long")

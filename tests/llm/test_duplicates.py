@@ -84,6 +84,13 @@ def brute_fingerprint(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def test_fingerprints_of_short_and_long_texts(monkeypatch):
+    """Texts of fewer words than a shingle, and texts whose votes are counted in several parts."""
+    monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 4)
+    for text in ("", " \t\n", "One", "one  TWO", "one two three", *(" ".join(f"Wörd{i % 7}" for i in range(n)) for n in (5, 6, 7, 30))):
+        assert simhash.fingerprint(text.encode()) % 2**64 == brute_fingerprint(text)
+
+
 def brute_components(items, linked):
     parent = {i: i for i in items}
 
