Reporting levels: divide the series of 32 countries in the same steps

Symptom: reporting_level_changes took 3107 CPU seconds per GB, 43 s of task time for tables of 0.02 GB.
Evidence: nearly all of it was Python in the stage that looks for changes; for each country and day it made about twenty small NumPy calls, each costing more than its arithmetic.
Fix: the search takes a matrix of series and does each day's step for 32 countries at once, over plain slices instead of a list of ends that is rebuilt every day.
Effect: at 1 GB of input CPU 526 -> 454 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3274 -> 1055 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 197 -> 47 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 634 -> 242 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,6 +7,7 @@ the calendar, so it stays small however many source rows the entity has.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -20,12 +21,18 @@ def packed_series(series: DataFrame, keys: Sequence[str], values: Sequence[str])
     return series.groupBy(*keys).agg(days).select(*keys, *[F.col(f"_days.{c}").alias(c) for c in ("date", *values)])
 
 
-def search_series(packed: DataFrame, search: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
-    """The rows that ``search`` finds in each packed series; it gets the columns of ``packed`` as arguments."""
+def search_series(packed: DataFrame, search: Callable[..., Iterator[tuple]], schema: str, together: int | None = None) -> DataFrame:
+    """The rows that ``search`` finds in each packed series; it gets the columns of ``packed`` as arguments.
+
+    With ``together`` it gets so many series at once, or fewer: each argument then holds one value per series.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [row for entity in batch.itertuples(index=False, name=None) for row in search(*entity)]
+            entities = batch.itertuples(index=False, name=None)
+            if together:
+                entities = (zip(*some) for some in batched(entities, together))
+            found = [row for entity in entities for row in search(*entity)]
             yield pd.DataFrame(found, columns=names)
 
     names = [field.split()[0] for field in schema.split(",")]
@@ -36,40 +43,41 @@ def search_series(packed: DataFrame, search: Callable[..., Iterator[tuple]], sch
 SAME_COST = 1e-9
 
 
-def level_stretches(y: np.ndarray, least: int, penalty: float) -> list[int]:
+def level_stretches(y: np.ndarray, least: int, penalty: float) -> list:
     """First places of the stretches, of at least ``least`` values, into which ``y`` divides at the lowest cost.
 
+    ``y`` is one series, or a matrix with a series in each row, which gives a list for each.
+
     A division costs the squared deviations from its stretches' means, plus
     ``penalty`` for every stretch after the first. Of equally cheap divisions
     that with the earliest first change counts, then the earliest second, and so
     on; no further change ranks last.
 
-    The best division of each rest of the series is found from the end on. The
-    end of a stretch is given up once it costs more than a change at a nearer
-    place would: then it also does so for every earlier beginning.
+    The best division of each rest of the series is found from the end on, for
+    all series in the same steps.
     """
-    n = len(y)
-    sums, squares = np.concatenate([[0.0], np.cumsum(y)]), np.concatenate([[0.0], np.cumsum(y * y)])
-    best_end = np.full(n + 1, n)
-    ends, rest, given_up = np.array([n]), np.array([0.0]), np.array([-1])
-    cost = np.zeros(n + 1)
+    series = np.atleast_2d(y)
+    count, n = series.shape
+    sums, squares = (np.pad(np.cumsum(values, axis=1), ((0, 0), (1, 0))) for values in (series, series * series))
+    lengths = np.arange(n + 1)
+    best_end = np.full((count, n + 1), n)
+    # Squares up to the end of a stretch and the cost of all that follows; too near the end of the series none can follow.
+    later = np.full((count, n + 1), np.inf)
+    later[:, n] = squares[:, n]
     for start in range(n - least, -1, -1):
-        if start + least <= n - least:
-            end = start + least
-            ends, rest = np.append(end, ends), np.append(penalty + cost[end], rest)
-            given_up = np.append(-1, given_up)
-        kept = given_up < start
-        ends, rest, given_up = ends[kept], rest[kept], given_up[kept]
-        total = squares[ends] - squares[start] - (sums[ends] - sums[start]) ** 2 / (ends - start) + rest
-        cost[start] = total.min()
-        best_end[start] = ends[total < cost[start] + SAME_COST].min()
-        # A stretch from before can end here only if it begins at least ``least`` values earlier.
-        given_up[(total > cost[start] + penalty + 1e-6) & (given_up < 0)] = start - least
-    firsts, at = [], 0
-    while at < n:
-        firsts.append(at)
-        at = int(best_end[at])
-    return firsts
+        nearest = start + least
+        total = later[:, nearest:] - (sums[:, nearest:] - sums[:, start, None]) ** 2 / lengths[least : n + 1 - start]
+        lowest = total.min(axis=1)
+        best_end[:, start] = nearest + (total < lowest[:, None] + SAME_COST).argmax(axis=1)
+        later[:, start] = lowest + penalty
+    found = []
+    for ends in best_end.tolist():
+        firsts, at = [], 0
+        while at < n:
+            firsts.append(at)
+            at = ends[at]
+        found.append(firsts)
+    return found if np.ndim(y) == 2 else found[0]
 
 
 def wave_peaks(values: Sequence[int], least: int) -> list[int]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -48,11 +48,13 @@ def repaired_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup_series(changed(RepairedTable, confirmed), GLOBAL_KEYS, "confirmed")
 
 
-def _level_changes(country: str, dates: np.ndarray, confirmed: np.ndarray) -> Iterator[tuple]:
-    reported = (np.diff(confirmed) != 0).astype(float)
-    firsts = [*level_stretches(reported, LEAST_DAYS, CHANGE_PENALTY), len(reported)]
-    for before, first, end in zip(firsts, firsts[1:], firsts[2:]):
-        yield country, dates[first + 1], reported[before:first].mean(), reported[first:end].mean(), end - first
+def _level_changes(countries: Sequence[str], dates: Sequence[np.ndarray], confirmed: Sequence[np.ndarray]) -> Iterator[tuple]:
+    # Every country has a total for each date of the table, so the series are equally long.
+    changed_totals = (np.diff(np.stack(confirmed), axis=1) != 0).astype(float)
+    for country, days, reported, stretches in zip(countries, dates, changed_totals, level_stretches(changed_totals, LEAST_DAYS, CHANGE_PENALTY)):
+        firsts = [*stretches, len(reported)]
+        for before, first, end in zip(firsts, firsts[1:], firsts[2:]):
+            yield country, days[first + 1], reported[before:first].mean(), reported[first:end].mean(), end - first
 
 
 def reporting_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def reporting_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     packed = packed_series(repaired_series(spark, data_dir), ["country"], ["confirmed"])
     schema = "country string, change_date date, share_before double, share_after double, days bigint"
-    return search_series(packed, _level_changes, schema)
+    return search_series(packed, _level_changes, schema, SERIES_PER_BLOCK)
 
 
 def _spikes(country: str, dates: np.ndarray, confirmed: np.ndarray) -> Iterator[tuple]:

@@ -51,6 +51,15 @@ def test_stretches_are_the_cheapest_division(seed):
         assert level_stretches(y, least, penalty) == every_division(y, least, penalty)
 
 
+def test_series_divide_alike_alone_and_together():
+    rng = np.random.default_rng(4)
+    for n in (0, 1, 4, 5, 9, 13):
+        y = (rng.random((20, n)) < np.where(np.arange(n) < n // 2, 0.1, 0.9)).astype(float)
+        together = level_stretches(y, 3, 0.5)
+        assert together == [level_stretches(row, 3, 0.5) for row in y]
+        assert n == 0 or together == [every_division(row, 3, 0.5) for row in y]
+
+
 def peaks_by_walking(values, least):
     def clear(i, side, higher):
         low = values[i]
@@ -92,6 +101,15 @@ def test_reporting_levels(spark, tmp_path):
     ]
 
 
+def test_reporting_levels_of_many_countries(spark, tmp_path):
+    """More countries than are searched at once, each with a change on a day of its own; repeated rows add up and an empty one stays level."""
+    table = [(f"C{i:02}", [min(day, 40 + i) for day in range(140)]) for i in range(50)]
+    got = rows(courses.reporting_level_changes(spark, write(tmp_path, [*table, table[7], ("Never", [None] * 140)])))
+    assert got == [(f"C{i:02}", DAYS[41 + i], 1.0, 0.0, 99 - i) for i in range(50)]
+    few_days = [(country, cells[:20]) for country, cells in table]
+    assert rows(courses.reporting_level_changes(spark, write(tmp_path, few_days))) == []
+
+
 def test_spikes_against_the_preceding_days(spark, tmp_path):
     """A spike after 28 usual days is flagged, one after 27 is not, and a correction never is."""
     steps = [10 + i % 3 for i in range(60)]
