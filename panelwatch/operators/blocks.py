Local outliers: compare counties only with the part of a block that is in reach

Symptom: the neighbour search of local_outliers grows faster than its data: for ten times the counties its two stages took 12.8 times the task time (5.3 and 67.7 s).
Evidence: event logs for 13,000 and 130,000 counties, though more tasks ran side by side in the larger run. A county meets one block where there are few counties and about three blocks of 2,000 where there are many, and it was measured against every county in them.
Fix: counties that lie close together are searched at once, and what lies outside their common reach is left out before distances are taken.
Effect: at 1 GB of input CPU 514 -> 412 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 112 -> 112 MB; at 6 GB of input CPU 1165 -> 894 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.83 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 1 GB of input CPU 429 -> 375 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 112 -> 112 MB.

@@ -35,8 +35,8 @@ def compare_blocks(rows: DataFrame, pairs: Sequence[tuple[int, int]], compare: C
 BLOCK_POINTS = 2000
 #: Points per block that the cuts between blocks are chosen on; they decide how even the blocks are, not what is found.
 CUT_POINTS = 32
-#: Points compared with a block at once.
-AT_ONCE = 256
+#: Points compared with a block at once; they lie close together, so much of the block is out of their reach.
+AT_ONCE = 64
 
 
 def _cuts(x: np.ndarray, most: float, numbers: Iterator[int]) -> tuple | int:
@@ -61,6 +61,13 @@ def _block_of(x: np.ndarray, cuts: tuple | int) -> np.ndarray:
     return block
 
 
+def _squared_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    squared = np.zeros((len(x), len(y)))
+    for axis in range(x.shape[1]):
+        squared += (x[:, axis, None] - y[None, :, axis]) ** 2
+    return squared
+
+
 def _near_in_block(these: pd.DataFrame, others: pd.DataFrame, columns: list[str], k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """The k nearest others of each point, ties included, but none whose squared distance exceeds the point's ``_within``.
 
@@ -68,17 +75,22 @@ def _near_in_block(these: pd.DataFrame, others: pd.DataFrame, columns: list[str]
     """
     x, y, weight = these[columns].to_numpy(), others[columns].to_numpy(), others["weight"].to_numpy()
     ids, other_ids, within = these["point"].to_numpy(), others["point"].to_numpy(), these["_within"].to_numpy()
-    for start in range(0, len(x), AT_ONCE):
-        some = slice(start, start + AT_ONCE)
-        squared = np.zeros((len(x[some]), len(y)))
-        for axis in range(len(columns)):
-            squared += (x[some, axis, None] - y[None, :, axis]) ** 2
-        limit = within[some].copy()
+    part = _block_of(x, _cuts(x, AT_ONCE, count()))
+    by_part = np.argsort(part, kind="stable")
+    for some in np.split(by_part, np.flatnonzero(np.diff(part[by_part], prepend=-1)))[1:]:
+        limit, low, high = within[some], x[some].min(axis=0), x[some].max(axis=0)
+        apart = (np.maximum(np.maximum(low - y, y - high), 0) ** 2).sum(axis=1)
+        # Any k + 1 points, one of which may be the point itself, limit how far its neighbours can be; near ones do so best.
+        if len(y) > AT_ONCE > k:
+            first = np.argpartition(apart, AT_ONCE)[:AT_ONCE]
+            limit = np.minimum(limit, np.partition(_squared_distances(x[some], y[first]), k, axis=1)[:, k])
+        close = np.flatnonzero(apart <= limit.max() * (1 + 1e-9))
+        squared = _squared_distances(x[some], y[close])
         crowded = np.flatnonzero((squared <= limit[:, None]).sum(axis=1) > k + 1)
-        if len(crowded):  # k + 1 points, one of which may be the point itself, are always enough
+        if len(crowded):
             limit[crowded] = np.partition(squared[crowded], k, axis=1)[:, k]
         i, j = np.nonzero(squared <= limit[:, None])
-        left = weight[j] - (other_ids[j] == ids[some][i])
+        left = weight[close[j]] - (other_ids[close[j]] == ids[some[i]])
         i, j, left = i[left > 0], j[left > 0], left[left > 0]
         order = np.lexsort((squared[i, j], i))
         i, j, left = i[order], j[order], left[order]
@@ -87,7 +99,7 @@ def _near_in_block(these: pd.DataFrame, others: pd.DataFrame, columns: list[str]
         kth = np.full(len(limit), np.inf)
         np.minimum.at(kth, i[upto >= k], away[upto >= k])
         near = away <= kth[i]
-        yield start + i[near], j[near], left[near], away[near]
+        yield some[i[near]], close[j[near]], left[near], away[near]
 
 
 def _visits(points: DataFrame, columns: list[str], k: int, block_points: int) -> tuple[DataFrame, DataFrame]:

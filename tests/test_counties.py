@@ -5,10 +5,12 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
+from panelwatch.operators import blocks
 from panelwatch.operators.blocks import _visits, local_outlier_scores
 from panelwatch.operators.cells import ROWS_AT_ONCE
 from panelwatch.operators.isolation import splits_needed
@@ -98,6 +100,27 @@ def test_points_meet_few_blocks_however_many_there_are(spark):
     assert met[0] < 8 and met[1] < 1.3 * met[0]
 
 
+@pytest.mark.parametrize("within", [np.inf, 0.01])
+def test_points_are_compared_with_the_near_part_of_a_block(monkeypatch, within):
+    """Neighbours, ties and weights match the full matrix, though most pairs are never looked at."""
+    rng = np.random.default_rng(6)
+    at = np.unique(rng.integers(0, 100, (3000, 2)) / 100, axis=0)
+    block = pd.DataFrame({"point": np.arange(len(at)), "weight": rng.integers(1, 3, len(at)), "a": at[:, 0], "b": at[:, 1], "_within": within})
+    pairs, measure = [], blocks._squared_distances
+    monkeypatch.setattr(blocks, "_squared_distances", lambda x, y: pairs.append(len(x) * len(y)) or measure(x, y))
+    found = [set() for _ in at]
+    for i, j, weight, _ in blocks._near_in_block(block, block, ["a", "b"], 5):
+        for point, other, w in zip(i, j, weight):
+            found[point].add((other, w))
+    for i, squared in enumerate(measure(at, at)):
+        weight = block["weight"].to_numpy() - (np.arange(len(at)) == i)
+        order = np.argsort(squared, kind="stable")
+        kth = squared[order][np.searchsorted(np.cumsum(weight[order]), 5)]
+        assert found[i] == {(j, weight[j]) for j in np.flatnonzero((squared <= min(kth, within)) & (weight > 0))}
+    assert sum(pairs) < len(at) ** 2 / 4
+    assert list(blocks._near_in_block(block[:0], block, ["a", "b"], 5)) == []
+
+
 def test_local_outliers_of_counties(spark, tmp_path):
     """Features from a county's own cells; small, repeated and silent counties; one county far from all others."""
     rng = random.Random(3)
